@@ -1,11 +1,18 @@
-"""Alignment of lists that are paired by position."""
+"""List helpers, above all for lists that are paired by position."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` evaluated once, however often `use` refers to it, by way of a one-element list."""
+    return F.transform(F.array(value), use)[0]
+
+
 def length_or_zero(array: Column | str) -> Column:
     """The number of elements, counting a null list as empty."""
     return F.coalesce(F.array_size(array), F.lit(0))

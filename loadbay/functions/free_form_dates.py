@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadbay.functions.arrays import bind
 from loadbay.functions.times import is_blank, is_iso_timestamp
 
 _MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
@@ -43,7 +44,7 @@ def free_form_to_iso(text: Column) -> Column:
     written = F.trim(F.regexp_replace(F.upper(text), _FILLER, " "))
     for form, rewrite in _DATE_FORMS:
         written = F.regexp_replace(written, form, rewrite)
-    moment = F.transform(F.array(written), _read_fields)[0]
+    moment = bind(written, _read_fields)
     return F.when(is_blank(text) | is_iso_timestamp(text), text).otherwise(F.coalesce(moment.cast("string"), text))
 
 

@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.arrays import bind
+
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|.'
 _STRING_PIECE = r"\\u[0-9A-F]{4}|\\.|[ -\[\]-~]++|[^ -~]++"
 
@@ -15,19 +23,35 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_strict_json(text: Column) -> Column:
-    """The variant of text that is exactly one valid JSON value, and null for any other text.
+    """The variant of text that is exactly one valid JSON value, and null for any other text."""
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the head of a list that ends
-    with the text's own hash: only if that hash is read as the second element did the text hold nothing more.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]"))
-    parsed = F.array(F.try_parse_json(sealed))
-    return F.transform(parsed, lambda items: F.when(_element(items, 1, "string") == seal, _element(items, 0)))[0]
+    def unseal(items: Column) -> Column:
+        is_whole = F.try_variant_get(items, "$[1]._seal", "bigint") == F.xxhash64(text)
+        return F.when(is_whole, F.try_variant_get(items, "$[0]", "variant"))
+
+    return bind(F.try_parse_json(_sealed(text)), unseal)
+
+
+def parse_strict_object(text: Column, fields: str) -> Column:
+    """The declared `fields` of text that is exactly one valid JSON object. Null if it is not, or if they do not fit."""
+
+    def unseal(envelope: Column) -> Column:
+        is_whole = F.get(envelope["items"], 1)["_seal"] == F.xxhash64(text).cast("string")
+        return F.when(is_whole & envelope["unreadable"].isNull(), F.get(envelope["items"], 0))
 
+    wrapped = F.concat(F.lit('{"items":'), _sealed(text), F.lit("}"))
+    schema = f"items array<struct<{fields}, _seal:string>>, unreadable string"
+    return bind(F.from_json(wrapped, schema, _STRICT_OPTIONS), unseal)
 
-def _element(items: Column, index: int, data_type: str = "variant") -> Column:
-    return F.try_variant_get(items, f"$[{index}]", data_type)
+
+def _sealed(text: Column) -> Column:
+    """A JSON list of the text and its own hash.
+
+    Spark's parsers ignore whatever follows the first value. Only if they find the hash in the list's second element
+    did the text hold one value and nothing more.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"_seal":'), seal, F.lit("}]"))
 
 
 def json_field(value: Column, key: str) -> Column:
@@ -53,11 +77,8 @@ def text_or_null(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """One of object, array, string, number, boolean and null."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
-        .when(kind == "VOID", "null")
-        .when(kind.isNotNull(), "number")
-    )
+    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, kind), F.lit("number")))
 
 
 def compact_json(value: Column, read_as_text: Column) -> Column:
@@ -89,12 +110,9 @@ def json_to_text(compact: Column) -> Column:
 
 def _escape_non_ascii(string: Column) -> Column:
     def escape(piece: Column) -> Column:
-        code_units = F.lower(F.hex(F.encode(piece, "UTF-16BE")))
-        return (
-            F.when(piece.startswith("\\u"), F.lower(piece))
-            .when(F.ascii(piece) > ord("~"), F.regexp_replace(code_units, "....", r"\\u$0"))
-            .otherwise(piece)
-        )
+        code_units = F.regexp_replace(F.hex(F.encode(piece, "UTF-16BE")), "....", r"\\u$0")
+        escapes = F.when(piece.startswith("\\u"), piece).when(F.ascii(piece) > ord("~"), code_units)
+        return F.coalesce(F.translate(escapes, "ABCDEF", "abcdef"), piece)
 
     return F.array_join(F.transform(F.regexp_extract_all(string, F.lit(_STRING_PIECE), 0), escape), "")
 

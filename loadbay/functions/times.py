@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 LOCAL_ZONE = "Asia/Jakarta"
 
-_HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_TIMESTAMP = rf"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HOUR_AND_MINUTE})?\z"
+_ISO_TIMESTAMP = (
+    r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?"
+    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
+)
+_EPOCH = datetime(1970, 1, 1)
+_SECONDS_BEFORE_EPOCH = int((_EPOCH - datetime.min).total_seconds())
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -38,14 +42,9 @@ def is_iso_timestamp(text: Column) -> Column:
 
 def iso_to_utc(text: Column) -> Column:
     """The instant of text that passed `is_iso_timestamp`, or null for blank text. No offset means UTC."""
-    sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    clock_time = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
-    return (
-        F.when(sign == "+", F.timestamp_add("MINUTE", -minutes, clock_time))
-        .when(sign == "-", F.timestamp_add("MINUTE", minutes, clock_time))
-        .otherwise(text.try_cast("timestamp_ntz"))
-    )
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    absolute = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp_ltz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(absolute), instant(_EPOCH))
 
 
 def parse_timestamp_utc(text: Column) -> Column:
@@ -54,14 +53,24 @@ def parse_timestamp_utc(text: Column) -> Column:
     return F.when(is_blank(text) | is_iso_timestamp(text), iso_to_utc(text)).otherwise(F.raise_error(complaint))
 
 
-def local_time(moment: Column | str, zone: Column | str = LOCAL_ZONE) -> Column:
-    """What the clocks of a time zone show at an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
+def epoch_seconds(moment: Column | str) -> Column:
+    """The whole seconds since 1970. They are counted from the year 1 first, so that fractions are always cut down."""
+    return F.try_subtract(moment, instant(datetime.min)).cast("long") - _SECONDS_BEFORE_EPOCH
 
 
-def local_date(moment: Column | str, zone: Column | str = LOCAL_ZONE) -> Column:
+def local_date(moment: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The calendar date of an instant in a time zone."""
-    return local_time(moment, zone).cast("date")
+    return F.date_from_unix_date(F.floor(_local_seconds(moment, zone) / 86400))
+
+
+def local_hour(moment: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    """The hour of the day, from 0 to 23, of an instant in a time zone."""
+    return F.pmod(F.floor(_local_seconds(moment, zone) / 3600), 24).cast("int")
+
+
+def _local_seconds(moment: Column | str, zone: str) -> Column:
+    """Unlike `convert_timezone`, this looks the zone up once per task rather than once per row."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds(moment)), zone))
 
 
 def date_or_run_date(moment: Column | str, run_ts: datetime, zone: str = LOCAL_ZONE) -> Column:

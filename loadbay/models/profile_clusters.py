@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.times import LOCAL_ZONE, local_time
+from loadbay.functions.times import LOCAL_ZONE, local_hour
 from loadbay.sources.stages import pin
 
 PERIODS = ["night", "morning", "afternoon", "evening"]
@@ -17,7 +17,7 @@ _TOLERANCE = 1e-12
 
 def day_profiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each metric's mean per quarter of the local day, relative to its overall mean, if it has all four."""
-    period = F.floor(F.hour(local_time("observed_at", zone)) / (24 // len(PERIODS)))
+    period = F.floor(local_hour("observed_at", zone) / (24 // len(PERIODS)))
     overall_mean = F.when(F.avg("value_ms") > 0, F.avg("value_ms"))
     relative_means = [
         (F.avg(F.when(F.col("period") == number, F.col("value_ms"))) / overall_mean).alias(name)

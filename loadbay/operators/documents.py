@@ -20,9 +20,10 @@ from loadbay.functions.json_values import (
     allow_repeated_keys,
     compact_json,
     is_absent,
-    json_field_default,
+    json_field,
     json_to_text,
     parse_strict_json,
+    parse_strict_object,
     text_or_null,
 )
 from loadbay.functions.numbers import is_finite, number_or_null
@@ -30,8 +31,11 @@ from loadbay.functions.times import is_blank, is_iso_timestamp, iso_to_utc
 from loadbay.operators.scaling import spread_small_scan
 from loadbay.schemas import MAX_METRIC_ID_LENGTH
 
-# Fields are declared as variants because a cast would hide what JSON type they have.
-SERIES_SCHEMA = "array<struct<Id:variant, Label:variant, StatusCode:variant, Timestamps:variant, Values:variant>>"
+# A field is declared as a variant where its JSON type matters, which reading it as text or a number would hide.
+DOCUMENT_FIELDS = """
+    MetricDataResults: array<struct<
+        Id: variant, Label: variant, StatusCode: variant, Timestamps: array<string>, Values: array<variant>>>,
+    Messages: variant"""
 
 TimestampRewrite = Callable[[Column], Column]
 
@@ -44,14 +48,14 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
-def parse_documents(rows: DataFrame) -> DataFrame:
-    """Add `document`, the variant of `json_content`, which is null unless that is strictly valid JSON."""
+def parse_untyped(rows: DataFrame) -> DataFrame:
+    """Add `document`, the variant of `json_content` whatever its shape, or null if that is not valid JSON."""
     allow_repeated_keys(rows.sparkSession)
     return with_computed(rows, document=parse_strict_json(F.col("json_content")))
 
 
 def decode_documents(rows: DataFrame, rewrite_timestamp: TimestampRewrite | None = None) -> DataFrame:
-    """Add `series`, `message` and `fault` to rows that have a `json_content`.
+    """Add `series`, the variant `messages`, its text `message`, and `fault` to rows that have a `json_content`.
 
     `fault` is null for a well-formed document, and otherwise the first that applies of:
 
@@ -63,52 +67,50 @@ def decode_documents(rows: DataFrame, rewrite_timestamp: TimestampRewrite | None
 
     An ill-formed document has null `series`.
     """
-    results = json_field_default(F.col("document"), "MetricDataResults", "[]").try_cast(SERIES_SCHEMA)
-    series = F.transform(results, lambda result: _decode_series(result, rewrite_timestamp))
-    judged = with_computed(with_computed(parse_documents(rows), series=series), fault=_fault())
-    return judged.withColumns(
-        {"series": F.when(F.col("fault").isNull(), F.col("series")), "message": json_to_text(compact_messages())}
+    allow_repeated_keys(rows.sparkSession)
+    text = F.col("json_content")
+    # The second attempt is for a key that is written twice, with a wrong type in the place that does not count.
+    without_repeats = F.to_json(parse_strict_json(text))
+    document = F.coalesce(*[parse_strict_object(attempt, DOCUMENT_FIELDS) for attempt in (text, without_repeats)])
+    parsed = with_computed(rows, document=document).withColumn("series", F.col("document.MetricDataResults"))
+    if rewrite_timestamp:
+        parsed = _with_rewritten_timestamps(parsed, rewrite_timestamp)
+    return (
+        with_computed(parsed, fault=_fault())
+        .withColumn("series", F.when(F.col("fault").isNull(), F.coalesce("series", F.array())))
+        .withColumn("messages", F.coalesce("document.Messages", F.parse_json(F.lit("[]"))))
+        .withColumn("message", json_to_text(compact_messages()))
+        .drop("document")
     )
 
 
-def messages() -> Column:
-    """The `Messages` of a parsed document as a variant. A missing key counts as an empty list."""
-    return json_field_default(F.col("document"), "Messages", "[]")
+def compact_messages() -> Column:
+    """The `messages` of a decoded document as compact JSON, with keys in the order they were written."""
+    return compact_json(F.col("messages"), F.from_json("json_content", "Messages string")["Messages"])
 
 
-def compact_messages() -> Column:
-    """The `Messages` of a parsed document as compact JSON, with keys in the order they were written."""
-    return compact_json(messages(), F.from_json("json_content", "Messages string")["Messages"])
-
-
-def _decode_series(result: Column, rewrite_timestamp: TimestampRewrite | None) -> Column:
-    timestamps = result["Timestamps"].try_cast("array<string>")
-    return F.struct(
-        text_or_null(result["Id"]).alias("id"),
-        text_or_null(result["Label"]).alias("label"),
-        text_or_null(result["StatusCode"]).alias("status_code"),
-        (F.transform(timestamps, rewrite_timestamp) if rewrite_timestamp else timestamps).alias("timestamps"),
-        result["Values"].try_cast("array<variant>").alias("values"),
-        F.when(result.isNotNull(), F.array(*[~is_absent(result[key]) for key in ("Id", "Timestamps", "Values")])).alias(
-            "given"
-        ),
-    )
+def _with_rewritten_timestamps(parsed: DataFrame, rewrite: TimestampRewrite) -> DataFrame:
+    rewritten = F.transform("series", lambda one: one.withField("Timestamps", F.transform(one["Timestamps"], rewrite)))
+    return with_computed(parsed, rewritten=rewritten).withColumn("series", F.col("rewritten")).drop("rewritten")
 
 
 def _fault() -> Column:
     def has_bad_shape(series: Column) -> Column:
-        """A field that was given but decoded to null had the wrong type."""
-        decoded = F.array(*[series[name].isNotNull() for name in ("id", "timestamps", "values")])
-        return ~series["given"].eqNullSafe(decoded)
+        return series.isNull() | (~is_absent(series["Id"]) & text_or_null(series["Id"]).isNull())
+
+    def has_long_id(series: Column) -> Column:
+        return F.length(text_or_null(series["Id"])) > MAX_METRIC_ID_LENGTH
 
     def has_bad_timestamp(series: Column) -> Column:
-        return F.exists(series["timestamps"], lambda text: ~(is_blank(text) | is_iso_timestamp(text)))
+        return F.exists(series["Timestamps"], lambda text: ~(is_blank(text) | is_iso_timestamp(text)))
 
-    is_object = F.col("json_content").rlike(r"\A\s*\{")
+    # The declared schema cannot tell why a document gave no series. Only those few are parsed again without one.
+    untyped = parse_strict_json(F.col("json_content"))
+    has_null_results = F.col("series").isNull() & json_field(untyped, "MetricDataResults").isNotNull()
     return (
-        F.when(F.col("document").isNull(), "invalid_json")
-        .when(~is_object | F.col("series").isNull() | F.exists("series", has_bad_shape), "bad_shape")
-        .when(F.exists("series", lambda series: F.length(series["id"]) > MAX_METRIC_ID_LENGTH), "long_id")
+        F.when(F.col("document").isNull(), F.when(untyped.isNull(), "invalid_json").otherwise("bad_shape"))
+        .when(has_null_results | F.exists("series", has_bad_shape), "bad_shape")
+        .when(F.exists("series", has_long_id), "long_id")
         .when(F.exists("series", has_bad_timestamp), "bad_timestamp")
     )
 
@@ -119,14 +121,22 @@ def raw_json_scan(raw: DataFrame, rewrite_timestamp: TimestampRewrite | None = N
 
 
 def explode_metrics(documents: DataFrame, *, keep_all: bool = False) -> DataFrame:
-    """One row per series of the well-formed documents, numbered by `series_no` from 0.
+    """One row per series: `series_no` from 0, `id`, `label`, `status_code`, `timestamps` and `values`.
 
     With `keep_all`, a document that gives no series stays as one row with a null `series_no`, so that a job can
     count or report it in the same pass.
     """
     explode = F.posexplode_outer if keep_all else F.posexplode
     exploded = documents.select("*", explode("series").alias("series_no", "one_series"))
-    return exploded.select("*", "one_series.*").drop("json_content", "document", "series", "one_series", "given")
+    series = F.col("one_series")
+    fields = {
+        "id": text_or_null(series["Id"]),
+        "label": text_or_null(series["Label"]),
+        "status_code": text_or_null(series["StatusCode"]),
+        "timestamps": series["Timestamps"],
+        "values": series["Values"],
+    }
+    return exploded.withColumns(fields).drop("json_content", "series", "messages", "one_series")
 
 
 def zip_explode(series: DataFrame) -> DataFrame:

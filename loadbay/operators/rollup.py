@@ -87,11 +87,11 @@ def combine_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_rollup(totals: DataFrame, **more: Column) -> DataFrame:
+def daily_rollup(totals: DataFrame, /, **more: Column) -> DataFrame:
     """Rows of the daily table: the mean load time and the distinct messages. Points without a metric are dropped."""
     mean = F.coalesce(F.try_divide(F.sum("total"), F.sum("n_values")), F.lit(math.nan))
     return (
-        drop_null_keys(totals, DAY_KEY)
+        drop_null_keys(totals, ["id"])
         .groupBy(*DAY_KEY)
         .agg(
             mean.alias("load_time"),

@@ -48,7 +48,7 @@ def json_field_default(spark: SparkSession, data_dir: str) -> DataFrame:
         json_values.json_type(json_values.json_field_default(F.col("document"), key, "[]")).alias(name)
         for key, name in (("MetricDataResults", "results_type"), ("Messages", "messages_type"))
     ]
-    return _documents(spark, data_dir).select("raw_id", *kinds)
+    return documents.parse_untyped(_documents(spark, data_dir)).select("raw_id", *kinds)
 
 
 JSON_FIELD_DEFAULT_SQL = f"""

@@ -16,8 +16,7 @@ from loadbay.operators.documents import (
     decode_documents,
     explode_metrics,
     explode_points,
-    messages,
-    parse_documents,
+    parse_untyped,
     raw_json_scan,
     with_computed,
 )
@@ -110,7 +109,7 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     series = F.coalesce(json_field(F.col("document"), "MetricDataResults").try_cast("array<variant>"), F.array())
     series_keys = F.array_distinct(F.flatten(F.transform(series, lambda value: keys_of(value, "series"))))
     return (
-        parse_documents(spread_small_scan(raw))
+        parse_untyped(spread_small_scan(raw))
         .select("loaded_at", F.inline(F.concat(keys_of(F.col("document"), "document"), series_keys)))
         .groupBy("found_in", "key_name", "json_type")
         .agg(
@@ -124,15 +123,14 @@ def schema_drift(raw: DataFrame) -> DataFrame:
 def message_catalog(raw: DataFrame) -> DataFrame:
     """Each distinct element of the `Messages` lists, with the documents and metrics that it touches."""
     elements = F.zip_with(
-        messages().try_cast("array<variant>"), F.from_json(compact_messages(), "array<string>"), compact_json
+        F.col("messages").try_cast("array<variant>"), F.from_json(compact_messages(), "array<string>"), compact_json
     )
     documents = with_computed(
         raw_json_scan(raw).where(F.col("fault").isNull()), notes=F.array_distinct(F.transform(elements, json_to_text))
     )
     # Documents with the same messages are combined before each message is paired with their metrics.
     per_metric = (
-        documents.where(F.array_size("notes") > 0)
-        .select("raw_id", "notes", F.posexplode_outer("series.id").alias("series_no", "id"))
+        explode_metrics(documents.where(F.array_size("notes") > 0), keep_all=True)
         .groupBy("notes", "id")
         .agg(
             F.count_if(F.coalesce("series_no", F.lit(0)) == 0).alias("n_documents"),

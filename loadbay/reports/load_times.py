@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import ms_to_minutes
-from loadbay.functions.times import LOCAL_ZONE, local_date, local_time, seconds_between
+from loadbay.functions.times import LOCAL_ZONE, local_date, local_hour, seconds_between
 from loadbay.operators.quantiles import exact_quantiles
 from loadbay.schemas import DAY_KEY
 
@@ -34,10 +34,11 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 def daily_means_by_zone(readings: DataFrame, zones: Sequence[str] = REPORTING_ZONES) -> DataFrame:
     """The mean load time per metric and calendar day of each of several time zones, from one pass."""
-    zoned = readings.withColumn("time_zone", F.explode(F.lit(list(zones))))
-    day = local_date("observed_at", F.col("time_zone"))
-    return zoned.groupBy("time_zone", "id", day.alias("runtime_date")).agg(
-        F.count("*").alias("n_readings"), ms_to_minutes(F.avg("value_ms")).alias("load_time")
+    days = [column for zone in zones for column in (F.lit(zone), local_date("observed_at", zone))]
+    return (
+        readings.select("id", "value_ms", F.stack(F.lit(len(zones)), *days).alias("time_zone", "runtime_date"))
+        .groupBy("time_zone", *DAY_KEY)
+        .agg(F.count("*").alias("n_readings"), ms_to_minutes(F.avg("value_ms")).alias("load_time"))
     )
 
 
@@ -53,7 +54,7 @@ def daily_percentiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def hour_profile(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each metric's mean load time per local hour of the day, and how that compares with its overall mean."""
-    hours = readings.groupBy("id", F.hour(local_time("observed_at", zone)).alias("local_hour")).agg(
+    hours = readings.groupBy("id", local_hour("observed_at", zone).alias("local_hour")).agg(
         F.count("*").alias("n_readings"), F.sum("value_ms").alias("total_ms")
     )
     all_hours = Window.partitionBy("id")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from loadbay.sources.filesystem import Location
 from loadbay.sources.writing import part_of, write_measured, written_parts
 
+MAX_FOLDERS_PER_PART = 30
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published the table after this one opened it."""
@@ -133,6 +136,13 @@ class StoredTable:
         self.publish(folders, **marks)
         return draft
 
+    def with_fewer_folders(self, folders: Sequence[str], part: Column, limit: int = MAX_FOLDERS_PER_PART) -> list[str]:
+        """Folders with the same rows, in which each part that has piled up more than `limit` is rewritten as one."""
+        n_folders = Counter(map(part_of, folders))
+        crowded = [folder for folder in folders if n_folders[part_of(folder)] > limit]
+        merged = self.draft(self.read(crowded), part=part).folders if crowded else []
+        return [folder for folder in folders if folder not in crowded] + merged
+
     def start_from(self, path: str) -> StoredTable:
         """Begin a new table with the rows of existing files, which are neither copied nor ever changed."""
         if self.version == 0:

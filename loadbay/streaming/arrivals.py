@@ -1,12 +1,12 @@
 """Watching a folder, and running a stream whose batches are merged into stored tables.
 
-None of the streams has a watermark: the loads accept data however late it is, and a watermark would drop it.
+The loads accept data however late it is, so no stream has a watermark. Without one Spark's state store would grow
+for ever on the executors. The streams keep what they must remember in stored tables instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +16,6 @@ from loadbay.session import new_work_folder
 from loadbay.sources.filesystem import Location
 from loadbay.sources.writing import write_measured, written_parts
 
-# State without a watermark keeps growing, so it belongs on disk rather than on the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def watch(spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The stream of Parquet files that appear below a folder. `max_bytes_per_batch` cuts a backlog into batches."""
@@ -36,30 +28,16 @@ def watch(spark: SparkSession, folder: str, schema: StructType, max_bytes_per_ba
 
 
 def start_stream(
-    changes: DataFrame, merge_batch: Callable[[DataFrame, int], None], progress: str, interval: str | None = None
+    arrivals: DataFrame, merge_batch: Callable[[DataFrame], None], progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Hand each batch of a stream to `merge_batch`, saving progress in the `progress` folder.
 
     Without an `interval` such as "1 minute", the stream stops once it has caught up. After a stop Spark repeats the
     batch that was under way, so `merge_batch` must give the same tables when it runs twice.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(merge_batch).option("checkpointLocation", progress)
+    writer = arrivals.writeStream.foreachBatch(lambda batch, _: merge_batch(batch))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(changes.sparkSession):
-        return writer.start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return writer.start(checkpointLocation=progress)
 
 
 def replay(rows: DataFrame, arrival_no: Column, start: Callable[[DataFrame, str], StreamingQuery]) -> None:

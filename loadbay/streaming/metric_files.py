@@ -36,7 +36,7 @@ def start_landing(
     files: DataFrame, raw: StoredTable, quarantine: StoredTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Land each arriving `*.json` path once: in the raw table if it is well-formed, and otherwise in the quarantine."""
-    return start_stream(files, lambda batch, _: land_arrival(batch, raw, quarantine), progress, interval)
+    return start_stream(files, lambda batch: land_arrival(batch, raw, quarantine), progress, interval)
 
 
 def start_rollup(
@@ -53,7 +53,7 @@ def start_rollup(
     A point without a timestamp falls on the day its file arrived.
     """
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame) -> None:
         land_arrival(batch, raw, quarantine)
         _revise_days(raw, daily, zone)
 

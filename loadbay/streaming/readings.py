@@ -2,44 +2,55 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import math
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay import schemas
 from loadbay.functions.numbers import ms_to_minutes
-from loadbay.functions.times import instant, month_label, start_of_hour
+from loadbay.functions.times import epoch_seconds, month_label, start_of_hour
 from loadbay.operators.documents import explode_readings, raw_json_scan
+from loadbay.sources.stages import pin
 from loadbay.sources.stored_table import StoredTable
+from loadbay.sources.writing import part_of
 from loadbay.streaming.arrivals import start_stream
 
 SLOW_ABOVE_MS = 5000.0
 SPELL_GAP = timedelta(minutes=30)
 
+_READINGS = schemas.schema_of(id=schemas.TEXT, observed_at=schemas.TIMESTAMP, value_ms=schemas.DOUBLE)
+# No reading has this value, and no maximum is changed by it.
+_INSTANT_MARKER = -math.inf
+
 
 def start_hourly_figures(
     raw_documents: DataFrame, hourly: StoredTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the count, mean and maximum of each metric's distinct readings per UTC hour current.
-
-    Spark's state remembers the readings and the running figures, and each batch upserts the hours that changed.
-    """
-    readings = explode_readings(raw_json_scan(raw_documents)).select("id", "observed_at", "value_ms")
-    figures = (
-        readings.dropDuplicates()
-        .groupBy("id", start_of_hour(F.col("observed_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_readings"),
-            ms_to_minutes(F.avg("value_ms")).alias("load_time"),
-            ms_to_minutes(F.max("value_ms")).alias("max_load_time"),
+    """Keep the count, mean and maximum of each metric's distinct readings per UTC hour current."""
+
+    def add(readings: DataFrame, months: list[str]) -> list[str]:
+        minutes = ms_to_minutes(F.col("value_ms"))
+        as_hours = readings.select("id", start_of_hour(F.col("observed_at")), F.lit(1), minutes, minutes)
+        touched = hourly.folders_holding(months)
+        figures = (
+            hourly.read(touched)
+            .union(as_hours)
+            .groupBy("id", "hour_start")
+            .agg(
+                F.sum("n_readings").alias("n_readings"),
+                (F.sum(F.col("load_time") * F.col("n_readings")) / F.sum("n_readings")).alias("load_time"),
+                F.max("max_load_time").alias("max_load_time"),
+            )
         )
-    )
-
-    def merge_batch(changed_hours: DataFrame, _: int) -> None:
-        hourly.upsert(changed_hours, ["id", "hour_start"], month_label(F.col("hour_start")))
+        rewritten = hourly.draft(figures, part=month_label(F.col("hour_start")))
+        return [folder for folder in hourly.folders if folder not in touched] + rewritten.folders
 
-    return start_stream(figures, merge_batch, progress, interval)
+    readings = explode_readings(raw_json_scan(raw_documents)).select(_READINGS.names)
+    return start_stream(readings, _adding_each_reading_once(hourly, add), progress, interval)
 
 
 def start_slow_spells(
@@ -55,30 +66,51 @@ def start_slow_spells(
     A late reading can extend a spell or join two. Spark's session windows would need a watermark to emit a spell,
     so the stored spells themselves are merged with each batch.
     """
+
+    def add(readings: DataFrame, _months: list[str]) -> list[str]:
+        return spells.draft(merge_spells(spells.read().unionByName(_short_spells(readings, gap)), gap)).folders
+
     slow = explode_readings(raw_json_scan(raw_documents)).where(F.col("value_ms") > slow_above_ms)
-    # Each reading also yields a row without a value, which gets through only the first time its instant is seen.
-    value_and_instant = F.explode(F.array("value_ms", F.lit(None))).alias("value_ms")
-    unseen = slow.select("id", "observed_at", value_and_instant).dropDuplicates()
+    # Each reading also yields a marker, which is new only the first time that its instant is seen.
+    marked = slow.withColumn("value_ms", F.explode(F.array("value_ms", F.lit(_INSTANT_MARKER))))
+    return start_stream(marked.select(_READINGS.names), _adding_each_reading_once(spells, add), progress, interval)
+
+
+def _adding_each_reading_once(
+    target: StoredTable, add: Callable[[DataFrame, list[str]], list[str]]
+) -> Callable[[DataFrame], None]:
+    """A batch handler that passes unseen readings and their months to `add`, and publishes the folders it returns.
+
+    A ledger beside the target holds the readings seen so far, by month. It is published first and names the folders
+    that the target still lacks, so a stop between the two publishes neither loses nor doubles a reading.
+    """
+    ledger = StoredTable(target.spark, f"{target.path}/readings_seen", _READINGS)
+    month = month_label(F.col("observed_at"))
+
+    def pending() -> list[str]:
+        return ledger.marks["newest"] if ledger.version > target.marks.get("ledger_version", 0) else []
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # Counts add up, so a repeated batch starts again from the folders that it found the first time.
-        is_repeat = spells.marks.get("batch_id") == batch_id
-        before = [] if batch_id == 0 else spells.marks["folders_before"] if is_repeat else spells.folders
-        merged = merge_spells(spells.read(before).unionByName(_short_spells(batch, gap)), gap)
-        spells.replace(merged, batch_id=batch_id, folders_before=before)
+    def merge_batch(batch: DataFrame) -> None:
+        offered = pin(batch.distinct(), months=F.collect_set(month))
+        seen = ledger.read(ledger.folders_holding(offered.measures["months"]))
+        unseen = ledger.draft(offered.rows.join(seen, _READINGS.names, "left_anti"), part=month)
+        if unseen.n_rows:
+            earlier = ledger.with_fewer_folders(ledger.folders, month)
+            ledger.publish(earlier + unseen.folders, newest=pending() + unseen.folders)
+        if folders := pending():
+            target.publish(add(ledger.read(folders), [*map(part_of, folders)]), ledger_version=ledger.version)
 
-    return start_stream(unseen, merge_batch, progress, interval)
+    return merge_batch
 
 
-def _short_spells(unseen: DataFrame, gap: timedelta) -> DataFrame:
+def _short_spells(readings: DataFrame, gap: timedelta) -> DataFrame:
     """Instants in one time slot as long as the gap share a spell, so a metric is reduced to one row per slot."""
-    seconds = (F.col("observed_at") - instant(datetime.min)).cast("long")
     return (
-        unseen.groupBy("id", F.floor(seconds / gap.total_seconds()).alias("slot"))
+        readings.groupBy("id", F.floor(epoch_seconds("observed_at") / int(gap.total_seconds())).alias("slot"))
         .agg(
             F.min("observed_at").alias("first_at"),
             F.max("observed_at").alias("last_at"),
-            F.count_if(F.col("value_ms").isNull()).alias("n_instants"),
+            F.count_if(F.col("value_ms") == _INSTANT_MARKER).alias("n_instants"),
             F.max("value_ms").alias("peak_ms"),
         )
         .drop("slot")

@@ -43,7 +43,7 @@ def start_status_tracking(
         F.when(clean_status() == DELIVERED, F.col("snapshot_ts")).alias("delivered_at"),
     )
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame) -> None:
         folded = _fold(tracking.read().unionByName(batch), ["customer_id", "last_status"], earliest="delivered_at")
         tracking.replace(folded.select(schemas.STATUS_TRACKING.names))
 
@@ -60,7 +60,7 @@ def start_sync(
     """
     times = StoredTable(warehouse.spark, f"{warehouse.path}/snapshot_times", schemas.schema_of(snapshot_ts=TIMESTAMP))
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame) -> None:
         times.replace(times.read().union(batch.select("snapshot_ts")).distinct())
         arrived = batch.withColumn("first_seen", F.col("snapshot_ts")).withColumnRenamed("snapshot_ts", "last_seen")
         not_yet_tracked = F.when(F.col("last_seen").isNull(), F.struct(*AUDIT_COLUMNS))
