@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 _NUMERIC_TEXT = r"(?i)\A\s*(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan)\s*\z"
 
 
-def number_or_null(value: Column) -> Column:
-    """The double that a JSON value stands for: a number, numeric text, or 1 for true. Anything else gives null."""
+def number_or_null(value: Column, true_as: float | None = 1.0) -> Column:
+    """The double of a JSON number or of numeric text, and `true_as` for true. Anything else gives null."""
     kind = F.schema_of_variant(value)
     text = value.try_cast("string")
     return (
         F.when(kind == "STRING", F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double")))
-        .when(kind == "BOOLEAN", F.when(value.try_cast("boolean"), 1.0))
+        .when(kind == "BOOLEAN", F.when(value.try_cast("boolean"), true_as))
         .otherwise(value.try_cast("double"))
     )
 

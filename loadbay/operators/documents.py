@@ -10,12 +10,11 @@ Every step works on one document at a time inside the JVM, so any number of docu
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import default_empty_array
+from loadbay.functions.free_form_dates import free_form_to_iso
 from loadbay.functions.json_values import (
     allow_repeated_keys,
     compact_json,
@@ -37,8 +36,6 @@ DOCUMENT_FIELDS = """
         Id: variant, Label: variant, StatusCode: variant, Timestamps: array<string>, Values: array<variant>>>,
     Messages: variant"""
 
-TimestampRewrite = Callable[[Column], Column]
-
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row.
@@ -54,7 +51,7 @@ def parse_untyped(rows: DataFrame) -> DataFrame:
     return with_computed(rows, document=parse_strict_json(F.col("json_content")))
 
 
-def decode_documents(rows: DataFrame, rewrite_timestamp: TimestampRewrite | None = None) -> DataFrame:
+def decode_documents(rows: DataFrame, *, free_form_dates: bool = False) -> DataFrame:
     """Add `series`, the variant `messages`, its text `message`, and `fault` to rows that have a `json_content`.
 
     `fault` is null for a well-formed document, and otherwise the first that applies of:
@@ -63,7 +60,7 @@ def decode_documents(rows: DataFrame, rewrite_timestamp: TimestampRewrite | None
     - `bad_shape`: not an object, `MetricDataResults` not a list of objects, an `Id` that is not text, or
       `Timestamps` or `Values` that are not lists. Keys may be missing, and those of a series may be null;
     - `long_id`: an `Id` that the daily table could not hold;
-    - `bad_timestamp`: a timestamp that is neither blank nor ISO 8601, after `rewrite_timestamp` if that is given.
+    - `bad_timestamp`: a timestamp that is neither blank nor ISO 8601, nor, with `free_form_dates`, in a common other form.
 
     An ill-formed document has null `series`.
     """
@@ -73,8 +70,8 @@ def decode_documents(rows: DataFrame, rewrite_timestamp: TimestampRewrite | None
     without_repeats = F.to_json(parse_strict_json(text))
     document = F.coalesce(*[parse_strict_object(attempt, DOCUMENT_FIELDS) for attempt in (text, without_repeats)])
     parsed = with_computed(rows, document=document).withColumn("series", F.col("document.MetricDataResults"))
-    if rewrite_timestamp:
-        parsed = _with_rewritten_timestamps(parsed, rewrite_timestamp)
+    if free_form_dates:
+        parsed = _with_iso_timestamps(parsed)
     return (
         with_computed(parsed, fault=_fault())
         .withColumn("series", F.when(F.col("fault").isNull(), F.coalesce("series", F.array())))
@@ -89,9 +86,12 @@ def compact_messages() -> Column:
     return compact_json(F.col("messages"), F.from_json("json_content", "Messages string")["Messages"])
 
 
-def _with_rewritten_timestamps(parsed: DataFrame, rewrite: TimestampRewrite) -> DataFrame:
-    rewritten = F.transform("series", lambda one: one.withField("Timestamps", F.transform(one["Timestamps"], rewrite)))
-    return with_computed(parsed, rewritten=rewritten).withColumn("series", F.col("rewritten")).drop("rewritten")
+def _with_iso_timestamps(parsed: DataFrame) -> DataFrame:
+    def rewrite(series: Column) -> Column:
+        return series.withField("Timestamps", F.transform(series["Timestamps"], free_form_to_iso))
+
+    as_written = parsed.withColumnRenamed("series", "as_written")
+    return with_computed(as_written, series=F.transform("as_written", rewrite)).drop("as_written")
 
 
 def _fault() -> Column:
@@ -115,9 +115,9 @@ def _fault() -> Column:
     )
 
 
-def raw_json_scan(raw: DataFrame, rewrite_timestamp: TimestampRewrite | None = None) -> DataFrame:
+def raw_json_scan(raw: DataFrame, *, free_form_dates: bool = False) -> DataFrame:
     """Decode rows of the raw table. Their `id` becomes `raw_id`, which leaves that name to the metric."""
-    return decode_documents(spread_small_scan(raw).withColumnRenamed("id", "raw_id"), rewrite_timestamp)
+    return decode_documents(spread_small_scan(raw).withColumnRenamed("id", "raw_id"), free_form_dates=free_form_dates)
 
 
 def explode_metrics(documents: DataFrame, *, keep_all: bool = False) -> DataFrame:
@@ -154,15 +154,17 @@ def zip_explode(series: DataFrame) -> DataFrame:
 
 def explode_points(documents: DataFrame, *, keep_all: bool = False) -> DataFrame:
     """One row per point, with `observed_at` and `value_ms`, each null if it is missing or unusable."""
-    return zip_explode(explode_metrics(documents, keep_all=keep_all)).withColumns(_point_columns())
+    return zip_explode(explode_metrics(documents, keep_all=keep_all)).withColumns(
+        {"observed_at": iso_to_utc(F.col("timestamp_text")), "value_ms": number_or_null(F.col("value"))}
+    )
 
 
 def explode_readings(documents: DataFrame) -> DataFrame:
-    """The points that are real measurements: those with a metric `id`, an `observed_at` and a finite `value_ms`."""
+    """The points that are real measurements: those with a metric `id`, an `observed_at` and a finite `value_ms`.
+
+    The value true, which the rollup counts as 1, is no measurement.
+    """
     named = explode_metrics(documents).where(F.col("id").isNotNull())
     dated = zip_explode(named).where(~is_blank(F.col("timestamp_text")))
-    return with_computed(dated, **_point_columns()).where(is_finite("value_ms"))
-
-
-def _point_columns() -> dict[str, Column]:
-    return {"observed_at": iso_to_utc(F.col("timestamp_text")), "value_ms": number_or_null(F.col("value"))}
+    measured = with_computed(dated, value_ms=number_or_null(F.col("value"), true_as=None)).where(is_finite("value_ms"))
+    return measured.withColumn("observed_at", iso_to_utc(F.col("timestamp_text")))

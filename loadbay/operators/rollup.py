@@ -66,7 +66,7 @@ def _joined_in_order(text: str) -> Column:
 
 def point_totals(points: DataFrame, order: Column | str, *more_keys: Column | str, **more: Column) -> DataFrame:
     """Per metric, day and message: `total` and `n_values` of `load_time`, and the lowest `order` as `first_seen`."""
-    value, copies = nan_to_null("load_time"), _copies(points)
+    value, copies = nan_to_null("load_time"), n_copies(points)
     return points.groupBy(*DAY_KEY, "message", *more_keys).agg(
         F.sum(value * copies).alias("total"),
         F.sum(F.when(value.isNotNull(), copies)).alias("n_values"),
@@ -75,9 +75,9 @@ def point_totals(points: DataFrame, order: Column | str, *more_keys: Column | st
     )
 
 
-def _copies(points: DataFrame) -> Column:
-    """A document from a compacted raw table counts as often as it was landed."""
-    return F.coalesce("n_copies", F.lit(1)) if "n_copies" in points.columns else F.lit(1)
+def n_copies(rows: DataFrame) -> Column:
+    """How many landed copies a row stands for, which is more than one only in a compacted raw table."""
+    return F.coalesce("n_copies", F.lit(1)) if "n_copies" in rows.columns else F.lit(1)
 
 
 def combine_totals(totals: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def history_totals(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         {"runtime_date": local_date("observed_at", zone), "load_time": point_minutes()}
     )
     skipped_id = F.when(F.col("fault").isNotNull(), F.col("raw_id")).alias("skipped_id")
-    n_points = F.sum(F.when(F.col("series_no").isNotNull(), _copies(points)).otherwise(0))
+    n_points = F.sum(F.when(F.col("series_no").isNotNull(), n_copies(points)).otherwise(0))
     return point_totals(points, "raw_id", skipped_id, "fault", n_points=n_points, last_loaded_at=F.max("loaded_at"))
 
 

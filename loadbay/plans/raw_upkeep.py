@@ -11,12 +11,13 @@ from loadbay.schemas import COMPACTED_DOCUMENTS
 from loadbay.sources.stored_table import Draft, StoredTable
 
 
-def quarantine_documents(raw: StoredTable, quarantine: StoredTable) -> RunReport:
+def quarantine_documents(raw: StoredTable, quarantine: StoredTable, *, free_form_dates: bool = False) -> RunReport:
     """Move ill-formed documents, with the `reason`, out of the raw table. Each document is decoded once.
 
     The quarantine is published first and takes no id twice. A run that stops in between can thus be repeated.
     """
-    documents = decode_documents(spread_small_scan(raw.read(schema=COMPACTED_DOCUMENTS)))
+    rows = spread_small_scan(raw.read(schema=COMPACTED_DOCUMENTS))
+    documents = decode_documents(rows, free_form_dates=free_form_dates)
     judged = documents.select(*COMPACTED_DOCUMENTS.names, F.col("fault").alias("reason"))
     sound, faulty = raw.draft_split(
         judged, F.col("reason").isNotNull(), quarantine, last_id=F.max(F.coalesce("last_id", "id"))
@@ -31,7 +32,7 @@ def quarantine_documents(raw: StoredTable, quarantine: StoredTable) -> RunReport
 
 
 def compact_history(raw: StoredTable) -> RunReport:
-    """Keep one row per file name and content: its first copy, with the `last_id` and the number of copies.
+    """Keep one row per file name and content: its first copy, the number of copies, and the id and time of the last.
 
     Copies are combined before the shuffle, so a document that was landed a million times travels once per task.
     """
@@ -43,6 +44,7 @@ def compact_history(raw: StoredTable) -> RunReport:
             F.min_by("loaded_at", "id").alias("loaded_at"),
             F.max(F.coalesce("last_id", "id")).alias("last_id"),
             F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies"),
+            F.max(F.coalesce("last_loaded_at", "loaded_at")).alias("last_loaded_at"),
         )
     )
     draft = raw.draft(compacted.select(COMPACTED_DOCUMENTS.names), last_id=F.max("last_id"), copies=F.sum("n_copies"))

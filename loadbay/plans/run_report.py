@@ -26,7 +26,7 @@ class RunReport:
     """The result of one run.
 
     `violations` counts the broken rules. `set_aside` lists all the files, documents, batches or runs that were
-    refused or skipped; the log shows only the first few.
+    refused or skipped; the log shows only the first few. A job that gives `details` says what they are.
     """
 
     job: str
@@ -34,6 +34,7 @@ class RunReport:
     counts: Mapping[str, int] = field(default_factory=dict)
     violations: Mapping[str, int] = field(default_factory=dict)
     set_aside: DataFrame | None = None
+    details: DataFrame | None = None
 
     def followed_by(self, later: RunReport) -> RunReport:
         """The report of a run whose next step gave `later`."""

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import schemas
-from loadbay.functions.free_form_dates import free_form_to_iso
 from loadbay.functions.times import instant
 from loadbay.operators.documents import raw_json_scan
 from loadbay.operators.rollup import daily_rollup, dated_for_run, history_totals
@@ -92,7 +91,7 @@ def metric_rollup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows that the last landing touches, as they were upserted, and whether each `was_stored` before."""
     raw, daily = stored_input(spark, data_dir, "raw_documents"), stored_input(spark, data_dir, "daily_metrics")
     before = daily.read().select(*DAY_KEY, F.lit(True).alias("was_stored"))
-    _, refreshed = roll_up_history(raw, daily, LAST_LANDING_TIME, touched_since=LAST_LANDING_TIME)
+    refreshed = roll_up_history(raw, daily, LAST_LANDING_TIME, touched_since=LAST_LANDING_TIME).details
     return refreshed.join(before, DAY_KEY, "left").fillna({"was_stored": False})
 
 
@@ -117,7 +116,7 @@ METRIC_ROLLUP_LATEST_FILES_SQL = f"WITH {sql.documents()} FROM {sql.rolled_up(sq
 
 def metric_rollup_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows of the landed history, with timestamps such as `3 Apr 2025 10:15` accepted too."""
-    documents = raw_json_scan(read_input(spark, data_dir, "raw_documents"), free_form_to_iso)
+    documents = raw_json_scan(read_input(spark, data_dir, "raw_documents"), free_form_dates=True)
     return daily_rollup(dated_for_run(history_totals(documents), METRIC_LOAD_TIME))
 
 
@@ -142,7 +141,7 @@ SELECT raw_id AS id, file_name, json_content, loaded_at FROM judged QUALIFY coun
 def metric_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each delivered folder, and how many of its files the raw table holds afterwards."""
     raw = new_table(spark, "raw", schemas.LANDED_FILES)
-    _, verdicts = land_deliveries(read_input(spark, data_dir, "metric_files"), raw, METRIC_LOAD_TIME)
+    verdicts = land_deliveries(read_input(spark, data_dir, "metric_files"), raw, METRIC_LOAD_TIME).details
     landed = raw.read().groupBy(folder_name("file_path").alias("folder")).agg(F.count("*").alias("n_landed"))
     return verdicts.join(landed, "folder", "left").fillna({"n_landed": 0})
 
@@ -175,7 +174,9 @@ def metric_points_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.read()
 
 
-METRIC_POINTS_LOAD_SQL = f"WITH days AS {sql.rolled_up('staged_points', 'record_no')} {sql.upserted('days')}"
+METRIC_POINTS_LOAD_SQL = f"""
+WITH days AS (FROM {sql.rolled_up("staged_points", "record_no")} QUALIFY max(length(id)) OVER () <= 50)
+{sql.upserted("days")}"""
 
 
 def raw_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ def raw_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after compaction to one row per version of a file."""
     raw = stored_input(spark, data_dir, "raw_documents")
     compact_history(raw)
-    return raw.read(schema=schemas.COMPACTED_DOCUMENTS)
+    return raw.read(schema=schemas.COMPACTED_DOCUMENTS).drop("last_loaded_at")
 
 
 RAW_HISTORY_COMPACTION_SQL = """

@@ -144,7 +144,9 @@ points AS (
         coalesce(value_ms, 0) / 1000 / 60 AS load_time
     FROM (SELECT * EXCLUDE (entry, stamps, amounts), unnest(stamps) AS stamp, unnest(amounts) AS amount,
                  unnest(range(greatest(len(stamps), len(amounts), 1)))::INT AS point_no FROM series)),
-readings AS (SELECT * FROM points WHERE id IS NOT NULL AND observed_at IS NOT NULL AND isfinite(value_ms))"""
+readings AS (
+    SELECT * FROM points
+    WHERE id IS NOT NULL AND observed_at IS NOT NULL AND isfinite(value_ms) AND json_type(amount) <> 'BOOLEAN')"""
 
 
 def dated_points(fallback_date: str = LOAD_DATE, condition: str = "true") -> str:

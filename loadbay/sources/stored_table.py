@@ -64,6 +64,10 @@ class StoredTable:
         """The same table at its newest version."""
         return StoredTable(self.spark, self.path, self.schema, self.data_format)
 
+    def companion(self, name: str, schema: StructType) -> StoredTable:
+        """A table inside this one's folder, for what the job that writes it keeps beside it."""
+        return StoredTable(self.spark, f"{self.path}/{name}", schema, self.data_format)
+
     def read(self, folders: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The table's rows, or those of some folders. `schema` can add columns that a job keeps for itself."""
         folders = self.folders if folders is None else folders

@@ -84,7 +84,7 @@ def _adding_each_reading_once(
     A ledger beside the target holds the readings seen so far, by month. It is published first and names the folders
     that the target still lacks, so a stop between the two publishes neither loses nor doubles a reading.
     """
-    ledger = StoredTable(target.spark, f"{target.path}/readings_seen", _READINGS)
+    ledger = target.companion("readings_seen", _READINGS)
     month = month_label(F.col("observed_at"))
 
     def pending() -> list[str]:

@@ -58,7 +58,7 @@ def start_sync(
     A row that is still on its way makes its id look deleted. Audit times are derived anew from what is known after
     each batch, so that false deletion disappears without a trace when the row comes.
     """
-    times = StoredTable(warehouse.spark, f"{warehouse.path}/snapshot_times", schemas.schema_of(snapshot_ts=TIMESTAMP))
+    times = warehouse.companion("snapshot_times", schemas.schema_of(snapshot_ts=TIMESTAMP))
 
     def merge_batch(batch: DataFrame) -> None:
         times.replace(times.read().union(batch.select("snapshot_ts")).distinct())

@@ -12,7 +12,7 @@ def hour(number: float) -> datetime:
     return datetime(2025, 10, 5) + timedelta(hours=number)
 
 
-def series(metric, timestamps, values, **more) -> dict:
+def series(metric, timestamps, values, /, **more) -> dict:
     return {"Id": metric, "Timestamps": timestamps, "Values": values, **more}
 
 
