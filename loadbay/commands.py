@@ -28,6 +28,7 @@ from loadbay.plans import (
 from loadbay.plans.run_report import RunReport
 from loadbay.queries.catalog import find_queries
 from loadbay.schemas import DAILY_METRICS, METRIC_FILES, RAW_DOCUMENTS, SNAPSHOTS, WAREHOUSE
+from loadbay.sources.buckets import Buckets
 from loadbay.sources.filesystem import Location
 from loadbay.sources.jdbc import Database
 from loadbay.sources.stored_table import StoredTable
@@ -48,10 +49,10 @@ def _input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table.read() if table.version else spark.read.schema(schema).parquet(path)
 
 
-def _target(spark: SparkSession, path: str, schema: StructType, data_format: str = "parquet") -> StoredTable:
+def _target(spark: SparkSession, path: str, schema: StructType, **options) -> StoredTable:
     if Location(spark, path).count("*.parquet"):
         raise ValueError(f"{path} holds plain Parquet; use the adopt command to start a stored table from it")
-    return StoredTable(spark, path, schema, data_format)
+    return StoredTable(spark, path, schema, **options)
 
 
 def _database(spark: SparkSession, connection_file: str) -> Database:
@@ -61,9 +62,17 @@ def _database(spark: SparkSession, connection_file: str) -> Database:
 
 
 @command
-def sync(spark: SparkSession, source: str, warehouse: str, run_time: datetime, changed_only: bool = False) -> RunReport:
+def sync(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    run_time: datetime,
+    changed_only: bool = False,
+    buckets: int | None = None,
+) -> RunReport:
     """Sync the warehouse with a full snapshot of the source."""
-    rows, target = _input(spark, source, schemas.TRANSACTIONS), _target(spark, warehouse, WAREHOUSE)
+    layout = Buckets(schemas.TRANSACTION_KEY, buckets) if buckets else None
+    rows, target = _input(spark, source, schemas.TRANSACTIONS), _target(spark, warehouse, WAREHOUSE, buckets=layout)
     return transaction_sync.sync_transactions(rows, target, run_time, changed_only=changed_only)
 
 
@@ -84,7 +93,9 @@ def sync_database(
 
 
 @command
-def catch_up(spark: SparkSession, runs: str, snapshots: str, warehouse: str, until: datetime | None = None) -> RunReport:
+def catch_up(
+    spark: SparkSession, runs: str, snapshots: str, warehouse: str, until: datetime | None = None
+) -> RunReport:
     """Apply the recorded sync runs that the warehouse has not had yet."""
     recorded, rows = _input(spark, runs, schemas.SYNC_RUNS), _input(spark, snapshots, SNAPSHOTS)
     return transaction_sync.catch_up(recorded, rows, _target(spark, warehouse, WAREHOUSE), until=until)
@@ -179,13 +190,14 @@ def land(spark: SparkSession, folder: str, raw: str, run_time: datetime) -> RunR
 @command
 def land_deliveries(spark: SparkSession, files: str, raw: str, run_time: datetime) -> RunReport:
     """Land each folder of a table of files, whole or not at all."""
-    return landing.land_deliveries(_input(spark, files, METRIC_FILES), _target(spark, raw, schemas.LANDED_FILES), run_time)
+    target = _target(spark, raw, schemas.LANDED_FILES)
+    return landing.land_deliveries(_input(spark, files, METRIC_FILES), target, run_time)
 
 
 @command
 def flatten_points(spark: SparkSession, raw: str, stage: str, run_time: datetime, zone: str = LOCAL_ZONE) -> RunReport:
     """Write the points of all landed documents to a stage of JSON records."""
-    target = _target(spark, stage, schemas.FLAT_POINTS, "json")
+    target = _target(spark, stage, schemas.FLAT_POINTS, data_format="json")
     return metric_load.flatten_points(_input(spark, raw, schemas.COMPACTED_DOCUMENTS), target, run_time, zone)
 
 
@@ -280,6 +292,28 @@ def stream_slow_spells(
     return readings.start_slow_spells(watch(spark, watched, RAW_DOCUMENTS), target, progress, interval)
 
 
+@command
+def create_database_tables(
+    spark: SparkSession,
+    connection: str,
+    source_table: str | None = None,
+    warehouse_table: str | None = None,
+    raw_table: str | None = None,
+    daily_table: str | None = None,
+) -> None:
+    """Create those of the four database tables that are given a name."""
+    database = _database(spark, connection)
+    names = {
+        database_loads.source_table: source_table,
+        database_loads.warehouse_table: warehouse_table,
+        database_loads.raw_table: raw_table,
+        database_loads.daily_table: daily_table,
+    }
+    for describe, name in names.items():
+        if name:
+            describe(database, name).create()
+
+
 @command
 def adopt(spark: SparkSession, table: str, files: str) -> None:
     """Start a stored table from existing Parquet files, without copying them."""

@@ -13,7 +13,8 @@ _MONTH_NAME = (
     "(JAN(?:UARY)?|FEB(?:RUARY)?|MAR(?:CH)?|APR(?:IL)?|MAY|JUNE?|JULY?|AUG(?:UST)?"
     "|SEP(?:T|TEMBER)?|OCT(?:OBER)?|NOV(?:EMBER)?|DEC(?:EMBER)?)"
 )
-_FILLER = r"^\s*(?:MON|TUES?|WED(?:NES)?|THU(?:RS)?|FRI|SAT(?:UR)?|SUN)(?:DAY)?\b|(?<=\d)(?:ST|ND|RD|TH)\b|\b(?:AT|OF)\b|,"
+_WEEKDAY_NAME = "(?:MON|TUES?|WED(?:NES)?|THU(?:RS)?|FRI|SAT(?:UR)?|SUN)(?:DAY)?"
+_FILLER = rf"^\s*{_WEEKDAY_NAME}\b|(?<=\d)(?:ST|ND|RD|TH)\b|\b(?:AT|OF)\b|,"
 
 # Ways to write a date, each with its rewrite to year|month|day|. The first that matches applies, so the month
 # comes first in 04/05/2025, and the day only where it cannot be a month.

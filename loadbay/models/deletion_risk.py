@@ -34,7 +34,7 @@ def backtest_deletion_risk(snapshots: DataFrame) -> DataFrame:
     rate = {name: F.lit(value).cast("double") for name, value in spells.measures.items()}
     prior = F.coalesce(F.when(has_returned, rate["returned_rate"]).otherwise(rate["steady_rate"]), rate["overall_rate"])
     risk = (F.sum("n_departures") + prior * _PRIOR_SIGHTINGS) / (F.sum("n_sightings") + _PRIOR_SIGHTINGS)
-    risks = pin_lookup(spells.rows.groupBy(_FEATURES).agg(risk.alias("risk"))).rows
+    risks = pin_lookup(spells.rows.groupBy(_FEATURES).agg(risk.alias("risk"))).for_join
 
     scored = spells.rows.where(F.lit(scored_no).between(F.col("first_no"), F.col("last_no")) & F.lit(scored_no >= 2))
     left_next = (F.col("last_no") == scored_no) & F.col("ends_in_absence")

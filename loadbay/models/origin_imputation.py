@@ -24,7 +24,7 @@ def impute_origins(source: DataFrame, warehouse: DataFrame) -> DataFrame:
 
     preference = F.struct(-F.col("count"), origin != most_frequent, origin)
     habits = known.groupBy("customer_id", "origin").count().groupBy("customer_id")
-    usual = pin_lookup(habits.agg(F.min_by("origin", preference).alias("usual_origin"))).rows
+    usual = pin_lookup(habits.agg(F.min_by("origin", preference).alias("usual_origin"))).for_join
     return (
         missing_keys(source, warehouse, TRANSACTION_KEY)
         .join(usual, "customer_id", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.functions.categories import PLACE_RECODES, STATUS_RECODES, clean_category
+from loadbay.functions.categories import PLACE_RECODES, STATUS_RECODES, clean_category, recode_values
 from loadbay.functions.times import instant
 
 Recodes = Mapping[str, Mapping[str, str]]
@@ -25,7 +25,9 @@ CATEGORY_COLUMNS = list(TRANSACTION_RECODES)
 
 def clean_categories(rows: DataFrame, recodes: Recodes = TRANSACTION_RECODES) -> DataFrame:
     """Clean each column named in `recodes`: null becomes UNKNOWN, then upper case, then that column's recodes."""
-    return rows.withColumns({name: clean_category(name, mapping) for name, mapping in recodes.items()})
+    # In two steps, because a recode refers to its input twice and Spark would otherwise upper-case it twice.
+    normalised = rows.withColumns({name: clean_category(name) for name in recodes})
+    return normalised.withColumns({name: recode_values(F.col(name), mapping) for name, mapping in recodes.items()})
 
 
 def stamp_snapshot(rows: DataFrame, run_ts: datetime) -> DataFrame:

@@ -108,7 +108,7 @@ def name_broken_rules(
     broken = {rule.name: rule.is_broken() for rule in contract.row_rules}
     broken[contract.key.name] = F.col("copies").isNotNull()
     names = F.concat_ws(",", *[F.when(broken[name], name) for name in contract.rule_names])
-    return rows.join(pin_lookup(repeated).rows, key, "left").select(*rows.columns, names.alias(output))
+    return rows.join(pin_lookup(repeated).for_join, key, "left").select(*rows.columns, names.alias(output))
 
 
 def _is_repeated(key: UniqueKey) -> Column:

@@ -10,6 +10,8 @@ Every step works on one document at a time inside the JVM, so any number of docu
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,23 +62,19 @@ def decode_documents(rows: DataFrame, *, free_form_dates: bool = False) -> DataF
     - `bad_shape`: not an object, `MetricDataResults` not a list of objects, an `Id` that is not text, or
       `Timestamps` or `Values` that are not lists. Keys may be missing, and those of a series may be null;
     - `long_id`: an `Id` that the daily table could not hold;
-    - `bad_timestamp`: a timestamp that is neither blank nor ISO 8601, nor, with `free_form_dates`, in a common other form.
+    - `bad_timestamp`: a timestamp that is neither blank nor ISO 8601. `free_form_dates` allows other common forms.
 
     An ill-formed document has null `series`.
     """
     allow_repeated_keys(rows.sparkSession)
-    text = F.col("json_content")
-    # The second attempt is for a key that is written twice, with a wrong type in the place that does not count.
-    without_repeats = F.to_json(parse_strict_json(text))
-    document = F.coalesce(*[parse_strict_object(attempt, DOCUMENT_FIELDS) for attempt in (text, without_repeats)])
-    parsed = with_computed(rows, document=document).withColumn("series", F.col("document.MetricDataResults"))
+    parsed = with_computed(rows, document=_document()).withColumn("series", F.col("document.MetricDataResults"))
     if free_form_dates:
         parsed = _with_iso_timestamps(parsed)
     return (
         with_computed(parsed, fault=_fault())
         .withColumn("series", F.when(F.col("fault").isNull(), F.coalesce("series", F.array())))
         .withColumn("messages", F.coalesce("document.Messages", F.parse_json(F.lit("[]"))))
-        .withColumn("message", json_to_text(compact_messages()))
+        .withColumn("message", _message_text())
         .drop("document")
     )
 
@@ -86,6 +84,20 @@ def compact_messages() -> Column:
     return compact_json(F.col("messages"), F.from_json("json_content", "Messages string")["Messages"])
 
 
+# The large expressions are cached. Building them takes hundreds of calls into the JVM, for each batch of a stream.
+@cache
+def _document() -> Column:
+    text = F.col("json_content")
+    # The second attempt is for a key that is written twice, with a wrong type in the place that does not count.
+    without_repeats = F.to_json(parse_strict_json(text))
+    return F.coalesce(*[parse_strict_object(attempt, DOCUMENT_FIELDS) for attempt in (text, without_repeats)])
+
+
+@cache
+def _message_text() -> Column:
+    return json_to_text(compact_messages())
+
+
 def _with_iso_timestamps(parsed: DataFrame) -> DataFrame:
     def rewrite(series: Column) -> Column:
         return series.withField("Timestamps", F.transform(series["Timestamps"], free_form_to_iso))
@@ -94,6 +106,7 @@ def _with_iso_timestamps(parsed: DataFrame) -> DataFrame:
     return with_computed(as_written, series=F.transform("as_written", rewrite)).drop("as_written")
 
 
+@cache
 def _fault() -> Column:
     def has_bad_shape(series: Column) -> Column:
         return series.isNull() | (~is_absent(series["Id"]) & text_or_null(series["Id"]).isNull())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.operators.scaling import broadcast_if_small, size_in_bytes
+from loadbay.operators.scaling import pin_lookup
 from loadbay.sources.stages import pin
 
 _ROW_BITS = 33
@@ -23,7 +23,7 @@ def running_total(
     is summed up on its own, and the totals of the earlier ranges, one number each, are added to it.
     """
     ranged = rows.repartitionByRange(*per, *order).withColumn("range_no", F.spark_partition_id())
-    pinned = pin(ranged, last_range=F.max("range_no"), n_bytes=size_in_bytes(ranged))
+    pinned = pin(ranged, last_range=F.max("range_no"))
     in_range = Window.partitionBy(*per, "range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = pinned.rows.withColumn(output, F.sum(weight).over(in_range))
 
@@ -33,9 +33,9 @@ def running_total(
         earlier = Window.partitionBy(*per).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
         ranges = pinned.rows.groupBy(*per, "range_no").agg(F.sum(weight).alias("range_total"))
         carried = ranges.select(range_key.alias("range_key"), F.sum("range_total").over(earlier).alias("carried"))
-        totals = totals.join(carried, range_key == F.col("range_key"))
+        totals = totals.join(pin_lookup(carried).for_join, range_key == F.col("range_key"))
         totals = totals.withColumn(output, F.col(output) + F.coalesce("carried", F.lit(0)))
-    return broadcast_if_small(totals.select(*rows.columns, output), pinned.measures["n_bytes"])
+    return totals.select(*rows.columns, output)
 
 
 def assign_serial_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:

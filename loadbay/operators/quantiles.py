@@ -53,10 +53,10 @@ def exact_quantiles(
         return in_memory(weighted.rows)
 
     in_large_group = group == F.col("group")
-    large_values = weighted.rows.join(large.rows, in_large_group).drop("group")
+    large_values = weighted.rows.join(large.for_join, in_large_group).drop("group")
     ranked = running_total(large_values, [value], F.col("weight"), "rank_end", per=keys)
     from_ranks = [_interpolate(value, fraction).alias(name) for name, fraction in quantiles.items()]
-    small_values = weighted.rows.join(large.rows, in_large_group, "left_anti")
+    small_values = weighted.rows.join(large.for_join, in_large_group, "left_anti")
     return in_memory(small_values).unionByName(ranked.groupBy(*keys).agg(*from_ranks, *others))
 
 

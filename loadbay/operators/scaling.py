@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.sources.filesystem import Location
 from loadbay.sources.stages import Staged, pin
 
 BROADCAST_LIMIT_SETTING = "spark.loadbay.broadcastLimitBytes"
@@ -15,28 +14,30 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # A scan does not cut files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_A_SHUFFLE_BYTES = 200 * 1024
 
 
-def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the uncompressed size of rows. Their size in files can be smaller by any factor."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+@dataclass(frozen=True)
+class Lookup(Staged):
+    """The one side of a many-to-one join whose many side may have hot keys."""
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, broadcast only if their measured size is within the session's limit.
 
-def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark rows for broadcast if their measured size is within the session's limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if n_bytes <= limit else rows
+        A broadcast leaves the many side where it is. Beyond the limit, both sides reach the join straight from a
+        shuffle, which lets adaptive execution split a hot key over many tasks. It cannot do that for a side that
+        comes directly out of an aggregation.
+        """
+        limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return F.broadcast(self.rows) if self.measures["n_bytes"] <= limit else self.rows.hint("merge")
 
 
-def pin_lookup(rows: DataFrame, **measures: Column) -> Staged:
-    """Prepare the one side of a many-to-one join whose many side may have hot keys.
-
-    The rows are pinned and measured. If they are small they are broadcast, and the many side does not move. If not,
-    both sides reach the join straight from a shuffle, which lets adaptive execution split a hot key over many tasks.
-    It cannot do that for a side that comes directly out of an aggregation.
-    """
-    pinned = pin(rows, n_bytes=size_in_bytes(rows), **measures)
-    return replace(pinned, rows=broadcast_if_small(pinned.rows, pinned.measures["n_bytes"]))
+def pin_lookup(rows: DataFrame, **measures: Column) -> Lookup:
+    """Pin rows and measure their size as text. Their size in compressed files can be smaller by any factor."""
+    n_bytes = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+    pinned = pin(rows, n_bytes=n_bytes, **measures)
+    return Lookup(pinned.rows, pinned.n_rows, pinned.measures)
 
 
 def share_out(rows: DataFrame, key: str) -> DataFrame:
@@ -54,9 +55,7 @@ def spread_small_scan(rows: DataFrame) -> DataFrame:
 
     Any input large enough to occupy every core is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(files) < cores and sum(Location(spark, file).size() for file in files) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # The optimizer's estimate comes from the sizes of the files, and costs no job.
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if _WORTH_A_SHUFFLE_BYTES < n_bytes < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadbay.operators.cleaning import clean_categories
 from loadbay.operators.merge import merge_snapshot
 from loadbay.operators.ordering import running_total
 from loadbay.operators.scaling import pin_lookup
@@ -46,7 +47,7 @@ class Timeline:
 
         numbered = running_total(distinct, ["snapshot_ts"], F.lit(1), "snapshot_no")
         pinned = pin_lookup(numbered, first=F.min("snapshot_ts"), last=F.max("snapshot_ts"))
-        return cls(pinned.rows, pinned.n_rows, pinned.measures["first"], pinned.measures["last"])
+        return cls(pinned.for_join, pinned.n_rows, pinned.measures["first"], pinned.measures["last"])
 
     def with_number(self, rows: DataFrame, time: str = "snapshot_ts") -> DataFrame:
         """Add the `snapshot_no` of a time column. Rows of other times are left out."""
@@ -125,7 +126,7 @@ def _join_across_bitmaps(pieces: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def replay_snapshots(warehouse: DataFrame, snapshots: DataFrame, timeline: Timeline) -> DataFrame:
-    """The warehouse after syncing each cleaned snapshot of the timeline in turn, computed in one merge.
+    """The warehouse after syncing each raw snapshot of the timeline in turn, computed in one merge.
 
     The outcome for an id depends only on the first and the last snapshot that hold it, so a backlog of any length
     rewrites the warehouse once.
@@ -141,4 +142,4 @@ def replay_snapshots(warehouse: DataFrame, snapshots: DataFrame, timeline: Timel
         )
     )
     outcomes = timeline.with_time(sightings, F.col("last_no") + 1, "deleted_at").select("*", "newest.*")
-    return merge_snapshot(warehouse, outcomes, TRANSACTION_KEY, absent_since=timeline.first)
+    return merge_snapshot(warehouse, clean_categories(outcomes), TRANSACTION_KEY, absent_since=timeline.first)

@@ -29,7 +29,7 @@ def load_batches(batches: DataFrame, warehouse: StoredTable, run_ts: datetime) -
     cleaned, rules = clean_categories(batches), TRANSACTION_CONTRACT.rule_names
     refused = pin_lookup(check_batches(cleaned).where(~F.col("passed")), **{rule: F.sum(rule) for rule in rules})
     newest = (
-        cleaned.join(refused.rows, "batch_id", "left_anti")
+        cleaned.join(refused.for_join, "batch_id", "left_anti")
         .groupBy(TRANSACTION_KEY)
         .agg(F.max_by(F.struct(*TRANSACTION_VALUES), "batch_id").alias("newest"))
         .select(*TRANSACTION_KEY, "newest.*")

@@ -18,7 +18,7 @@ TOMBSTONE_RETENTION = timedelta(days=90)
 
 
 def export_active(warehouse: DataFrame, export: StoredTable) -> RunReport:
-    """Replace the readers' export with the rows that are not deleted. Readers see the old one or the new, never a mix."""
+    """Replace the readers' export, in one step, with the rows that are not deleted."""
     draft = export.replace(active_rows(warehouse).select(export.schema.names))
     return RunReport("active export", Outcome.PUBLISHED, {"exported": draft.n_rows}).logged()
 
@@ -42,7 +42,7 @@ def backfill_recodes(warehouse: StoredTable, rules: DataFrame) -> RunReport:
 
     At most one rule applies to a value. The audit times stay, since the source did not change.
     """
-    lookup = pin_lookup(rules.select("field_name", "from_value", "to_value")).rows
+    lookup = pin_lookup(rules.select("field_name", "from_value", "to_value")).for_join
     rows = warehouse.read().withColumn("before", F.struct(*CATEGORY_COLUMNS))
     for name in CATEGORY_COLUMNS:
         recodes = lookup.where(F.col("field_name") == name).select(F.col("from_value").alias(name), "to_value")
@@ -50,7 +50,8 @@ def backfill_recodes(warehouse: StoredTable, rules: DataFrame) -> RunReport:
         rows = matched.withColumn(name, F.coalesce("to_value", name)).drop("to_value")
 
     recoded = ~F.col("before").eqNullSafe(F.struct(*CATEGORY_COLUMNS))
-    draft = warehouse.draft(rows.select(*warehouse.schema.names, recoded.alias("recoded")), changed=F.count_if("recoded"))
+    flagged = rows.select(*warehouse.schema.names, recoded.alias("recoded"))
+    draft = warehouse.draft(flagged, changed=F.count_if("recoded"))
     warehouse.publish(draft.folders)
     counts = {"changed": draft.measures["changed"], "stored": draft.n_rows}
     return RunReport("recode backfill", Outcome.PUBLISHED, counts).logged()

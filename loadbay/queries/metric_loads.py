@@ -11,7 +11,7 @@ from loadbay import schemas
 from loadbay.functions.times import instant
 from loadbay.operators.documents import raw_json_scan
 from loadbay.operators.rollup import daily_rollup, dated_for_run, history_totals
-from loadbay.plans.database_loads import daily_table, load_metrics_database, raw_table
+from loadbay.plans.database_loads import load_metrics_database
 from loadbay.plans.landing import land_deliveries, land_folder
 from loadbay.plans.metric_load import (
     flatten_points,
@@ -22,10 +22,10 @@ from loadbay.plans.metric_load import (
 )
 from loadbay.plans.raw_upkeep import compact_history, quarantine_documents
 from loadbay.queries import sql_parts as sql
-from loadbay.queries.workspace import METRIC_LOAD_TIME, deliver, filled_from_input, new_inbox, new_table, stored_input
+from loadbay.queries.workspace import METRIC_LOAD_TIME, deliver, input_in_database, new_inbox, new_table, stored_input
 from loadbay.schemas import DAY_KEY
 from loadbay.sources.inputs import read_input
-from loadbay.sources.jdbc import embedded_database, jdbc_snapshot_scan
+from loadbay.sources.jdbc import jdbc_snapshot_scan
 from loadbay.sources.json_files import folder_name
 from loadbay.sources.stages import pin
 
@@ -74,10 +74,11 @@ SELECT * FROM {sql.rolled_up(_POINTS_OF_LAST_UPSERT)}"""
 
 
 def metric_rollup_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table after a load inside a database, which is an embedded one here, in a month without files."""
-    with embedded_database(spark) as database:
-        raw = filled_from_input(raw_table(database, "raw_documents"), data_dir)
-        daily = filled_from_input(daily_table(database, "daily_metrics"), data_dir)
+    """The daily table after a load inside a database, in a month without files."""
+    with (
+        input_in_database(spark, data_dir, "raw_documents") as raw,
+        input_in_database(spark, data_dir, "daily_metrics") as daily,
+    ):
         load_metrics_database(new_inbox(spark), raw, daily, METRIC_LOAD_TIME)
         return pin(jdbc_snapshot_scan(daily)).rows
 

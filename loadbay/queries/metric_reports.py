@@ -149,7 +149,8 @@ def metric_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 METRIC_DAILY_PERCENTILES_SQL = f"""
 WITH {sql.documents()}
-SELECT id, {sql.local_date("observed_at")} AS runtime_date, count(*) AS n_readings, quantile_cont(load_time, 0.5) AS p50,
+SELECT id, {sql.local_date("observed_at")} AS runtime_date, count(*) AS n_readings,
+       quantile_cont(load_time, 0.5) AS p50,
        quantile_cont(load_time, 0.95) AS p95, quantile_cont(load_time, 0.99) AS p99, max(load_time) AS max_load_time
 FROM readings GROUP BY 1, 2"""
 
@@ -250,7 +251,8 @@ METRIC_TREND_FIT_SQL = f"""
 SELECT id, count(*) AS n_days, last_date,
        CASE WHEN n_days > 1 THEN regr_slope(load_time, runtime_date - last_date) END AS slope,
        CASE WHEN n_days > 1 THEN regr_intercept(load_time, runtime_date - last_date) END AS fitted_load_time
-FROM (SELECT *, max(runtime_date) OVER (PARTITION BY id) AS last_date FROM {sql.MEASURED_DAYS}) GROUP BY id, last_date"""
+FROM (SELECT *, max(runtime_date) OVER (PARTITION BY id) AS last_date FROM {sql.MEASURED_DAYS})
+GROUP BY id, last_date"""
 
 
 def metric_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,8 @@ def date_or_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.explode_points(_documents(spark, data_dir)).select(*_POINT_KEY, day)
 
 
-DATE_OR_RUN_DATE_SQL = f"WITH {sql.documents()} SELECT raw_id, series_no, point_no, runtime_date FROM {sql.dated_points()}"
+DATE_OR_RUN_DATE_SQL = f"""
+WITH {sql.documents()} SELECT raw_id, series_no, point_no, runtime_date FROM {sql.dated_points()}"""
 
 
 def number_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:

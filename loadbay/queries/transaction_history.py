@@ -81,10 +81,12 @@ times AS (SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts) AS previous_ts FROM
 actions AS (
     SELECT run_ts, lag(run_ts) OVER (PARTITION BY s.id ORDER BY run_ts) AS seen_before,
            seen_before IS NULL AND w.id IS NULL AS is_new,
-           coalesce(seen_before = previous_ts, previous_ts IS NULL AND w.id IS NOT NULL AND deleted_at IS NULL) AS active
+           coalesce(seen_before = previous_ts,
+                    previous_ts IS NULL AND w.id IS NOT NULL AND deleted_at IS NULL) AS active
     FROM seen s JOIN times USING (run_ts) LEFT JOIN warehouse_transactions w ON w.id = s.id),
 counted AS (
-    SELECT run_ts, count(is_new) AS extracted, count(*) FILTER (is_new) AS inserted, count(*) FILTER (active) AS updated,
+    SELECT run_ts, count(is_new) AS extracted, count(*) FILTER (is_new) AS inserted,
+           count(*) FILTER (active) AS updated,
            count(*) FILTER (NOT is_new AND NOT active) AS revived
     FROM sync_runs LEFT JOIN actions USING (run_ts) GROUP BY run_ts)
 SELECT * EXCLUDE (active_before), CASE WHEN extracted > 0 THEN active_before - updated ELSE 0 END AS deleted,

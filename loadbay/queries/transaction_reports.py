@@ -66,7 +66,8 @@ SELECT id, 'missing_created' AS rule_name FROM warehouse_transactions WHERE crea
 UNION ALL SELECT id, 'missing_updated' FROM warehouse_transactions WHERE updated_at IS NULL
 UNION ALL SELECT id, 'created_after_updated' FROM warehouse_transactions WHERE created_at > updated_at
 UNION ALL SELECT id, 'deleted_before_updated' FROM warehouse_transactions WHERE deleted_at < updated_at
-UNION ALL SELECT id, 'not_clean' FROM (FROM warehouse_transactions EXCEPT FROM {sql.cleaned("warehouse_transactions")})"""
+UNION ALL SELECT id, 'not_clean'
+FROM (FROM warehouse_transactions EXCEPT FROM {sql.cleaned("warehouse_transactions")})"""
 
 
 def route_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def daily_active_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_ACTIVE_TRANSACTIONS_SQL = f"""
 WITH usable AS (
-    SELECT * FROM {_FILLED_WAREHOUSE} WHERE created_at IS NOT NULL AND (deleted_at IS NULL OR deleted_at >= created_at)),
+    SELECT * FROM {_FILLED_WAREHOUSE}
+    WHERE created_at IS NOT NULL AND (deleted_at IS NULL OR deleted_at >= created_at)),
 changes AS (
     SELECT pos_origin, {sql.local_date("created_at")} AS local_date, 1 AS change FROM usable
     UNION ALL SELECT pos_origin, {sql.local_date("deleted_at")}, -1 FROM usable WHERE deleted_at IS NOT NULL)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.operators.scaling import spread_small_scan
+from loadbay.plans import database_loads
 from loadbay.session import new_work_folder
 from loadbay.sources.filesystem import Location
 from loadbay.sources.inputs import INPUT_SCHEMAS, input_path, read_input
-from loadbay.sources.jdbc import DatabaseTable, jdbc_upsert_sink
+from loadbay.sources.jdbc import Database, DatabaseTable, embedded_database, jdbc_upsert_sink
 from loadbay.sources.json_files import file_name, folder_name, has_json_suffix, unpack_files
 from loadbay.sources.stored_table import StoredTable
 
 SYNC_TIME = datetime(2025, 10, 5, 22)
 METRIC_LOAD_TIME = datetime(2025, 10, 1)
 INBOX = "inbox"
+DATABASE_URL_SETTING = "spark.loadbay.jdbc.url"
+
+_DATABASE_TABLES = {
+    "source_transactions": database_loads.source_table,
+    "warehouse_transactions": database_loads.warehouse_table,
+    "raw_documents": database_loads.raw_table,
+    "daily_metrics": database_loads.daily_table,
+}
 
 
 def new_table(spark: SparkSession, purpose: str, schema: StructType, data_format: str = "parquet") -> StoredTable:
@@ -38,10 +49,17 @@ def published(rows: DataFrame, purpose: str) -> DataFrame:
     return table.read()
 
 
-def filled_from_input(table: DatabaseTable, data_dir: str) -> DatabaseTable:
-    """Create a database table and copy the input table of the same name into it."""
-    jdbc_upsert_sink(read_input(table.database.spark, data_dir, table.name), table.create(), update_columns=[])
-    return table
+@contextmanager
+def input_in_database(spark: SparkSession, data_dir: str, name: str) -> Iterator[DatabaseTable]:
+    """A copy of an input table as a database table, which is dropped afterwards.
+
+    It lies in the database that the session names in `spark.loadbay.jdbc.url`, or else in an embedded one of its own.
+    """
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+        with _DATABASE_TABLES[name](database, name).scratch_table(keyed=True) as table:
+            jdbc_upsert_sink(read_input(spark, data_dir, name), table, update_columns=[])
+            yield table
 
 
 def inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def preview_load(
 
     All five counts are 0 if one of the `files` is ill-formed, because the load would then be refused.
     """
-    documents = files.select("json_content", F.lit(True).alias("is_new")).union(raw.select("json_content", F.lit(False)))
+    new_documents = files.select("json_content", F.lit(True).alias("is_new"))
+    documents = new_documents.union(raw.select("json_content", F.lit(False)))
     points = explode_points(decode_documents(spread_small_scan(documents)), keep_all=True)
     opens_new_file = F.col("is_new") & (F.coalesce("series_no", F.lit(0)) == 0) & (F.col("point_no") == 0)
     days = points.groupBy("id", date_or_run_date("observed_at", run_ts, zone).alias("runtime_date")).agg(
@@ -57,7 +58,8 @@ def preview_load(
         "inserted": F.count("id") - F.count("is_stored"),
         "updated": F.count("is_stored"),
     }
-    totals = matched.agg(*[F.when(F.sum("n_bad") == 0, count).otherwise(0).alias(name) for name, count in counts.items()])
+    is_accepted = F.sum("n_bad") == 0
+    totals = matched.agg(*[F.when(is_accepted, count).otherwise(0).alias(name) for name, count in counts.items()])
     return totals.unpivot([], list(counts), "stage", "n_rows")
 
 

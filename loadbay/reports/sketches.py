@@ -67,5 +67,6 @@ def monthly_percentiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFram
     """Estimated percentiles of the load time in minutes per metric and local month, within 0.1% in rank."""
     estimates = F.percentile_approx("value_ms", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return readings.groupBy("id", F.trunc(local_date("observed_at", zone), "month").alias("month_start")).agg(
-        F.count("*").alias("n_readings"), *[ms_to_minutes(estimates[i]).alias(name) for i, name in enumerate(PERCENTILES)]
+        F.count("*").alias("n_readings"),
+        *[ms_to_minutes(estimates[i]).alias(name) for i, name in enumerate(PERCENTILES)],
     )

@@ -89,7 +89,8 @@ def suggest_recodes(transactions: DataFrame, max_distance: int = 2, min_use_rati
     nearest = F.min(F.struct((F.size("pattern") - 1).alias("distance"), "favourite"))
     return (
         patterns(uses)
-        .join(favourites, "pattern")
+        # Spark sizes the patterns like the few spellings they come from, and would broadcast them unchecked.
+        .join(favourites.hint("merge"), "pattern")
         .where(-F.col("favourite.rarity") >= F.col("n_uses") * min_use_ratio)
         .groupBy(F.col("spelling").alias("from_value"), F.col("n_uses").alias("from_uses"))
         .agg(
@@ -106,10 +107,10 @@ def spelling_clusters(transactions: DataFrame) -> DataFrame:
     patterns = with_gap_patterns(spellings.where(_is_long_enough()), "spelling", 1).select("pattern", "node")
     # Spellings with one pattern are all linked to each other. Linking each to the best of them connects the same.
     hubs = patterns.groupBy("pattern").agg(F.min("node").alias("hub"), F.count("*").alias("n_sharing"))
-    edges = patterns.join(hubs.where(F.col("n_sharing") > 1), "pattern").select("node", "hub")
+    edges = patterns.join(pin_lookup(hubs.where(F.col("n_sharing") > 1)).for_join, "pattern").select("node", "hub")
 
     roots = connected_components(edges)
-    sizes = pin_lookup(roots.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))).rows
+    sizes = pin_lookup(roots.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))).for_join
     return (
         spellings.join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))

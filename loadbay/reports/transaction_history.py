@@ -132,7 +132,7 @@ def stalled_transactions(snapshots: DataFrame, patience: timedelta = timedelta(h
     stalled = find_spells(open_rows, timeline, ["last_status"]).where(
         F.col("ended_at").isNull() & (F.col("started_at") <= now - F.lit(patience))
     )
-    customers = open_rows.where(F.col("snapshot_ts") == now).groupBy("id").agg(F.max("customer_id").alias("customer_id"))
+    customers = open_rows.where(F.col("snapshot_ts") == now).select("id", "customer_id").dropDuplicates(["id"])
     return stalled.join(customers, "id").select(
         "id", "customer_id", "last_status", F.col("started_at").alias("unchanged_since")
     )

@@ -22,7 +22,7 @@ def preview_sync(source: DataFrame, warehouse: DataFrame) -> DataFrame:
         .when(values_agree(TRANSACTION_VALUES), "unchanged")
         .otherwise("update")
     )
-    differing = F.concat_ws(",", *[F.when(~stored(name).eqNullSafe(offered(name)), name) for name in TRANSACTION_VALUES])
+    differing = F.concat_ws(",", *[F.when(~values_agree([name]), name) for name in TRANSACTION_VALUES])
     return pair_by_key(warehouse, clean_categories(source), TRANSACTION_KEY).select(
         "id", action.alias("sync_action"), F.when(stored() & offered(), differing).alias("changed_columns")
     )

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 
 from loadbay.session import new_work_folder
+from loadbay.sources.buckets import Buckets
 from loadbay.sources.stored_table import StoredTable
 from loadbay.sources.writing import write_measured
 
@@ -32,17 +33,17 @@ def pin(rows: DataFrame, **measures: Column) -> Staged:
     return Staged(rows.sparkSession.read.schema(rows.schema).parquet(folder), measured["n_rows"], measured)
 
 
-def parquet_stage(rows: DataFrame, path: str) -> Staged:
-    """Replace the Parquet stage at `path` and read it back."""
-    return _replace_stage(rows, path, "parquet")
+def parquet_stage(rows: DataFrame, path: str, buckets: Buckets | None = None) -> Staged:
+    """Replace the Parquet stage at `path` and read it back, bucketed if `buckets` is given."""
+    stage = StoredTable(rows.sparkSession, path, rows.schema, buckets=buckets)
+    return _replace_stage(stage, buckets.arrange(rows) if buckets else rows)
 
 
 def json_records_stage(rows: DataFrame, path: str) -> Staged:
     """Replace the stage of JSON records at `path`, one record to a line, and read it back."""
-    return _replace_stage(rows, path, "json")
+    return _replace_stage(StoredTable(rows.sparkSession, path, rows.schema, "json"), rows)
 
 
-def _replace_stage(rows: DataFrame, path: str, data_format: str) -> Staged:
-    stage = StoredTable(rows.sparkSession, path, rows.schema, data_format)
+def _replace_stage(stage: StoredTable, rows: DataFrame) -> Staged:
     draft = stage.replace(rows)
     return Staged(stage.read(), draft.n_rows, draft.measures)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.sources.buckets import Buckets
 from loadbay.sources.filesystem import Location
 from loadbay.sources.writing import part_of, write_measured, written_parts
 
@@ -45,16 +46,25 @@ class Draft:
 class StoredTable:
     """A table at the version it had when it was opened or last published through this object.
 
-    A table that does not exist yet is empty, at version 0.
+    A table that does not exist yet is empty, at version 0. With `buckets`, rows are written in that layout, and
+    read in it if they have it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, data_format: str = "parquet", version: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        data_format: str = "parquet",
+        *,
+        buckets: Buckets | None = None,
+        version: int | None = None,
     ):
         self.spark = spark
         self.path = Location(spark, path).qualified()
         self.schema = schema
         self.data_format = data_format
+        self.buckets = buckets
         self.version = Location(spark, f"{self.path}/versions").count("*.json") if version is None else version
         record = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self.folders: list[str] = [self._absolute(folder) for folder in record.get("folders", [])]
@@ -62,7 +72,7 @@ class StoredTable:
 
     def reopened(self) -> StoredTable:
         """The same table at its newest version."""
-        return StoredTable(self.spark, self.path, self.schema, self.data_format)
+        return StoredTable(self.spark, self.path, self.schema, self.data_format, buckets=self.buckets)
 
     def companion(self, name: str, schema: StructType) -> StoredTable:
         """A table inside this one's folder, for what the job that writes it keeps beside it."""
@@ -74,6 +84,8 @@ class StoredTable:
         schema = schema or self.schema
         if not folders:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+        if self.buckets and len(folders) == 1 and folders[0].endswith(self.buckets.label):
+            return self.buckets.read(self.spark, folders[0], schema)
         return self.spark.read.load(list(folders), self.data_format, schema, mode="FAILFAST")
 
     def folders_holding(self, parts: Sequence[Any]) -> list[str]:
@@ -83,8 +95,9 @@ class StoredTable:
 
     def draft(self, rows: DataFrame, *, part: Column | None = None, **measures: Column) -> Draft:
         """Write rows without publishing them, in one folder per value of `part` if that is given."""
-        folder = self._new_folder()
-        measured = write_measured(rows, folder, measures, part=part, data_format=self.data_format)
+        buckets = self.buckets if part is None else None
+        folder = self._new_folder() + (buckets.label if buckets else "")
+        measured = write_measured(rows, folder, measures, part=part, buckets=buckets, data_format=self.data_format)
         folders = [folder] if part is None else list(written_parts(Location(self.spark, folder)).values())
         return Draft(folders if measured["n_rows"] else [], measured["n_rows"], measured)
 

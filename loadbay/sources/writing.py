@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadbay.sources.buckets import Buckets
 from loadbay.sources.filesystem import Location
 
 _PART = "part"
@@ -19,6 +20,7 @@ def write_measured(
     measures: Mapping[str, Column] | None = None,
     *,
     part: Column | None = None,
+    buckets: Buckets | None = None,
     data_format: str = "parquet",
 ) -> dict[str, Any]:
     """Write rows to a new folder, and return their count as `n_rows` along with the given aggregates.
@@ -29,8 +31,12 @@ def write_measured(
     named = [measure.alias(name) for name, measure in {"n_rows": F.count("*"), **(measures or {})}.items()]
     observation = Observation()
     observed = rows.observe(observation, *named)
-    writer = observed.write if part is None else observed.withColumn(_PART, part).write.partitionBy(_PART)
-    writer.format(data_format).save(folder)
+    if part is not None:
+        observed.withColumn(_PART, part).write.partitionBy(_PART).save(folder, data_format)
+    elif buckets:
+        buckets.write(observed, folder)
+    else:
+        observed.write.save(folder, data_format)
     return observation.get
 
 

@@ -49,8 +49,8 @@ def start_hourly_figures(
         rewritten = hourly.draft(figures, part=month_label(F.col("hour_start")))
         return [folder for folder in hourly.folders if folder not in touched] + rewritten.folders
 
-    readings = explode_readings(raw_json_scan(raw_documents)).select(_READINGS.names)
-    return start_stream(readings, _adding_each_reading_once(hourly, add), progress, interval)
+    add_once = _adding_each_reading_once(hourly, add)
+    return start_stream(raw_documents, lambda batch: add_once(_readings(batch)), progress, interval)
 
 
 def start_slow_spells(
@@ -70,16 +70,23 @@ def start_slow_spells(
     def add(readings: DataFrame, _months: list[str]) -> list[str]:
         return spells.draft(merge_spells(spells.read().unionByName(_short_spells(readings, gap)), gap)).folders
 
-    slow = explode_readings(raw_json_scan(raw_documents)).where(F.col("value_ms") > slow_above_ms)
-    # Each reading also yields a marker, which is new only the first time that its instant is seen.
-    marked = slow.withColumn("value_ms", F.explode(F.array("value_ms", F.lit(_INSTANT_MARKER))))
-    return start_stream(marked.select(_READINGS.names), _adding_each_reading_once(spells, add), progress, interval)
+    def merge_batch(batch: DataFrame) -> None:
+        slow = _readings(batch).where(F.col("value_ms") > slow_above_ms)
+        # Each reading also yields a marker, which is new only the first time that its instant is seen.
+        add_once(slow.withColumn("value_ms", F.explode(F.array("value_ms", F.lit(_INSTANT_MARKER)))))
+
+    add_once = _adding_each_reading_once(spells, add)
+    return start_stream(raw_documents, merge_batch, progress, interval)
+
+
+def _readings(raw_documents: DataFrame) -> DataFrame:
+    return explode_readings(raw_json_scan(raw_documents)).select(_READINGS.names)
 
 
 def _adding_each_reading_once(
     target: StoredTable, add: Callable[[DataFrame, list[str]], list[str]]
 ) -> Callable[[DataFrame], None]:
-    """A batch handler that passes unseen readings and their months to `add`, and publishes the folders it returns.
+    """A function that passes unseen readings and their months to `add`, and publishes the folders it returns.
 
     A ledger beside the target holds the readings seen so far, by month. It is published first and names the folders
     that the target still lacks, so a stop between the two publishes neither loses nor doubles a reading.
@@ -90,8 +97,8 @@ def _adding_each_reading_once(
     def pending() -> list[str]:
         return ledger.marks["newest"] if ledger.version > target.marks.get("ledger_version", 0) else []
 
-    def merge_batch(batch: DataFrame) -> None:
-        offered = pin(batch.distinct(), months=F.collect_set(month))
+    def add_once(readings: DataFrame) -> None:
+        offered = pin(readings.distinct(), months=F.collect_set(month))
         seen = ledger.read(ledger.folders_holding(offered.measures["months"]))
         unseen = ledger.draft(offered.rows.join(seen, _READINGS.names, "left_anti"), part=month)
         if unseen.n_rows:
@@ -100,7 +107,7 @@ def _adding_each_reading_once(
         if folders := pending():
             target.publish(add(ledger.read(folders), [*map(part_of, folders)]), ledger_version=ledger.version)
 
-    return merge_batch
+    return add_once
 
 
 def _short_spells(readings: DataFrame, gap: timedelta) -> DataFrame:

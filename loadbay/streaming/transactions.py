@@ -64,7 +64,8 @@ def start_sync(
         times.replace(times.read().union(batch.select("snapshot_ts")).distinct())
         arrived = batch.withColumn("first_seen", F.col("snapshot_ts")).withColumnRenamed("snapshot_ts", "last_seen")
         not_yet_tracked = F.when(F.col("last_seen").isNull(), F.struct(*AUDIT_COLUMNS))
-        stored = warehouse.read(schema=_TRACKED_WAREHOUSE).withColumn("baseline", F.coalesce("baseline", not_yet_tracked))
+        tracked = warehouse.read(schema=_TRACKED_WAREHOUSE)
+        stored = tracked.withColumn("baseline", F.coalesce("baseline", not_yet_tracked))
         folded = _fold(stored.unionByName(arrived, allowMissingColumns=True), TRANSACTION_VALUES, earliest="baseline")
         warehouse.replace(_with_audit_times(folded, Timeline.of(times.read())).select(_TRACKED_WAREHOUSE.names))
 

@@ -47,7 +47,8 @@ def daily_rows(documents: list[tuple[str, datetime]], zone: str = "Asia/Jakarta"
     for text, fallback in documents:
         content = json.loads(text)
         for one in content.get("MetricDataResults", ()):
-            for stamp, value in list(zip_longest(one.get("Timestamps") or (), one.get("Values") or ())) or [(None, None)]:
+            pairs = list(zip_longest(one.get("Timestamps") or (), one.get("Values") or ()))
+            for stamp, value in pairs or [(None, None)]:
                 moment = datetime.fromisoformat(stamp) if stamp else fallback
                 day = moment.replace(tzinfo=moment.tzinfo or timezone.utc).astimezone(ZoneInfo(zone)).date()
                 groups[one.get("Id"), day].append((milliseconds(value), json.dumps(content.get("Messages", []))))

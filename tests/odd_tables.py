@@ -106,7 +106,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for number, text in enumerate([*dice.choices(texts, k=70), *ILL_FORMED, None, None])
         ],
         "staged_points": [
-            (-number, dice.choice(METRICS), dice.choice(days[::9]), dice.choice(load_times), dice.choice(["[]", '"é"', ""]))
+            (-number, *map(dice.choice, (METRICS, days[::9], load_times, ["[]", '"é"', ""])))
             for number in range(150)
         ],
         "daily_metrics": [

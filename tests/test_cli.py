@@ -9,7 +9,6 @@ from datetime import date
 import pytest
 
 from loadbay import cli, schemas
-from loadbay.plans.database_loads import daily_table, raw_table, source_table, warehouse_table
 from loadbay.sources.jdbc import embedded_database
 from loadbay.sources.stored_table import StoredTable
 from tests.builders import document, hour, series
@@ -116,8 +115,8 @@ def test_database_commands_read_their_connections_from_files(spark, shell, tmp_p
     (tmp_path / "a.json").write_text(DOCUMENT)
     with embedded_database(spark) as database:
         (tmp_path / "db").write_text(json.dumps({"url": database.url}))
-        for kind, name in ((source_table, "s"), (warehouse_table, "w"), (raw_table, "r"), (daily_table, "d")):
-            kind(database, f"app.{name}1").create()
+        tables = "--source-table s1 --warehouse-table w1 --raw-table r1 --daily-table d1"
+        shell.run(f"create-database-tables --connection @db {tables}")
         shell.run(f"load-metrics-database --folder @ --connection @db --raw-table app.r1 --daily-table app.d1 {NOW}")
         source = "--source-connection @db --source-table s1 --live-source"
         shell.run(f"sync-database {source} --warehouse-connection @db --warehouse-table w1 {NOW}")

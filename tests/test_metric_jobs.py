@@ -153,7 +153,7 @@ def test_a_staged_id_that_is_too_long_refuses_the_load(stored):
 
 
 def test_a_rebuild_counts_the_latest_well_formed_version_of_each_file(stored, frame):
-    versions = [("a", one_point(9e9)), ("a", one_point(60_000)), ("a", "[]"), (None, one_point(0)), (None, one_point(0))]
+    versions = [("a", one_point(9e9)), ("a", one_point(60_000)), ("a", "[]")] + [(None, one_point(0))] * 2
     raw = frame(RAW_DOCUMENTS, [(number, *version, None) for number, version in enumerate(versions)])
     daily = stored(DAILY_METRICS, [("gone", DAY, 1.0, "")])
     rebuild_from_latest_files(raw, daily, hour(1))

@@ -19,7 +19,8 @@ CASES += [("empty", name) for name in find_queries(JOBS_AND_REPORTS)]
 
 @pytest.fixture(scope="module")
 def folders(data_dir, tmp_path_factory):
-    odd, empty = write_tables(tmp_path_factory.mktemp("odd"), odd_tables()), write_tables(tmp_path_factory.mktemp("none"), {})
+    odd = write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+    empty = write_tables(tmp_path_factory.mktemp("empty"), {})
     return {"sample": data_dir, "odd": odd, "empty": empty}
 
 

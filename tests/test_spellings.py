@@ -18,7 +18,8 @@ from tests.comparing import assert_rows
 def rows():
     """Places with made-up typos, among them long names, short codes and a crowd that differs in one letter."""
     dice = random.Random(7)
-    names = ["jakarta", "jakarta", "bandung", "bandang", "Straße", "solo", "kota/📦-ask-at-the-side-counter,behind-the-mill"]
+    names = ["jakarta", "jakarta", "bandung", "bandang", "Straße", "solo"]
+    names += ["kota/📦-ask-at-the-side-counter,behind-the-mill"]
 
     def typed(name):
         while dice.random() < 0.25:
@@ -40,7 +41,8 @@ def test_each_rare_spelling_gets_its_nearest_common_one(frame, rows, uses):
     spellings = [spelling for spelling in uses if len(spelling) >= 5]
     expected = []
     for rare in spellings:
-        common = [(edit_distance(rare, other), -uses[other], other) for other in spellings if uses[other] >= 10 * uses[rare]]
+        much_used = [other for other in spellings if uses[other] >= 10 * uses[rare]]
+        common = [(edit_distance(rare, other), -uses[other], other) for other in much_used]
         distance, _, nearest = min(common, default=(9, 0, ""))
         if distance <= 2:
             expected.append((rare, uses[rare], nearest, uses[nearest], distance))

@@ -60,7 +60,8 @@ def test_a_late_row_leaves_no_false_soft_delete(stored, feed):
     snapshots.deliver([(2, *values, hour(2))])
     assert_rows(warehouse.reopened().read().select("id", "deleted_at"), [(1, hour(2)), (2, None)])
     snapshots.deliver([(1, *values, hour(2))])
-    assert_rows(warehouse.reopened().read(), [(1, *values, hour(0), hour(2), None), (2, *values, hour(2), hour(2), None)])
+    expected = [(1, *values, hour(0), hour(2), None), (2, *values, hour(2), hour(2), None)]
+    assert_rows(warehouse.reopened().read(), expected)
 
 
 def test_the_sync_stream_equals_syncing_in_time_order_when_old_snapshots_come_last(stored, feed):
@@ -102,7 +103,8 @@ def test_the_rollup_stream_counts_each_file_once_in_any_order(stored, feed):
     dice = random.Random(9)
     rows = [(f"{number}.json", hour(dice.choice([1, 17])), metric_document(dice)) for number in range(30)]
     daily = stored(schemas.DAILY_METRICS)
-    files = feed(schemas.METRIC_FILES, start_rollup, stored(schemas.LANDED_FILES), stored(schemas.QUARANTINED_FILES), daily)
+    raw, quarantine = stored(schemas.LANDED_FILES), stored(schemas.QUARANTINED_FILES)
+    files = feed(schemas.METRIC_FILES, start_rollup, raw, quarantine, daily)
     files.deliver(rows[:15])
     files.deliver(rows[10:], stop_at=daily)
     in_order = sorted(rows, key=lambda row: (row[1], row[0]))

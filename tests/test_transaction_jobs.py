@@ -115,7 +115,8 @@ def test_the_last_accepted_batch_wins_and_refused_ones_are_reported(stored, fram
 
 def test_accepted_and_quarantined_rows_are_exactly_the_input(stored, frame):
     sound = [(1, 1, *RAW), (2, 1, *RAW)]
-    faulty = [(1, 2, *RAW, "duplicate_id")] * 2 + [(1, None, None, None, "ß" * 26, "", "null_id,null_customer,long_origin")]
+    faulty = [(1, 2, *RAW, "duplicate_id")] * 2
+    faulty += [(1, None, None, None, "ß" * 26, "", "null_id,null_customer,long_origin")]
     accepted, quarantine = stored(BATCHES), stored(QUARANTINED_ROWS)
     report = quarantine_rows(frame(BATCHES, sound + [row[:-1] for row in faulty]), accepted, quarantine)
     assert report.counts == {"accepted": 2, "quarantined": 3}
