@@ -80,6 +80,14 @@ def missing_keys(target: DataFrame, snapshot: DataFrame, keys: Sequence[str]) ->
     return target.join(snapshot, list(keys), "left_anti").select(target.columns)
 
 
+def unseen_rows(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is not in a history that is much larger.
+
+    A plain anti join would shuffle the history. Here it is only scanned, whenever Spark finds the batch small enough.
+    """
+    return missing_keys(batch, history.join(batch, list(keys), "left_semi"), keys)
+
+
 def soft_delete(target: DataFrame, snapshot: DataFrame, keys: Sequence[str], run_ts: datetime) -> DataFrame:
     """Set `deleted_at` on the active rows that the snapshot lacks, and change nothing else."""
     tombstone = F.coalesce("deleted_at", F.when(F.col("in_snapshot").isNull(), instant(run_ts)))

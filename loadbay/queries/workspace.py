@@ -15,7 +15,7 @@ from loadbay.plans import database_loads
 from loadbay.session import new_work_folder
 from loadbay.sources.filesystem import Location
 from loadbay.sources.inputs import INPUT_SCHEMAS, input_path, read_input
-from loadbay.sources.jdbc import Database, DatabaseTable, embedded_database, jdbc_upsert_sink
+from loadbay.sources.jdbc import Database, DatabaseTable, embedded_database, jdbc_append_sink
 from loadbay.sources.json_files import file_name, folder_name, has_json_suffix, unpack_files
 from loadbay.sources.stored_table import StoredTable
 
@@ -58,7 +58,7 @@ def input_in_database(spark: SparkSession, data_dir: str, name: str) -> Iterator
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
         with _DATABASE_TABLES[name](database, name).scratch_table(keyed=True) as table:
-            jdbc_upsert_sink(read_input(spark, data_dir, name), table, update_columns=[])
+            jdbc_append_sink(read_input(spark, data_dir, name), table)
             yield table
 
 

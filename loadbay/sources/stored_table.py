@@ -65,7 +65,7 @@ class StoredTable:
         self.schema = schema
         self.data_format = data_format
         self.buckets = buckets
-        self.version = Location(spark, f"{self.path}/versions").count("*.json") if version is None else version
+        self.version = self._newest_version() if version is None else version
         record = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self.folders: list[str] = [self._absolute(folder) for folder in record.get("folders", [])]
         self.marks: dict[str, Any] = record.get("marks", {})
@@ -183,5 +183,9 @@ class StoredTable:
     def _absolute(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
+    def _newest_version(self) -> int:
+        names = Location(self.spark, f"{self.path}/versions").names("*.json")
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{version:08d}.json")

@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType
 
 from loadbay import schemas
 from loadbay.functions.times import LOCAL_ZONE, local_date, month_label
-from loadbay.operators.documents import decode_documents, explode_points, raw_json_scan
+from loadbay.operators.documents import decode_documents, explode_points
+from loadbay.operators.merge import unseen_rows
 from loadbay.operators.ordering import unique_id_above
 from loadbay.operators.rollup import combine_totals, daily_rollup, point_minutes, point_totals
 from loadbay.operators.scaling import share_out
@@ -63,11 +64,8 @@ def start_rollup(
 def land_arrival(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> None:
     """Append the paths that neither table has yet. That makes a repeated batch and a redelivered file harmless."""
     known = raw.read().select("file_path").union(quarantine.read().select("file_path"))
-    unseen = (
-        share_out(files.where(has_json_suffix("file_path")), "file_path")
-        .dropDuplicates(["file_path"])
-        .join(known, "file_path", "left_anti")
-    )
+    offered = unseen_rows(files.where(has_json_suffix("file_path")), known, ["file_path"])
+    unseen = share_out(offered, "file_path").dropDuplicates(["file_path"])
     last_id, is_ill_formed = last_raw_id(raw), F.col("reason").isNotNull()
     judged = decode_documents(unseen.withColumnRenamed("file_text", "json_content")).select(
         F.when(F.col("fault").isNull(), unique_id_above(last_id)).alias("id"),
@@ -94,8 +92,8 @@ def _revise_days(raw: StoredTable, daily: StoredTable, zone: str) -> None:
     counted_id, last_id = daily.marks.get("last_raw_id", 0), last_raw_id(raw)
     if counted_id == last_id:
         return
-    uncounted = raw.read(raw.folders[daily.marks.get("n_raw_folders", 0) :])
-    points = explode_points(raw_json_scan(uncounted)).withColumns(
+    uncounted = raw.read().where(F.col("id") > counted_id).drop("id")
+    points = explode_points(decode_documents(uncounted)).withColumns(
         {"runtime_date": local_date(F.coalesce("observed_at", "loaded_at"), zone), "load_time": point_minutes()}
     )
     added = pin(
@@ -106,4 +104,4 @@ def _revise_days(raw: StoredTable, daily: StoredTable, zone: str) -> None:
     earlier = stored.join(added.rows, DAY_KEY, "left_semi").select(*DAY_KEY, F.inline("totals"))
     totals = combine_totals(earlier.unionByName(added.rows))
     days = daily_rollup(totals, totals=F.collect_list(F.struct(*_MESSAGE_TOTALS.names)))
-    upsert_days(daily, days, last_raw_id=last_id, n_raw_folders=len(raw.folders))
+    upsert_days(daily, days, last_raw_id=last_id)

@@ -14,6 +14,7 @@ from loadbay import schemas
 from loadbay.functions.numbers import ms_to_minutes
 from loadbay.functions.times import epoch_seconds, month_label, start_of_hour
 from loadbay.operators.documents import explode_readings, raw_json_scan
+from loadbay.operators.merge import unseen_rows
 from loadbay.sources.stages import pin
 from loadbay.sources.stored_table import StoredTable
 from loadbay.sources.writing import part_of
@@ -100,7 +101,7 @@ def _adding_each_reading_once(
     def add_once(readings: DataFrame) -> None:
         offered = pin(readings.distinct(), months=F.collect_set(month))
         seen = ledger.read(ledger.folders_holding(offered.measures["months"]))
-        unseen = ledger.draft(offered.rows.join(seen, _READINGS.names, "left_anti"), part=month)
+        unseen = ledger.draft(unseen_rows(offered.rows, seen, _READINGS.names), part=month)
         if unseen.n_rows:
             earlier = ledger.with_fewer_folders(ledger.folders, month)
             ledger.publish(earlier + unseen.folders, newest=pending() + unseen.folders)

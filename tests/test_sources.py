@@ -33,6 +33,14 @@ def test_a_table_can_be_replaced_by_a_query_over_itself_and_keeps_its_versions(s
     assert_rows(StoredTable(spark, table.path, PAIRS, version=1).read(), [(1, "a")])
 
 
+def test_the_newest_version_is_found_after_older_ones_have_expired(spark, frame, tmp_path):
+    table = StoredTable(spark, str(tmp_path), PAIRS)
+    for value in "ab":
+        table.replace(frame(PAIRS, [(1, value)]))
+    (tmp_path / "versions" / "00000001.json").unlink()
+    assert_rows(table.reopened().read(), [(1, "b")])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(stored):
     table = stored(PAIRS, [(1, "a"), (2, "b")])
     failing = table.read().withColumn("value", F.when(F.col("key") == 2, F.raise_error("disk full")).otherwise("x"))
