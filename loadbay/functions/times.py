@@ -10,12 +10,11 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The zone whose calendar days the warehouse reports by.
 LOCAL_ZONE = "Asia/Jakarta"
 
-_ISO_TIMESTAMP = (
-    r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?"
-    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
-)
+_HH_MM = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_ISO_TIMESTAMP = rf"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]{_HH_MM}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HH_MM})?\z"
 _EPOCH = datetime(1970, 1, 1)
 _SECONDS_BEFORE_EPOCH = int((_EPOCH - datetime.min).total_seconds())
 
@@ -43,8 +42,11 @@ def is_iso_timestamp(text: Column) -> Column:
 def iso_to_utc(text: Column) -> Column:
     """The instant of text that passed `is_iso_timestamp`, or null for blank text. No offset means UTC."""
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    absolute = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp_ltz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(absolute), instant(_EPOCH))
+    micros = F.unix_micros(F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp_ltz"))
+    # The cast is much the faster way, but it refuses offsets beyond 18 hours.
+    clock_time = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    return F.coalesce(F.timestamp_add("MICROSECOND", micros, instant(_EPOCH)), clock_time - offset)
 
 
 def parse_timestamp_utc(text: Column) -> Column:

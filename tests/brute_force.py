@@ -35,6 +35,34 @@ def synced_in_turn(warehouse: list[tuple], snapshots: list[tuple]) -> list[tuple
     return warehouse
 
 
+def fault_of(text: str) -> str | None:
+    def reject(constant: str):
+        raise ValueError(constant)
+
+    try:
+        content = json.loads(text, parse_constant=reject)
+    except ValueError:
+        return "invalid_json"
+    results = content.get("MetricDataResults", []) if isinstance(content, dict) else None
+    kinds = {"Id": str | None, "Timestamps": list | None, "Values": list | None}
+    if not isinstance(results, list) or not all(isinstance(one, dict) for one in results):
+        return "bad_shape"
+    if not all(isinstance(one.get(key), kind) for one in results for key, kind in kinds.items()):
+        return "bad_shape"
+    if any(len(one.get("Id") or "") > 50 for one in results):
+        return "long_id"
+    stamps = [stamp for one in results for stamp in one.get("Timestamps") or () if stamp not in (None, "")]
+    return None if all(map(_is_real_time, stamps)) else "bad_timestamp"
+
+
+def _is_real_time(stamp) -> bool:
+    form = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?"
+    try:
+        return bool(re.fullmatch(form, stamp) and datetime.fromisoformat(stamp))
+    except (TypeError, ValueError):
+        return False
+
+
 def milliseconds(value) -> float:
     if isinstance(value, str):
         return float(value) if re.fullmatch(r"\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan)\s*", value, re.I) else 0.0

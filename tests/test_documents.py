@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime
 
-from loadbay.operators.documents import decode_documents, explode_points, explode_readings
-from tests.builders import document, series
+from loadbay.operators.documents import decode_documents, explode_points, explode_readings, raw_json_scan
+from loadbay.operators.rollup import daily_rollup, dated_for_run, history_totals
+from loadbay.schemas import RAW_DOCUMENTS
+from tests import brute_force
+from tests.builders import document, hour, series
 from tests.comparing import assert_rows
+from tests.odd_tables import metric_document
 
 A, B = "2025-07-01T01:00:00", "2025-07-02T02:00:00"
 AT_A, AT_B = datetime.fromisoformat(A), datetime.fromisoformat(B)
@@ -58,6 +63,21 @@ def test_each_document_gets_its_first_fault(frame):
     assert_rows(decoded(frame, *[text for text, _ in expected]).select("json_content", "fault"), expected)
 
 
+def test_randomly_damaged_documents_are_judged_and_rolled_up_as_by_brute_force(frame):
+    dice = random.Random(1)
+    debris = ["", "", *'{}[]",:0129.e-+ \n\t\\', "null", "[]", "{}", '""', "true", "NaN", '"Id": 1, ', '"Values": 1, ']
+
+    def damaged(text):
+        at = dice.randrange(len(text) + 1)
+        return text[:at] + dice.choice(debris) + text[at + dice.choice([0, 1, 1, 5]) :]
+
+    texts = [damaged(metric_document(dice)) for _ in range(5000)]
+    documents = raw_json_scan(frame(RAW_DOCUMENTS, [(number, None, text, None) for number, text in enumerate(texts)]))
+    assert_rows(documents.select("json_content", "fault"), [(text, brute_force.fault_of(text)) for text in texts])
+    expected = brute_force.daily_rows([(text, hour(0)) for text in texts if not brute_force.fault_of(text)])
+    assert_rows(daily_rollup(dated_for_run(history_totals(documents), hour(0))), expected)
+
+
 def test_a_series_has_as_many_points_as_its_longer_list_and_at_least_one(frame):
     text = document(series("short", [A, B], [1]), series("long", [A], [1, 2]), series("empty", [], None), {})
     points = explode_points(decoded(frame, text, document(), "[]"))
