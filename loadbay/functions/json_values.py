@@ -51,7 +51,7 @@ def _sealed(text: Column) -> Column:
     did the text hold one value and nothing more.
     """
     seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"_seal":'), seal, F.lit("}]"))
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
 
 
 def json_field(value: Column, key: str) -> Column:

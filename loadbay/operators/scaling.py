@@ -40,14 +40,10 @@ def pin_lookup(rows: DataFrame, **measures: Column) -> Lookup:
     return Lookup(pinned.rows, pinned.n_rows, pinned.measures)
 
 
-def share_out(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by a key ahead of work that is costly per row.
-
-    Adaptive execution sizes tasks by their input bytes, and would leave such work to too few of them.
-    """
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, key)
+def share_out(staged: Staged, key: str, rows_per_task: int) -> DataFrame:
+    """Partition rows by their number, not their bytes, ahead of work that multiplies them."""
+    cores = staged.rows.sparkSession.sparkContext.defaultParallelism
+    return staged.rows.repartition(max(cores, staged.n_rows // rows_per_task), key)
 
 
 def spread_small_scan(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.scaling import share_out
-
 
 def with_gap_patterns(rows: DataFrame, text: str, n_gaps: int) -> DataFrame:
     """One row per way to cut `n_gaps` gaps, each zero or one character wide, out of a text.
@@ -18,7 +16,7 @@ def with_gap_patterns(rows: DataFrame, text: str, n_gaps: int) -> DataFrame:
     A text of length n has 2n + 1 patterns with one gap, and about 2n² with two.
     """
     pieces = [f"piece_{number}" for number in range(n_gaps)]
-    cut = share_out(rows, text).withColumn("rest", F.col(text))
+    cut = rows.withColumn("rest", F.col(text))
     for piece in pieces:
         # Even places lie between characters and odd places on them.
         placed = cut.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("rest") * 2)))

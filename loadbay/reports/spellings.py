@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from loadbay.functions.categories import clean_category, clean_place
 from loadbay.operators.cleaning import CATEGORY_COLUMNS, TRANSACTION_RECODES
 from loadbay.operators.graphs import connected_components, follow_chains
-from loadbay.operators.scaling import pin_lookup
+from loadbay.operators.scaling import pin_lookup, share_out
 from loadbay.operators.typos import with_gap_patterns
 from loadbay.schemas import ROUTE
 from loadbay.sources.stages import pin
 
 # Shorter texts are codes, where one letter makes another place.
 MIN_SPELLING_LENGTH = 5
+# A spelling turns into hundreds of gap patterns.
+_SPELLINGS_PER_TASK = 5000
 
 
 def spelling_profile(snapshots: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def suggest_recodes(transactions: DataFrame, max_distance: int = 2, min_use_rati
     """
     if min_use_ratio < 2:
         raise ValueError("min_use_ratio must be at least 2")
-    uses = pin(place_uses(transactions).where(_is_long_enough())).rows
+    uses = _pinned_uses(transactions).where(_is_long_enough())
 
     def patterns(spellings: DataFrame) -> DataFrame:
         by_distance = [with_gap_patterns(spellings, "spelling", gaps) for gaps in range(1, max_distance + 1)]
@@ -103,7 +105,7 @@ def suggest_recodes(transactions: DataFrame, max_distance: int = 2, min_use_rati
 
 def spelling_clusters(transactions: DataFrame) -> DataFrame:
     """Group the spellings of places that chains of single typos connect, each group named by its most used one."""
-    spellings = pin(place_uses(transactions)).rows.withColumn("node", _rank())
+    spellings = _pinned_uses(transactions).withColumn("node", _rank())
     patterns = with_gap_patterns(spellings.where(_is_long_enough()), "spelling", 1).select("pattern", "node")
     # Spellings with one pattern are all linked to each other. Linking each to the best of them connects the same.
     hubs = patterns.groupBy("pattern").agg(F.min("node").alias("hub"), F.count("*").alias("n_sharing"))
@@ -120,6 +122,10 @@ def spelling_clusters(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _pinned_uses(transactions: DataFrame) -> DataFrame:
+    return share_out(pin(place_uses(transactions)), "spelling", _SPELLINGS_PER_TASK)
+
+
 def _rank() -> Column:
     """Orders spellings from the most used down, and equally used ones by code point."""
     return F.struct((-F.col("n_uses")).alias("rarity"), "spelling")

@@ -13,7 +13,7 @@ from loadbay.operators.documents import decode_documents, explode_points
 from loadbay.operators.merge import unseen_rows
 from loadbay.operators.ordering import unique_id_above
 from loadbay.operators.rollup import combine_totals, daily_rollup, point_minutes, point_totals
-from loadbay.operators.scaling import share_out
+from loadbay.operators.scaling import spread_small_scan
 from loadbay.plans.landing import last_raw_id
 from loadbay.plans.metric_load import upsert_days
 from loadbay.plans.run_report import Outcome, RunReport
@@ -64,8 +64,7 @@ def start_rollup(
 def land_arrival(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> None:
     """Append the paths that neither table has yet. That makes a repeated batch and a redelivered file harmless."""
     known = raw.read().select("file_path").union(quarantine.read().select("file_path"))
-    offered = unseen_rows(files.where(has_json_suffix("file_path")), known, ["file_path"])
-    unseen = share_out(offered, "file_path").dropDuplicates(["file_path"])
+    unseen = unseen_rows(files.where(has_json_suffix("file_path")), known, ["file_path"]).dropDuplicates(["file_path"])
     last_id, is_ill_formed = last_raw_id(raw), F.col("reason").isNotNull()
     judged = decode_documents(unseen.withColumnRenamed("file_text", "json_content")).select(
         F.when(F.col("fault").isNull(), unique_id_above(last_id)).alias("id"),
@@ -93,7 +92,7 @@ def _revise_days(raw: StoredTable, daily: StoredTable, zone: str) -> None:
     if counted_id == last_id:
         return
     uncounted = raw.read().where(F.col("id") > counted_id).drop("id")
-    points = explode_points(decode_documents(uncounted)).withColumns(
+    points = explode_points(decode_documents(spread_small_scan(uncounted))).withColumns(
         {"runtime_date": local_date(F.coalesce("observed_at", "loaded_at"), zone), "load_time": point_minutes()}
     )
     added = pin(

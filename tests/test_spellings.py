@@ -8,10 +8,10 @@ from itertools import combinations
 
 import pytest
 
-from loadbay.reports.spellings import spelling_clusters, suggest_recodes
-from loadbay.schemas import TRANSACTIONS
+from loadbay.queries.transaction_reports import place_spelling_clusters, recode_suggestions
 from tests.brute_force import cleaned, components, edit_distance
 from tests.comparing import assert_rows
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +32,17 @@ def rows():
     return [(key, 1, None, *pair) for key, pair in enumerate(zip(places[::2], places[1::2]))]
 
 
+@pytest.fixture(scope="module")
+def tables(rows, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("spellings"), {"source_transactions": rows})
+
+
 @pytest.fixture(scope="module")
 def uses(rows):
     return Counter(place for row in rows for place in cleaned(row)[3:])
 
 
-def test_each_rare_spelling_gets_its_nearest_common_one(frame, rows, uses):
+def test_each_rare_spelling_gets_its_nearest_common_one(spark, tables, uses):
     spellings = [spelling for spelling in uses if len(spelling) >= 5]
     expected = []
     for rare in spellings:
@@ -47,14 +52,14 @@ def test_each_rare_spelling_gets_its_nearest_common_one(frame, rows, uses):
         if distance <= 2:
             expected.append((rare, uses[rare], nearest, uses[nearest], distance))
     assert {row[-1] for row in expected} == {1, 2}
-    assert_rows(suggest_recodes(frame(TRANSACTIONS, rows)), expected)
+    assert_rows(recode_suggestions(spark, tables), expected)
 
 
-def test_clusters_follow_chains_of_single_typos(frame, rows, uses):
+def test_clusters_follow_chains_of_single_typos(spark, tables, uses):
     links = [pair for pair in combinations(uses, 2) if min(map(len, pair)) >= 5 and edit_distance(*pair) == 1]
     expected = [
         (spelling, uses[spelling], min(group, key=lambda name: (-uses[name], name)), len(group))
         for group in components(uses, links)
         for spelling in group
     ]
-    assert_rows(spelling_clusters(frame(TRANSACTIONS, rows)), expected)
+    assert_rows(place_spelling_clusters(spark, tables), expected)
