@@ -84,7 +84,58 @@ def compact_messages() -> Column:
     return compact_json(F.col("messages"), F.from_json("json_content", "Messages string")["Messages"])
 
 
-# The large expressions are cached. Building them takes hundreds of calls into the JVM, for each batch of a stream.
+def raw_json_scan(raw: DataFrame, *, free_form_dates: bool = False) -> DataFrame:
+    """Decode rows of the raw table. Their `id` becomes `raw_id`, which leaves that name to the metric."""
+    return decode_documents(spread_small_scan(raw).withColumnRenamed("id", "raw_id"), free_form_dates=free_form_dates)
+
+
+def explode_metrics(documents: DataFrame, *, keep_all: bool = False) -> DataFrame:
+    """One row per series: `series_no` from 0, `id`, `label`, `status_code`, `timestamps` and `values`.
+
+    With `keep_all`, a document that gives no series stays as one row with a null `series_no`, so that a job can
+    count or report it in the same pass.
+    """
+    explode = F.posexplode_outer if keep_all else F.posexplode
+    exploded = documents.select("*", explode("series").alias("series_no", "one_series"))
+    named = exploded.withColumn("one_series", _series_fields()).select("*", "one_series.*")
+    return named.drop("json_content", "series", "messages", "one_series")
+
+
+def zip_explode(series: DataFrame) -> DataFrame:
+    """One row per position of a series, with `point_no` from 0, `timestamp_text` and the JSON `value`.
+
+    A series has as many positions as its longer list, and at least one. The shorter list yields nulls.
+    """
+    exploded = series.select("*", F.posexplode(_pairs()).alias("point_no", "pair"))
+    return exploded.select("*", "pair.*").drop("timestamps", "values", "pair")
+
+
+def explode_points(documents: DataFrame, *, keep_all: bool = False) -> DataFrame:
+    """One row per point, with `observed_at` and `value_ms`, each null if it is missing or unusable."""
+    positions = zip_explode(explode_metrics(documents, keep_all=keep_all))
+    return positions.withColumns({"observed_at": _observed_at(), "value_ms": _value_ms()})
+
+
+def explode_readings(documents: DataFrame) -> DataFrame:
+    """The points that are real measurements: those with a metric `id`, an `observed_at` and a finite `value_ms`.
+
+    The value true, which the rollup counts as 1, is no measurement.
+    """
+    named = explode_metrics(documents).where(F.col("id").isNotNull())
+    dated = zip_explode(named).where(~is_blank(F.col("timestamp_text")))
+    measured = with_computed(dated, value_ms=_value_ms(true_as=None)).where(is_finite("value_ms"))
+    return measured.withColumn("observed_at", _observed_at())
+
+
+def _with_iso_timestamps(parsed: DataFrame) -> DataFrame:
+    def rewrite(series: Column) -> Column:
+        return series.withField("Timestamps", F.transform(series["Timestamps"], free_form_to_iso))
+
+    as_written = parsed.withColumnRenamed("series", "as_written")
+    return with_computed(as_written, series=F.transform("as_written", rewrite)).drop("as_written")
+
+
+# The expressions below are cached. Building them takes thousands of calls into the JVM, for each batch of a stream.
 @cache
 def _document() -> Column:
     text = F.col("json_content")
@@ -98,14 +149,6 @@ def _message_text() -> Column:
     return json_to_text(compact_messages())
 
 
-def _with_iso_timestamps(parsed: DataFrame) -> DataFrame:
-    def rewrite(series: Column) -> Column:
-        return series.withField("Timestamps", F.transform(series["Timestamps"], free_form_to_iso))
-
-    as_written = parsed.withColumnRenamed("series", "as_written")
-    return with_computed(as_written, series=F.transform("as_written", rewrite)).drop("as_written")
-
-
 @cache
 def _fault() -> Column:
     def has_bad_shape(series: Column) -> Column:
@@ -128,56 +171,31 @@ def _fault() -> Column:
     )
 
 
-def raw_json_scan(raw: DataFrame, *, free_form_dates: bool = False) -> DataFrame:
-    """Decode rows of the raw table. Their `id` becomes `raw_id`, which leaves that name to the metric."""
-    return decode_documents(spread_small_scan(raw).withColumnRenamed("id", "raw_id"), free_form_dates=free_form_dates)
-
-
-def explode_metrics(documents: DataFrame, *, keep_all: bool = False) -> DataFrame:
-    """One row per series: `series_no` from 0, `id`, `label`, `status_code`, `timestamps` and `values`.
-
-    With `keep_all`, a document that gives no series stays as one row with a null `series_no`, so that a job can
-    count or report it in the same pass.
-    """
-    explode = F.posexplode_outer if keep_all else F.posexplode
-    exploded = documents.select("*", explode("series").alias("series_no", "one_series"))
+@cache
+def _series_fields() -> Column:
     series = F.col("one_series")
-    fields = {
-        "id": text_or_null(series["Id"]),
-        "label": text_or_null(series["Label"]),
-        "status_code": text_or_null(series["StatusCode"]),
-        "timestamps": series["Timestamps"],
-        "values": series["Values"],
-    }
-    return exploded.withColumns(fields).drop("json_content", "series", "messages", "one_series")
-
+    return F.struct(
+        text_or_null(series["Id"]).alias("id"),
+        text_or_null(series["Label"]).alias("label"),
+        text_or_null(series["StatusCode"]).alias("status_code"),
+        series["Timestamps"].alias("timestamps"),
+        series["Values"].alias("values"),
+    )
 
-def zip_explode(series: DataFrame) -> DataFrame:
-    """One row per position of a series, with `point_no` from 0, `timestamp_text` and the JSON `value`.
 
-    A series has as many positions as its longer list, and at least one. The shorter list yields nulls.
-    """
-    pairs = F.arrays_zip(
+@cache
+def _pairs() -> Column:
+    return F.arrays_zip(
         default_empty_array(F.col("timestamps"), F.lit(None)).alias("timestamp_text"),
         default_empty_array(F.col("values"), F.lit(None)).alias("value"),
     )
-    exploded = series.select("*", F.posexplode(pairs).alias("point_no", "pair"))
-    return exploded.select("*", "pair.*").drop("timestamps", "values", "pair")
 
 
-def explode_points(documents: DataFrame, *, keep_all: bool = False) -> DataFrame:
-    """One row per point, with `observed_at` and `value_ms`, each null if it is missing or unusable."""
-    return zip_explode(explode_metrics(documents, keep_all=keep_all)).withColumns(
-        {"observed_at": iso_to_utc(F.col("timestamp_text")), "value_ms": number_or_null(F.col("value"))}
-    )
-
+@cache
+def _observed_at() -> Column:
+    return iso_to_utc(F.col("timestamp_text"))
 
-def explode_readings(documents: DataFrame) -> DataFrame:
-    """The points that are real measurements: those with a metric `id`, an `observed_at` and a finite `value_ms`.
 
-    The value true, which the rollup counts as 1, is no measurement.
-    """
-    named = explode_metrics(documents).where(F.col("id").isNotNull())
-    dated = zip_explode(named).where(~is_blank(F.col("timestamp_text")))
-    measured = with_computed(dated, value_ms=number_or_null(F.col("value"), true_as=None)).where(is_finite("value_ms"))
-    return measured.withColumn("observed_at", iso_to_utc(F.col("timestamp_text")))
+@cache
+def _value_ms(true_as: float | None = 1.0) -> Column:
+    return number_or_null(F.col("value"), true_as)

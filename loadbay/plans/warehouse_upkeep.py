@@ -30,11 +30,13 @@ def archive_tombstones(
 
     The archive is published first and takes no tombstone twice. A run that stops in between can thus be repeated.
     """
-    rows = warehouse.read()
-    expired = F.col("deleted_at") < instant(run_ts - retention)
-    moved = archive.append_new(rows.where(expired), ["id", "deleted_at"])
-    kept = warehouse.replace(rows.where(F.col("deleted_at").isNull() | ~expired))
-    return RunReport("tombstone archive", Outcome.PUBLISHED, {"archived": moved.n_rows, "stored": kept.n_rows}).logged()
+    job, rows = "tombstone archive", warehouse.read()
+    is_expired = F.col("deleted_at") < instant(run_ts - retention)
+    if rows.where(is_expired).isEmpty():
+        return RunReport(job, Outcome.NOTHING_TO_DO, {"archived": 0}).logged()
+    moved = archive.append_new(rows.where(is_expired), ["id", "deleted_at"])
+    kept = warehouse.replace(rows.where(F.col("deleted_at").isNull() | ~is_expired))
+    return RunReport(job, Outcome.PUBLISHED, {"archived": moved.n_rows, "stored": kept.n_rows}).logged()
 
 
 def backfill_recodes(warehouse: StoredTable, rules: DataFrame) -> RunReport:

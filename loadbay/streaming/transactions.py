@@ -62,14 +62,15 @@ def start_sync(
 
     def merge_batch(batch: DataFrame) -> None:
         times.replace(times.read().union(batch.select("snapshot_ts")).distinct())
-        arrived = batch.withColumn("first_seen", F.col("snapshot_ts")).withColumnRenamed("snapshot_ts", "last_seen")
+        seen_at = F.col("snapshot_ts")
+        arrived = clean_categories(batch).withColumns({"first_seen": seen_at, "last_seen": seen_at})
         not_yet_tracked = F.when(F.col("last_seen").isNull(), F.struct(*AUDIT_COLUMNS))
         tracked = warehouse.read(schema=_TRACKED_WAREHOUSE)
         stored = tracked.withColumn("baseline", F.coalesce("baseline", not_yet_tracked))
         folded = _fold(stored.unionByName(arrived, allowMissingColumns=True), TRANSACTION_VALUES, earliest="baseline")
         warehouse.replace(_with_audit_times(folded, Timeline.of(times.read())).select(_TRACKED_WAREHOUSE.names))
 
-    return start_stream(clean_categories(snapshots), merge_batch, progress, interval)
+    return start_stream(snapshots, merge_batch, progress, interval)
 
 
 def _fold(sightings: DataFrame, values: list[str], earliest: str) -> DataFrame:

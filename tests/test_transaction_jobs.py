@@ -51,6 +51,21 @@ def test_audit_times_through_insert_update_delete_and_revival(stored, frame):
     assert_rows(warehouse.reopened().read(), expected)
 
 
+def test_a_second_sync_stamps_respelt_changed_new_and_missing_rows(stored, frame):
+    first = [(1, 101, "DELIVRD", "JKT", "BDG"), (2, 102, "PENDING", "BDG", "JKT"), (3, 103, "SHIPPED", "JKT", "JKT")]
+    second = [(1, 101, "DELIVERED", "JAKARTA", "BANDUNG"), (2, 102, "DELIVERED", "BDG", "JKT"), (5, 105, "", "", "JKT")]
+    warehouse = stored(WAREHOUSE)
+    sync_transactions(frame(TRANSACTIONS, first), warehouse, hour(1))
+    sync_transactions(frame(TRANSACTIONS, second), warehouse, hour(2))
+    expected = [
+        (1, 101, "DELIVERED", "JAKARTA", "BANDUNG", hour(1), hour(2), None),
+        (2, 102, "DELIVERED", "BANDUNG", "JAKARTA", hour(1), hour(2), None),
+        (3, 103, "SHIPPED", "JAKARTA", "JAKARTA", hour(1), hour(1), hour(2)),
+        (5, 105, "", "", "JAKARTA", hour(2), hour(2), None),
+    ]
+    assert_rows(warehouse.read(), expected)
+
+
 def test_a_source_that_breaks_a_rule_changes_nothing(stored, frame, caplog):
     warehouse = stored(WAREHOUSE, STORED)
     source = frame(TRANSACTIONS, [(2, *RAW), (2, None, "ß" * 11, None, None)])
