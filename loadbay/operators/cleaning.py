@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def active_rows(rows: DataFrame) -> DataFrame:
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is complete."""
-    return rows.dropna(subset=list(keys))
+    return rows.where(reduce(and_, [F.col(name).isNotNull() for name in keys]))
 
 
 def stage_row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import instant
-from loadbay.operators.cleaning import TRANSACTION_RECODES, Recodes, clean_categories, project_to_target, stamp_audit
+from loadbay.operators.cleaning import (
+    TRANSACTION_RECODES,
+    Recodes,
+    clean_categories,
+    drop_null_keys,
+    project_to_target,
+    stamp_audit,
+)
 from loadbay.schemas import AUDIT_COLUMNS
 
 
@@ -75,6 +82,17 @@ def upsert_keep_created(target: DataFrame, batch: DataFrame, keys: Sequence[str]
     return merge_snapshot(target, batch, keys, absent_since=None)
 
 
+def upsert_sparse(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`upsert_keep_created` for a staged batch that touches few rows of a large target.
+
+    An outer join always shuffles both sides. Here only the touched rows enter it, and the others stay where they are
+    whenever Spark finds the batch small enough to broadcast.
+    """
+    keyed = drop_null_keys(target, keys)
+    merged = upsert_keep_created(keyed.join(batch, list(keys), "left_semi"), batch, keys)
+    return missing_keys(keyed, batch, keys).unionByName(merged)
+
+
 def missing_keys(target: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target's rows whose key is not in the snapshot."""
     return target.join(snapshot, list(keys), "left_anti").select(target.columns)
@@ -85,7 +103,9 @@ def unseen_rows(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Da
 
     A plain anti join would shuffle the history. Here it is only scanned, whenever Spark finds the batch small enough.
     """
-    return missing_keys(batch, history.join(batch, list(keys), "left_semi"), keys)
+    # With the null check that Spark adds to one of the two joins written out, both can share a shuffle.
+    keyed = drop_null_keys(batch, keys)
+    return missing_keys(keyed, history.join(keyed, list(keys), "left_semi"), keys)
 
 
 def soft_delete(target: DataFrame, snapshot: DataFrame, keys: Sequence[str], run_ts: datetime) -> DataFrame:

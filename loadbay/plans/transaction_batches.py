@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.cleaning import clean_categories, stamp_audit
 from loadbay.operators.constraints import TRANSACTION_CONTRACT, check_table_contract, name_broken_rules
-from loadbay.operators.merge import missing_keys, upsert_keep_created
+from loadbay.operators.merge import upsert_sparse
 from loadbay.operators.scaling import pin_lookup
 from loadbay.plans.run_report import Outcome, RunReport
 from loadbay.schemas import TRANSACTION_KEY, TRANSACTION_VALUES
@@ -25,8 +25,7 @@ def check_batches(batches: DataFrame) -> DataFrame:
 def load_batches(batches: DataFrame, warehouse: StoredTable, run_ts: datetime) -> RunReport:
     """Upsert batches in `batch_id` order, refusing a batch whole if any of its cleaned rows breaks a rule.
 
-    A later batch overwrites an earlier one, so only each id's last accepted row is merged, all in one publish. The
-    merge sees only the stored rows that it touches, so small batches do not shuffle a large warehouse.
+    A later batch overwrites an earlier one, so only each id's last accepted row is merged, all in one publish.
     """
     cleaned, rules = clean_categories(batches), TRANSACTION_CONTRACT.rule_names
     refused = pin_lookup(check_batches(cleaned).where(~F.col("passed")), **{rule: F.sum(rule) for rule in rules})
@@ -36,10 +35,8 @@ def load_batches(batches: DataFrame, warehouse: StoredTable, run_ts: datetime) -
         .agg(F.max_by(F.struct(*TRANSACTION_VALUES), "batch_id").alias("newest"))
         .select(*TRANSACTION_KEY, "newest.*")
     )
-    accepted, stored = pin(stamp_audit(newest, run_ts)), warehouse.read()
-    touched = stored.join(accepted.rows, TRANSACTION_KEY, "left_semi")
-    merged = upsert_keep_created(touched, accepted.rows, TRANSACTION_KEY)
-    draft = warehouse.replace(missing_keys(stored, accepted.rows, TRANSACTION_KEY).unionByName(merged))
+    accepted = pin(stamp_audit(newest, run_ts))
+    draft = warehouse.replace(upsert_sparse(warehouse.read(), accepted.rows, TRANSACTION_KEY))
     return RunReport(
         "batch load",
         Outcome.PUBLISHED,

@@ -42,6 +42,7 @@ def test_audit_times_through_insert_update_delete_and_revival(stored, frame):
     assert report.counts == {"extracted": 2, "transformed": 2, "loaded": 2, "deleted": 2, "stored": 4}
     assert sync(3).outcome is Outcome.NOTHING_TO_DO
     sync(4, 1, 2, 4)
+    assert sync(3, 1).violations == {"earlier_than_last_run": 1}
     expected = [
         (1, *CLEAN, hour(1), hour(4), None),
         (2, *CLEAN, hour(1), hour(4), None),
