@@ -182,9 +182,9 @@ def load_metrics_database(
 
 
 @command
-def land(spark: SparkSession, folder: str, raw: str, run_time: datetime) -> RunReport:
+def land(spark: SparkSession, folder: str, raw: str, run_time: datetime, free_form_dates: bool = False) -> RunReport:
     """Append a folder of JSON files to the raw table."""
-    return landing.land_folder(folder, _target(spark, raw, RAW_DOCUMENTS), run_time)
+    return landing.land_folder(folder, _target(spark, raw, RAW_DOCUMENTS), run_time, free_form_dates=free_form_dates)
 
 
 @command
@@ -195,10 +195,13 @@ def land_deliveries(spark: SparkSession, files: str, raw: str, run_time: datetim
 
 
 @command
-def flatten_points(spark: SparkSession, raw: str, stage: str, run_time: datetime, zone: str = LOCAL_ZONE) -> RunReport:
+def flatten_points(
+    spark: SparkSession, raw: str, stage: str, run_time: datetime, zone: str = LOCAL_ZONE, free_form_dates: bool = False
+) -> RunReport:
     """Write the points of all landed documents to a stage of JSON records."""
+    documents = _input(spark, raw, schemas.COMPACTED_DOCUMENTS)
     target = _target(spark, stage, schemas.FLAT_POINTS, data_format="json")
-    return metric_load.flatten_points(_input(spark, raw, schemas.COMPACTED_DOCUMENTS), target, run_time, zone)
+    return metric_load.flatten_points(documents, target, run_time, zone, free_form_dates=free_form_dates)
 
 
 @command
@@ -210,18 +213,28 @@ def load_points(spark: SparkSession, stage: str, daily: str) -> RunReport:
 
 @command
 def refresh_days(
-    spark: SparkSession, raw: str, daily: str, landed_since: datetime, run_time: datetime, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    raw: str,
+    daily: str,
+    landed_since: datetime,
+    run_time: datetime,
+    zone: str = LOCAL_ZONE,
+    free_form_dates: bool = False,
 ) -> RunReport:
     """Upsert only the days that recently landed documents have points for."""
     targets = _target(spark, raw, RAW_DOCUMENTS), _target(spark, daily, DAILY_METRICS)
-    return metric_load.roll_up_history(*targets, run_time, zone, touched_since=landed_since)
+    return metric_load.roll_up_history(
+        *targets, run_time, zone, touched_since=landed_since, free_form_dates=free_form_dates
+    )
 
 
 @command
-def rebuild_days(spark: SparkSession, raw: str, daily: str, run_time: datetime, zone: str = LOCAL_ZONE) -> RunReport:
+def rebuild_days(
+    spark: SparkSession, raw: str, daily: str, run_time: datetime, zone: str = LOCAL_ZONE, free_form_dates: bool = False
+) -> RunReport:
     """Replace the daily table, counting each file once in its latest version."""
-    documents = _input(spark, raw, RAW_DOCUMENTS)
-    return metric_load.rebuild_from_latest_files(documents, _target(spark, daily, DAILY_METRICS), run_time, zone)
+    documents, target = _input(spark, raw, RAW_DOCUMENTS), _target(spark, daily, DAILY_METRICS)
+    return metric_load.rebuild_from_latest_files(documents, target, run_time, zone, free_form_dates=free_form_dates)
 
 
 @command
