@@ -74,32 +74,33 @@ def place_uses(transactions: DataFrame) -> DataFrame:
 def suggest_recodes(transactions: DataFrame, max_distance: int = 2, min_use_ratio: int = 10) -> DataFrame:
     """For each rare spelling of a place, the nearest one that is used at least `min_use_ratio` times as much.
 
-    Of the spellings that share a gap pattern only the most used can be the best match for any of them. Every
-    pattern is therefore reduced to that one before the join, and crowds of similar spellings cause no extra rows.
+    Most misspellings are a single typo, so each larger and costlier distance is tried only for those still left.
     """
     if min_use_ratio < 2:
         raise ValueError("min_use_ratio must be at least 2")
-    uses = _pinned_uses(transactions).where(_is_long_enough())
+    unmatched = _pinned_uses(transactions).where(_is_long_enough())
+    common = unmatched.where(F.col("n_uses") >= min_use_ratio)
+    suggestions = []
+    for distance in range(1, max_distance + 1):
+        suggestions.append(pin(_best_within(unmatched, common, distance, min_use_ratio)).rows)
+        unmatched = unmatched.join(suggestions[-1], F.col("spelling") == F.col("from_value"), "left_anti")
+    return reduce(DataFrame.union, suggestions)
 
-    def patterns(spellings: DataFrame) -> DataFrame:
-        by_distance = [with_gap_patterns(spellings, "spelling", gaps) for gaps in range(1, max_distance + 1)]
-        return reduce(DataFrame.union, by_distance)
 
-    favourites = (
-        patterns(uses.where(F.col("n_uses") >= min_use_ratio)).groupBy("pattern").agg(F.min(_rank()).alias("favourite"))
-    )
-    nearest = F.min(F.struct((F.size("pattern") - 1).alias("distance"), "favourite"))
+def _best_within(rare: DataFrame, common: DataFrame, distance: int, min_use_ratio: int) -> DataFrame:
+    """Of the spellings that share a gap pattern, only the most used can be the best match for any of them.
+
+    Every pattern is therefore reduced to that one before the join, and crowds of similar spellings add no rows.
+    """
+    patterns = with_gap_patterns(common, "spelling", distance)
+    favourites = pin_lookup(patterns.groupBy("pattern").agg(F.min(_rank()).alias("favourite")))
+    best = F.min("favourite")
     return (
-        patterns(uses)
-        # Spark sizes the patterns like the few spellings they come from, and would broadcast them unchecked.
-        .join(favourites.hint("merge"), "pattern")
+        with_gap_patterns(rare, "spelling", distance)
+        .join(favourites.for_join, "pattern")
         .where(-F.col("favourite.rarity") >= F.col("n_uses") * min_use_ratio)
         .groupBy(F.col("spelling").alias("from_value"), F.col("n_uses").alias("from_uses"))
-        .agg(
-            nearest["favourite"]["spelling"].alias("to_value"),
-            (-nearest["favourite"]["rarity"]).alias("to_uses"),
-            nearest["distance"].alias("distance"),
-        )
+        .agg(best["spelling"].alias("to_value"), (-best["rarity"]).alias("to_uses"), F.lit(distance).alias("distance"))
     )
 
 
