@@ -19,6 +19,56 @@ from loadbay.session import build_session
 
 EXIT_REFUSED = 3
 
+_CONNECTION = "JSON file with a JDBC url and its properties"
+OPTION_HELP = {
+    "accepted": "table for the loadable rows",
+    "archive": "table of archived tombstones",
+    "baseline": "the warehouse as it was before the first of the snapshots",
+    "batches": "offered transactions, each with its batch_id",
+    "buckets": "keep the warehouse in this many buckets, so that later syncs do not shuffle it",
+    "changed_only": "move updated_at only for new, changed and revived rows",
+    "connection": _CONNECTION,
+    "daily": "table of daily metrics",
+    "daily_table": "name of the database table of daily metrics",
+    "data_dir": "folder of input tables, each held as NAME.parquet",
+    "export": "table for the warehouse's readers",
+    "files": "table of file_path, arrived_at and file_text",
+    "folder": "folder of JSON files",
+    "free_form_dates": "also accept timestamps such as '3 Apr 2025 10:15'",
+    "hourly": "table of hourly figures",
+    "interval": "keep running, and look for arrivals this often, such as '1 minute'",
+    "landed_since": "documents landed at or after this time count as new",
+    "live_source": "read a frozen copy, because the source is being written",
+    "moment": "apply the snapshots up to this time",
+    "name": "a name from list-queries",
+    "output": "new folder for the result",
+    "parquet": "existing Parquet file or folder",
+    "progress": "folder in which the stream saves how far it got",
+    "quarantine": "table for what cannot be loaded",
+    "raw": "table of landed documents",
+    "raw_table": "name of the database table of landed documents",
+    "restored": "table for the rebuilt warehouse",
+    "retention_days": "how long a tombstone stays in the warehouse",
+    "rules": "table of field_name, from_value and to_value",
+    "run_time": "the run's scheduled time, which a retry must repeat",
+    "runs": "table of the recorded runs",
+    "snapshots": "full extracts of the source, each row with its snapshot_ts",
+    "source": "a full extract of the source",
+    "source_connection": _CONNECTION,
+    "source_table": "name of the operational database table",
+    "spells": "table of slow spells",
+    "stage": "stage of JSON records",
+    "table": "folder of a stored table",
+    "tracking": "table of newest statuses",
+    "until": "leave runs after this time for later",
+    "unused": "print the folders that the current version does not use",
+    "warehouse": "table of audited transactions",
+    "warehouse_connection": _CONNECTION,
+    "warehouse_table": "name of the audited database table",
+    "watched": "folder in which Parquet files arrive",
+    "zone": "time zone of the days",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -37,12 +87,16 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = "--" + option.name.replace("_", "-")
     kind = next(iter(get_args(option.annotation)), option.annotation)
+    notes = [OPTION_HELP[option.name]]
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=notes[0])
         return
+
     is_required = option.default is option.empty
-    notes = ["ISO 8601, in UTC unless it has an offset"] if kind is datetime else []
-    notes += [] if is_required or option.default is None else ["default: %(default)s"]
+    if kind is datetime:
+        notes.append("ISO 8601, in UTC unless it has an offset")
+    if not is_required and option.default is not None:
+        notes.append("default: %(default)s")
     convert = datetime.fromisoformat if kind is datetime else kind
     command.add_argument(flag, type=convert, required=is_required, default=option.default, help="; ".join(notes))
 

@@ -328,9 +328,9 @@ def create_database_tables(
 
 
 @command
-def adopt(spark: SparkSession, table: str, files: str) -> None:
+def adopt(spark: SparkSession, table: str, parquet: str) -> None:
     """Start a stored table from existing Parquet files, without copying them."""
-    _target(spark, table, StructType()).start_from(files)
+    _target(spark, table, StructType()).start_from(parquet)
 
 
 @command
@@ -341,12 +341,19 @@ def folders(spark: SparkSession, table: str, unused: bool = False) -> None:
         print(folder)
 
 
+@command
+def list_queries(_spark: SparkSession) -> None:
+    """Print the name of each query and what it returns."""
+    for name, found in find_queries().items():
+        print(f"{name}: {found.run.__doc__}")
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a named query on a folder of input tables, and write its result as Parquet or show its first rows."""
     queries = find_queries()
     if name not in queries:
-        raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(queries))}")
+        raise SystemExit(f"unknown query {name!r}; see list-queries")
     result = queries[name].run(spark, data_dir)
     if output:
         result.write.parquet(output)

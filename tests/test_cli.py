@@ -54,7 +54,7 @@ def test_plain_parquet_must_be_adopted_before_it_is_written(shell, capsys):
     shell.write("source", schemas.TRANSACTIONS, [(1, *VALUES)])
     with pytest.raises(ValueError, match="adopt"):
         shell.run(f"sync --source @source --warehouse @plain {NOW}")
-    shell.run("adopt --table @warehouse --files @plain")
+    shell.run("adopt --table @warehouse --parquet @plain")
     shell.run("folders --table @warehouse")
     assert capsys.readouterr().out.strip().endswith("/plain")
     shell.run(f"sync --source @source --warehouse @warehouse {NOW}")
@@ -124,8 +124,10 @@ def test_database_commands_read_their_connections_from_files(spark, shell, tmp_p
     assert (metrics["counts"]["rows_upserted"], sync["outcome"]) == (1, "nothing_to_do")
 
 
-def test_a_named_query_is_written_as_parquet(spark, shell, data_dir, tmp_path):
+def test_a_named_query_is_written_as_parquet(spark, shell, data_dir, tmp_path, capsys):
+    shell.run("list-queries")
+    assert "slowest_metrics_per_day: The ten slowest" in capsys.readouterr().out
     shell.run(f"query --name slowest_metrics_per_day --data-dir {data_dir} --output @result")
     assert "day_rank" in spark.read.parquet(f"{tmp_path}/result").columns
-    with pytest.raises(SystemExit, match="choose from"):
+    with pytest.raises(SystemExit, match="unknown query"):
         shell.run(f"query --name nothing --data-dir {data_dir}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -84,6 +85,28 @@ def test_a_late_row_never_overwrites_a_newer_status(stored, feed):
     assert_rows(tracking.reopened().read(), expected)
 
 
+def test_a_running_stream_takes_a_backlog_in_batches_and_then_waits_for_more(spark, stored, frame, tmp_path):
+    def deliver(number):
+        rows = frame(schemas.SNAPSHOTS, [(number, 7, None, None, None, hour(number))])
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/watched")
+
+    deliver(1)
+    deliver(2)
+    tracking = stored(schemas.STATUS_TRACKING)
+    snapshots = watch(spark, f"{tmp_path}/watched", schemas.SNAPSHOTS, max_bytes_per_batch=1)
+    query = start_status_tracking(snapshots, tracking, f"{tmp_path}/progress", interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert tracking.version == 2
+        deliver(3)
+        deadline = time.monotonic() + 60
+        while tracking.version < 3 and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(tracking.read().select("id"), [(1,), (2,), (3,)])
+
+
 def test_each_file_lands_once_with_ids_that_rise(stored, feed):
     raw, quarantine = stored(schemas.LANDED_FILES), stored(schemas.QUARANTINED_FILES)
     files = feed(schemas.METRIC_FILES, start_landing, raw, quarantine)
