@@ -1,4 +1,4 @@
-"""Strict JSON parsing, typed access and serialisation, on Spark's variant type."""
+"""Strict JSON parsing, and typed access to the resulting variants."""
 
 from __future__ import annotations
 
@@ -13,8 +13,6 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 _JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|.'
-_STRING_PIECE = r"\\u[0-9A-F]{4}|\\.|[ -\[\]-~]++|[^ -~]++"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -79,47 +77,3 @@ def json_type(value: Column) -> Column:
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
     return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, kind), F.lit("number")))
-
-
-def compact_json(value: Column, read_as_text: Column) -> Column:
-    """A value as JSON without white space, with its keys in the order they were written.
-
-    A variant sorts its keys. `from_json` keeps their order when it reads a value as a string, but drops the quotes
-    of a string and cannot tell null from missing. `read_as_text` is that reading, and is evaluated only if needed.
-    """
-    sorted_keys = F.to_json(value)
-    return F.when(sorted_keys.rlike(r'\A(?:"|null|\[\])'), sorted_keys).otherwise(read_as_text)
-
-
-def json_to_text(compact: Column) -> Column:
-    """Compact JSON in the form that messages are stored in.
-
-    That is pure ASCII with lower-case escapes, with a space after each comma and colon that is not inside a string.
-    """
-
-    def rewrite(token: Column) -> Column:
-        return (
-            F.when(token.startswith('"'), _escape_non_ascii(token))
-            .when(token.isin(",", ":"), F.concat(token, F.lit(" ")))
-            .when(token.contains("E"), _shorten_exponent(token))
-            .otherwise(token)
-        )
-
-    return F.array_join(F.transform(F.regexp_extract_all(compact, F.lit(_JSON_TOKEN), 0), rewrite), "")
-
-
-def _escape_non_ascii(string: Column) -> Column:
-    def escape(piece: Column) -> Column:
-        code_units = F.regexp_replace(F.hex(F.encode(piece, "UTF-16BE")), "....", r"\\u$0")
-        escapes = F.when(piece.startswith("\\u"), piece).when(F.ascii(piece) > ord("~"), code_units)
-        return F.coalesce(F.translate(escapes, "ABCDEF", "abcdef"), piece)
-
-    return F.array_join(F.transform(F.regexp_extract_all(string, F.lit(_STRING_PIECE), 0), escape), "")
-
-
-def _shorten_exponent(number: Column) -> Column:
-    """The JVM writes 12500000.0 as 1.25E7. Stored text has an exponent only below 1e-04 and from 1e+16 on."""
-    exponent = F.substring_index(number, "E", -1).try_cast("int")
-    plain = F.regexp_replace(number.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
-    scientific = F.format_string("%se%+03d", F.regexp_replace(number, r"(\.0)?E.*", ""), exponent)
-    return F.when(exponent.between(-4, 15), plain).otherwise(scientific)

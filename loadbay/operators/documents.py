@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import default_empty_array
 from loadbay.functions.free_form_dates import free_form_to_iso
+from loadbay.functions.json_text import compact_json, json_to_text
 from loadbay.functions.json_values import (
     allow_repeated_keys,
-    compact_json,
     is_absent,
     json_field,
-    json_to_text,
     parse_strict_json,
     parse_strict_object,
     text_or_null,

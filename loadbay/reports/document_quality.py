@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import length_or_zero
-from loadbay.functions.json_values import compact_json, json_field, json_to_text, json_type
+from loadbay.functions.json_text import compact_json, json_to_text
+from loadbay.functions.json_values import json_field, json_type
 from loadbay.functions.numbers import nan_to_null
 from loadbay.functions.times import LOCAL_ZONE, date_or_run_date
 from loadbay.operators.documents import (

@@ -122,3 +122,8 @@ def test_very_long_series_and_messages_are_processed_whole(frame):
     points = explode_points(decoded(frame, document(series("m", [A] * 100_000, [1] * 100_000))))
     assert_rows(points.groupBy("observed_at").sum("value_ms"), [(AT_A, 100_000.0)])
     assert decoded(frame, document(Messages=[note])).first().message == '["' + '\\u00e9 \\"x\\", ' * 30_000 + '"]'
+
+
+def test_documents_beyond_the_parsers_limits_are_set_aside_without_failing_the_job(frame):
+    nested, long_number = '{"Messages": ' + "[" * 5000 + "]" * 5000 + "}", '{"x": ' + "9" * 5000 + "}"
+    assert_rows(decoded(frame, nested, long_number).select("fault", "message"), [("invalid_json", "[]")] * 2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -148,3 +149,18 @@ def test_message_text_is_what_python_would_write(frame, values, ascii_only):
     texts = [json.dumps({"Messages": value}, indent=1, ensure_ascii=ascii_only) for value in values]
     decoded = decode_documents(frame("number int, json_content string", enumerate(texts)))
     assert_rows(decoded.select("number", "message"), enumerate(map(json.dumps, values)))
+
+
+def test_a_repeated_key_in_a_message_keeps_its_first_place_and_last_value(frame):
+    dice = random.Random(1)
+
+    def value(depth):
+        if depth == 0 or dice.random() < 0.3:
+            return dice.choice(["1", "2.0", "null", '"z"', '"z\\":"', '"é{"', "{}", "[]"])
+        members = [value(depth - 1) for _ in range(dice.randrange(1, 5))]
+        keyed = [f'"{dice.choice(["z", "a", "1", ""])}" : {member}' for member in members]
+        return dice.choice(["[" + ",".join(members) + "]", "{" + ",".join(keyed) + "}"])
+
+    texts = [f'{{"Messages": {value(3)}}}' for _ in range(500)]
+    decoded = decode_documents(frame("json_content string", zip(texts))).select("json_content", "message")
+    assert_rows(decoded, [(text, json.dumps(json.loads(text)["Messages"])) for text in texts])
