@@ -58,7 +58,8 @@ def _target(spark: SparkSession, path: str, schema: StructType, **options) -> St
 def _database(spark: SparkSession, connection_file: str) -> Database:
     """Connections are JSON files of a `url` and JDBC properties, which keeps passwords off the command line."""
     properties = json.loads(Path(connection_file).read_text())
-    return Database(spark, properties.pop("url"), properties)
+    url, connections = properties.pop("url"), properties.pop("connections", Database.connections)
+    return Database(spark, url, properties, int(connections))
 
 
 @command

@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # A scan does not cut files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Below this, one task is done before a shuffle would be.
 _WORTH_A_SHUFFLE_BYTES = 200 * 1024
 
 

@@ -25,10 +25,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file."""
-        return self._system.getFileStatus(self._path).getLen()
-
     def make_folder(self) -> None:
         """Create this folder and its parents, if they are missing."""
         self._system.mkdirs(self._path)
