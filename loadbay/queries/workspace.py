@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +56,10 @@ def input_in_database(spark: SparkSession, data_dir: str, name: str) -> Iterator
     It lies in the database that the session names in `spark.loadbay.jdbc.url`, or else in an embedded one of its own.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
-        with _DATABASE_TABLES[name](database, name).scratch_table(keyed=True) as table:
-            jdbc_append_sink(read_input(spark, data_dir, name), table)
-            yield table
+    database = Database(spark, url) if url else embedded_database(spark, name)
+    with _DATABASE_TABLES[name](database, name).scratch_table(keyed=True) as table:
+        jdbc_append_sink(read_input(spark, data_dir, name), table)
+        yield table
 
 
 def inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,13 +113,12 @@ def test_a_stream_command_stops_once_it_has_caught_up(shell, line, schema):
 
 def test_database_commands_read_their_connections_from_files(spark, shell, tmp_path, capsys):
     (tmp_path / "a.json").write_text(DOCUMENT)
-    with embedded_database(spark) as database:
-        (tmp_path / "db").write_text(json.dumps({"url": database.url}))
-        tables = "--source-table s1 --warehouse-table w1 --raw-table r1 --daily-table d1"
-        shell.run(f"create-database-tables --connection @db {tables}")
-        shell.run(f"load-metrics-database --folder @ --connection @db --raw-table app.r1 --daily-table app.d1 {NOW}")
-        source = "--source-connection @db --source-table s1 --live-source"
-        shell.run(f"sync-database {source} --warehouse-connection @db --warehouse-table w1 {NOW}")
+    (tmp_path / "db").write_text(json.dumps({"url": embedded_database(spark, "commands").url, "connections": 2}))
+    tables = "--source-table s1 --warehouse-table w1 --raw-table r1 --daily-table d1"
+    shell.run(f"create-database-tables --connection @db {tables}")
+    shell.run(f"load-metrics-database --folder @ --connection @db --raw-table app.r1 --daily-table app.d1 {NOW}")
+    source = "--source-connection @db --source-table s1 --live-source"
+    shell.run(f"sync-database {source} --warehouse-connection @db --warehouse-table w1 {NOW}")
     metrics, sync = map(json.loads, capsys.readouterr().out.splitlines())
     assert (metrics["counts"]["rows_upserted"], sync["outcome"]) == (1, "nothing_to_do")
 
