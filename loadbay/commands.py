@@ -33,7 +33,7 @@ from loadbay.sources.filesystem import Location
 from loadbay.sources.jdbc import Database
 from loadbay.sources.stored_table import StoredTable
 from loadbay.streaming import metric_files, readings, transactions
-from loadbay.streaming.arrivals import watch
+from loadbay.streaming.arrivals import watch, watch_json_files
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -272,7 +272,7 @@ def stream_statuses(
 @command
 def stream_metric_files(
     spark: SparkSession,
-    watched: str,
+    folder: str,
     raw: str,
     quarantine: str,
     progress: str,
@@ -280,8 +280,8 @@ def stream_metric_files(
     interval: str | None = None,
     zone: str = LOCAL_ZONE,
 ) -> StreamingQuery:
-    """Land arriving metric files and, if a daily table is given, keep that current."""
-    files = watch(spark, watched, METRIC_FILES)
+    """Land the JSON files that arrive below a folder and, if a daily table is given, keep that current."""
+    files = watch_json_files(spark, folder)
     targets = _target(spark, raw, schemas.LANDED_FILES), _target(spark, quarantine, schemas.QUARANTINED_FILES)
     if daily is None:
         return metric_files.start_landing(files, *targets, progress, interval)

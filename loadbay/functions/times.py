@@ -29,6 +29,11 @@ def instant(moment: datetime | None) -> Column:
     return F.lit(moment and as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def to_instant(zoned: Column) -> Column:
+    """A timestamp with a zone as zone-less UTC. A cast would give the session's clock time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), instant(_EPOCH))
+
+
 def is_blank(text: Column) -> Column:
     """Whether text is null or empty."""
     return text.isNull() | (text == "")
@@ -42,11 +47,11 @@ def is_iso_timestamp(text: Column) -> Column:
 def iso_to_utc(text: Column) -> Column:
     """The instant of text that passed `is_iso_timestamp`, or null for blank text. No offset means UTC."""
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    micros = F.unix_micros(F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp_ltz"))
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp_ltz")
     # The cast is much the faster way, but it refuses offsets beyond 18 hours.
     clock_time = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    return F.coalesce(F.timestamp_add("MICROSECOND", micros, instant(_EPOCH)), clock_time - offset)
+    return F.coalesce(to_instant(zoned), clock_time - offset)
 
 
 def parse_timestamp_utc(text: Column) -> Column:

@@ -90,7 +90,7 @@ def test_every_way_to_the_daily_table_gives_the_same_days(shell, tmp_path):
     shell.run("load-points --stage @stage --daily @stepwise")
     shell.run(f"refresh-days --raw @raw --daily @refreshed --landed-since 2025-12-01 {NOW}")
     shell.run(f"rebuild-days --raw @raw --daily @rebuilt {NOW}")
-    shell.run("stream-metric-files --watched @files --raw @landed --quarantine @held --daily @streamed --progress @p")
+    shell.run("stream-metric-files --folder @inbox --raw @landed --quarantine @held --daily @streamed --progress @p")
     for name in ("loaded", "stepwise", "refreshed", "rebuilt", "streamed"):
         assert_rows(shell.read(name, schemas.DAILY_METRICS), DAYS)
 

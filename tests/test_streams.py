@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
-from datetime import datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadbay import schemas
-from loadbay.streaming.arrivals import watch
+from loadbay.streaming.arrivals import watch, watch_json_files
 from loadbay.streaming.metric_files import start_landing, start_rollup
 from loadbay.streaming.readings import start_hourly_figures, start_slow_spells
 from loadbay.streaming.transactions import start_status_tracking, start_sync
@@ -134,6 +135,27 @@ def test_the_rollup_stream_counts_each_file_once_in_any_order(stored, feed):
     assert_rows(daily.reopened().read(), brute_force.daily_rows([(text, at) for _, at, text in in_order]))
 
 
+def test_real_files_are_rolled_up_as_they_arrive_however_old(spark, stored, tmp_path):
+    inbox = tmp_path / "in box"
+    (inbox / "day=1").mkdir(parents=True)
+    tables = [stored(schema) for schema in (schemas.LANDED_FILES, schemas.QUARANTINED_FILES, schemas.DAILY_METRICS)]
+    arrivals = {"b c+%20.JSON": (hour(17), 60_000), "day=1/a.json": (hour(-2400), 240_000), "c.txt": (hour(0), 1)}
+    for path, (arrived_at, value) in arrivals.items():
+        (inbox / path).write_text(document(series("m", ["2025-01-01T00:00:00"], [value, 0]), Messages=path))
+        os.utime(inbox / path, (0, arrived_at.replace(tzinfo=UTC).timestamp()))
+        start_rollup(watch_json_files(spark, str(inbox)), *tables, f"{tmp_path}/progress").awaitTermination()
+
+    raw, _, daily = tables
+    landed = [("b c+%20.JSON", hour(17)), ("day=1/a.json", hour(-2400))]
+    assert_rows(raw.read().select("file_path", "loaded_at"), landed)
+    expected = [
+        ("m", date(2025, 1, 1), 2.5, '"day=1/a.json"; "b c+%20.JSON"'),
+        ("m", date(2025, 6, 27), 0.0, '"day=1/a.json"'),
+        ("m", date(2025, 10, 6), 0.0, '"b c+%20.JSON"'),
+    ]
+    assert_rows(daily.read(), expected)
+
+
 def test_hourly_figures_count_a_reading_once_and_a_revision_anew(stored, feed):
     hourly = stored(schemas.HOURLY_METRICS)
     documents = feed(schemas.RAW_DOCUMENTS, start_hourly_figures, hourly)
