@@ -30,7 +30,7 @@ OPTION_HELP = {
     "connection": _CONNECTION,
     "daily": "table of daily metrics",
     "daily_table": "name of the database table of daily metrics",
-    "data_dir": "folder of input tables, each held as NAME.parquet",
+    "data_dir": "folder of input tables, each as NAME.parquet or as the stored table NAME",
     "export": "table for the warehouse's readers",
     "files": "table of file_path, arrived_at and file_text",
     "folder": "folder of JSON files",

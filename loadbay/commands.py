@@ -93,6 +93,13 @@ def sync_database(
     return database_loads.sync_database(source, warehouse, run_time, live_source=live_source)
 
 
+@command
+def keep_snapshot(spark: SparkSession, source: str, snapshots: str, run_time: datetime) -> RunReport:
+    """Add an extract of the source to a table of snapshots."""
+    rows = _input(spark, source, schemas.TRANSACTIONS)
+    return transaction_sync.keep_snapshot(rows, _target(spark, snapshots, SNAPSHOTS), run_time)
+
+
 @command
 def catch_up(
     spark: SparkSession, runs: str, snapshots: str, warehouse: str, until: datetime | None = None

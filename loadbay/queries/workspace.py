@@ -14,7 +14,7 @@ from loadbay.operators.scaling import spread_small_scan
 from loadbay.plans import database_loads
 from loadbay.session import new_work_folder
 from loadbay.sources.filesystem import Location
-from loadbay.sources.inputs import INPUT_SCHEMAS, input_path, read_input
+from loadbay.sources.inputs import INPUT_SCHEMAS, input_folders, read_input
 from loadbay.sources.jdbc import Database, DatabaseTable, embedded_database, jdbc_append_sink
 from loadbay.sources.json_files import file_name, folder_name, has_json_suffix, unpack_files
 from loadbay.sources.stored_table import StoredTable
@@ -39,7 +39,7 @@ def new_table(spark: SparkSession, purpose: str, schema: StructType, data_format
 
 def stored_input(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     """A new stored table whose first version is an input table."""
-    return new_table(spark, name, INPUT_SCHEMAS[name]).start_from(input_path(data_dir, name))
+    return new_table(spark, name, INPUT_SCHEMAS[name]).start_from(*input_folders(spark, data_dir, name))
 
 
 def published(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""A folder of input tables, each held as `NAME.parquet`."""
+"""A folder of input tables, each held as plain Parquet in `NAME.parquet` or as the stored table `NAME`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay import schemas
+from loadbay.sources.stored_table import StoredTable
 
 INPUT_SCHEMAS = {
     "source_transactions": schemas.TRANSACTIONS,
@@ -21,10 +22,17 @@ INPUT_SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies if it is plain Parquet."""
     return f"{data_dir}/{name}.parquet"
 
 
+def input_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The Parquet paths that make up an input table."""
+    table = StoredTable(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name])
+    return table.folders if table.version else [input_path(data_dir, name)]
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. Columns beyond that schema are not read."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    table = StoredTable(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name])
+    return table.read() if table.version else spark.read.schema(table.schema).parquet(input_path(data_dir, name))

@@ -160,10 +160,10 @@ class StoredTable:
         merged = self.draft(self.read(crowded), part=part).folders if crowded else []
         return [folder for folder in folders if folder not in crowded] + merged
 
-    def start_from(self, path: str) -> StoredTable:
+    def start_from(self, *paths: str) -> StoredTable:
         """Begin a new table with the rows of existing files, which are neither copied nor ever changed."""
         if self.version == 0:
-            self.publish([Location(self.spark, path).qualified()])
+            self.publish([Location(self.spark, path).qualified() for path in paths])
         return self
 
     def unused_folders(self) -> list[str]:

@@ -130,3 +130,16 @@ def test_a_named_query_is_written_as_parquet(spark, shell, data_dir, tmp_path, c
     assert "day_rank" in spark.read.parquet(f"{tmp_path}/result").columns
     with pytest.raises(SystemExit, match="unknown query"):
         shell.run(f"query --name nothing --data-dir {data_dir}")
+
+
+def test_queries_run_on_the_tables_that_jobs_have_published(spark, shell, tmp_path):
+    shell.write("first", schemas.TRANSACTIONS, [(1, *VALUES)])
+    shell.write("second", schemas.TRANSACTIONS, [(2, *VALUES)])
+    for source, at in (("first", hour(1)), ("second", hour(2)), ("first", hour(2))):
+        shell.run(f"keep-snapshot --source @{source} --snapshots @lake/transaction_snapshots --run-time '{at}'")
+    shell.run("query --name transaction_absence_spells --data-dir @lake --output @absences")
+    assert_rows(spark.read.parquet(f"{tmp_path}/absences"), [(1, hour(2), None, 1)])
+
+    shell.run(f"sync --source @first --warehouse @lake/warehouse_transactions {NOW}")
+    shell.run("query --name tombstone_archive --data-dir @lake --output @kept")
+    assert_rows(spark.read.parquet(f"{tmp_path}/kept").select("id", "kept_in"), [(1, "warehouse")])
