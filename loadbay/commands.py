@@ -44,9 +44,13 @@ def command(function: Callable) -> Callable:
     return function
 
 
-def _input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _input(spark: SparkSession, path: str, schema: StructType, required: StructType | None = None) -> DataFrame:
     table = StoredTable(spark, path, schema)
-    return table.read() if table.version else spark.read.schema(schema).parquet(path)
+    paths = table.folders if table.version else [path]
+    # Spark reads a declared column that the files lack as null, which cleaning would turn into UNKNOWN.
+    if paths and (lacking := set((required or schema).names) - set(spark.read.parquet(*paths).columns)):
+        raise ValueError(f"{path} lacks the columns {sorted(lacking)}")
+    return table.read(paths)
 
 
 def _target(spark: SparkSession, path: str, schema: StructType, **options) -> StoredTable:
@@ -207,7 +211,7 @@ def flatten_points(
     spark: SparkSession, raw: str, stage: str, run_time: datetime, zone: str = LOCAL_ZONE, free_form_dates: bool = False
 ) -> RunReport:
     """Write the points of all landed documents to a stage of JSON records."""
-    documents = _input(spark, raw, schemas.COMPACTED_DOCUMENTS)
+    documents = _input(spark, raw, schemas.COMPACTED_DOCUMENTS, required=RAW_DOCUMENTS)
     target = _target(spark, stage, schemas.FLAT_POINTS, data_format="json")
     return metric_load.flatten_points(documents, target, run_time, zone, free_form_dates=free_form_dates)
 

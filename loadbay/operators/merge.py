@@ -64,6 +64,9 @@ def merge_snapshot(
     With `changed_only`, an active row whose values did not change keeps its `updated_at`.
     """
     values = [name for name in target.columns if name not in (*keys, *AUDIT_COLUMNS)]
+    if lacking := {*keys, *values, "created_at", "updated_at"} - set(snapshot.columns):
+        raise ValueError(f"the snapshot lacks the columns {sorted(lacking)}")
+
     replaced = offered().isNotNull()
     if changed_only:
         replaced &= ~(values_agree(values) & stored("deleted_at").isNull())

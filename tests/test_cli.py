@@ -49,6 +49,12 @@ def test_a_refused_sync_prints_its_report_and_fails(shell, capsys):
     assert (report["outcome"], report["violations"]) == ("refused", {"duplicate_id": 1})
 
 
+def test_a_source_that_lost_a_column_is_not_loaded_as_unknown(shell):
+    shell.write("source", "id long, customer_id long, last_status string, pos_origin string", [(1, 7, "", "")])
+    with pytest.raises(ValueError, match="lacks the columns.*pos_destination"):
+        shell.run(f"sync --source @source --warehouse @warehouse {NOW}")
+
+
 def test_plain_parquet_must_be_adopted_before_it_is_written(shell, capsys):
     shell.write("plain", schemas.WAREHOUSE, [(1, *VALUES, hour(0), hour(0), None)])
     shell.write("source", schemas.TRANSACTIONS, [(1, *VALUES)])
