@@ -27,8 +27,6 @@ from loadbay.sources.buckets import Buckets
 from loadbay.sources.filesystem import Location
 from loadbay.sources.writing import part_of, write_measured, written_parts
 
-MAX_FOLDERS_PER_PART = 30
-
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published the table after this one opened it."""
@@ -153,7 +151,7 @@ class StoredTable:
         self.publish(folders, **marks)
         return draft
 
-    def with_fewer_folders(self, folders: Sequence[str], part: Column, limit: int = MAX_FOLDERS_PER_PART) -> list[str]:
+    def with_fewer_folders(self, folders: Sequence[str], part: Column, limit: int) -> list[str]:
         """Folders with the same rows, in which each part that has piled up more than `limit` is rewritten as one."""
         n_folders = Counter(map(part_of, folders))
         crowded = [folder for folder in folders if n_folders[part_of(folder)] > limit]

@@ -22,6 +22,8 @@ from loadbay.streaming.arrivals import start_stream
 
 SLOW_ABOVE_MS = 5000.0
 SPELL_GAP = timedelta(minutes=30)
+# Each batch adds a folder to the months it touches. Beyond this many, a month is rewritten as one.
+LEDGER_FOLDERS_PER_MONTH = 30
 
 _READINGS = schemas.schema_of(id=schemas.TEXT, observed_at=schemas.TIMESTAMP, value_ms=schemas.DOUBLE)
 # No reading has this value, and no maximum is changed by it.
@@ -103,7 +105,7 @@ def _adding_each_reading_once(
         seen = ledger.read(ledger.folders_holding(offered.measures["months"]))
         unseen = ledger.draft(unseen_rows(offered.rows, seen, _READINGS.names), part=month)
         if unseen.n_rows:
-            earlier = ledger.with_fewer_folders(ledger.folders, month)
+            earlier = ledger.with_fewer_folders(ledger.folders, month, LEDGER_FOLDERS_PER_MONTH)
             ledger.publish(earlier + unseen.folders, newest=pending() + unseen.folders)
         if folders := pending():
             target.publish(add(ledger.read(folders), [*map(part_of, folders)]), ledger_version=ledger.version)

@@ -164,6 +164,16 @@ def test_hourly_figures_count_a_reading_once_and_a_revision_anew(stored, feed):
     assert_rows(hourly.reopened().read(), [("m", minute(0), 3, 3.0, 6.0), ("m", minute(60), 1, 0.0, 0.0)])
 
 
+def test_readings_stay_known_after_the_ledger_has_been_compacted(stored, feed, monkeypatch):
+    monkeypatch.setattr("loadbay.streaming.readings.LEDGER_FOLDERS_PER_MONTH", 1)
+    hourly = stored(schemas.HOURLY_METRICS)
+    documents = feed(schemas.RAW_DOCUMENTS, start_hourly_figures, hourly)
+    for n_readings in range(1, 5):
+        documents.deliver(landed(*[(at, 60_000) for at in range(n_readings)]))
+    assert len(hourly.companion("readings_seen", hourly.schema).folders) == 2
+    assert_rows(hourly.reopened().read(), [("m", minute(0), 4, 1.0, 1.0)])
+
+
 def test_a_late_reading_joins_two_slow_spells(stored, feed):
     spells = stored(schemas.SLOW_SPELLS)
     documents = feed(schemas.RAW_DOCUMENTS, start_slow_spells, spells)
