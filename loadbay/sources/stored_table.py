@@ -81,7 +81,8 @@ class StoredTable:
         folders = self.folders if folders is None else folders
         schema = schema or self.schema
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            # The limit tells the optimizer that there are no rows, so it drops any join or union with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         if self.buckets and len(folders) == 1 and folders[0].endswith(self.buckets.label):
             return self.buckets.read(self.spark, folders[0], schema)
         return self.spark.read.load(list(folders), self.data_format, schema, mode="FAILFAST")

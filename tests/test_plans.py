@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.constraints import TRANSACTION_CONTRACT, check_table_contract
 from loadbay.operators.documents import decode_documents, explode_readings
+from loadbay.operators.merge import snapshot_sync
 from loadbay.operators.scaling import BROADCAST_LIMIT_SETTING, pin_lookup, spread_small_scan
 from loadbay.plans.transaction_sync import sync_transactions
 from loadbay.queries import metric_reports, sync_steps, transaction_history, transaction_reports
@@ -41,6 +42,12 @@ def test_a_sync_is_one_join_that_shuffles_each_side_once(spark, data_dir, plan):
     assert text.count("Join type:") == 1 and n_shuffles(text) == 2
 
 
+def test_the_first_load_needs_no_join(spark, data_dir, stored, plan):
+    source = read_input(spark, data_dir, "source_transactions")
+    text = plan(snapshot_sync(source, stored(WAREHOUSE).read(), ["id"], hour(1)))
+    assert "Join" not in text and "Exchange" not in text
+
+
 def test_a_bucketed_warehouse_is_checked_and_merged_without_a_shuffle(spark, stored, frame, plan, monkeypatch):
     dice = random.Random(1)
     expected = warehouse_rows(dice, range(200))
