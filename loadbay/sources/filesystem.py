@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,13 @@ class Location:
         """The absolute path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def for_python_tasks(self) -> tuple[arrow_fs.FileSystem, str]:
+        """The same place as a file system and a path that Python code on the executors can open."""
+        path = self.qualified()
+        if path.startswith("file:"):
+            return arrow_fs.LocalFileSystem(), path.removeprefix("file:")
+        return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -60,12 +69,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         pending = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.move_to(self.path)

@@ -116,7 +116,7 @@ class StoredTable:
         marks = {**self.marks, **marks}
         record = {"folders": [folder.removeprefix(f"{self.path}/") for folder in folders], "marks": marks}
         try:
-            self._version_file(self.version + 1).create_text(json.dumps(record, indent=1))
+            self._version_file(self.version + 1).create(json.dumps(record, indent=1).encode())
         except FileExistsError as error:
             raise ConcurrentPublishError(f"{self.path} has moved past version {self.version}") from error
         self.version, self.folders, self.marks = self.version + 1, list(folders), marks
