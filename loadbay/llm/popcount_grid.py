@@ -62,8 +62,13 @@ def link_fingerprints(fingerprints: Staged, max_distance: int, block_points: int
 
 
 def _grid_masks(n_points: int, max_distance: int, cell_points: int) -> list[int]:
-    """The axes of each grid as a bit mask, for the fewest grids in which a point shares its cell with few others."""
-    for n_kept in range(1, min(max(1, max_distance), _N_SEGMENTS - max_distance) + 1):
+    """The axes of each grid as a bit mask.
+
+    A grid keeps two groups of axes, and up to half of them where a point would otherwise share its cell with many
+    others. At distance 4 that makes 15 grids, 35 from some millions of points on, and never more than 70.
+    """
+    most_kept = min(max(2, max_distance), _N_SEGMENTS - max_distance)
+    for n_kept in range(min(2, most_kept), most_kept + 1):
         n_groups = max_distance + n_kept
         if n_points * _SAME_COUNT ** (_N_SEGMENTS * n_kept / n_groups) <= cell_points:
             break
