@@ -66,7 +66,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
+    manifest = ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(write, _MANIFEST)
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
