@@ -1,231 +1,199 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-A block lists the ids that it uses and then codes each position under a mixture of three predictions: how often each id
-has occurred (order 0), what last followed the previous id (order 1), and what last followed the previous two (order
-2). The weights of the mixture are learnt along the way. Every block starts from nothing, so it decodes on its own.
+Each id is coded under a mixture of three predictions: how often each id has occurred so far (order 0), what tends to
+follow the previous id (order 1), and what tends to follow the previous two (order 2). Each context learns both its
+guess and the weight that the guess deserves. Every block starts from nothing, so it decodes on its own.
 
-Coding is sequential within a block, so many blocks advance in step, each as one lane of the NumPy arrays.
+Arithmetic coding is sequential, which NumPy is bad at. So a block is cut into lanes that advance in step, each with a
+coder of its own, while all of them feed the one model. A block is laid out as follows, in little-endian numbers:
+
+    header      ids, ids per lane, size of the tables, CRC-32 of the ids
+    tables      compressed: the number of digits of each lane, then the gaps between the distinct ids in order
+    digits      32 bits each, lane after lane
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
-MAX_BLOCK_IDS = 1 << 14
+MAX_DISTINCT_IDS = (1 << 19) - 1
 
-# A block starts with its number of ids, their CRC-32, and the length of its packed alphabet.
-_HEADER = struct.Struct("<III")
+_HEADER = struct.Struct("<IHII")
 _DIGIT_BITS = 32
 _RANGE_FLOOR_BITS = 30
 _FULL_RANGE = 1 << (_RANGE_FLOOR_BITS + _DIGIT_BITS)
 
-_WEIGHT_ONE = 1 << 12
-_MAX_CONTEXT_WEIGHT = _WEIGHT_ONE - 16
-_LEARNING_SHIFT = 5
-# Order 2 is silent, agrees with order 1 or contradicts it; each of the last two ids was predicted or not.
-_N_SITUATIONS = 3 * 4
+_WEIGHT_BITS = 10
+_WEIGHT_ONE = 1 << _WEIGHT_BITS
+_MIN_COUNT_BITS = 16
+_PAIR_SLOTS = 1 << 18
 _PAIR_MULTIPLIER = 40503
+# Each symbol moves a weight a quarter of the way to that order's share in predicting it. A guess whose weight sinks to
+# the floor is replaced.
+_LEARNING_SHIFT = 2
+_REWARD = np.float32((_WEIGHT_ONE >> _LEARNING_SHIFT) - 1)
+_WEIGHT_FLOOR = 16
+_WEIGHT_OF_NEW_GUESS = 48
 
 
 class CorruptBlockError(ValueError):
     """A block does not decode to the ids that its checksum was taken of."""
 
 
+class _Contexts:
+    """For each context of one order, a guess at the next symbol and its weight, packed in one number."""
+
+    def __init__(self, n_contexts: int):
+        self.entries = np.zeros(n_contexts, np.int32)
+
+    def look_up(self, contexts: np.ndarray) -> None:
+        self.contexts, self.entry = contexts, self.entries.take(contexts)
+        self.guess, self.weight = self.entry >> _WEIGHT_BITS, self.entry & (_WEIGHT_ONE - 1)
+
+    def learn(self, reward: np.ndarray, new_guess: np.ndarray) -> None:
+        """Of lanes that are in the same context, the last one counts."""
+        entry = self.entry + reward - (self.weight >> _LEARNING_SHIFT)
+        is_spent = (entry & (_WEIGHT_ONE - 1)) <= _WEIGHT_FLOOR
+        self.entries[self.contexts] = entry + is_spent * (new_guess - entry)
+
+
 class _Mixture:
-    """The adaptive model of many blocks. Their symbols are numbered through, lane after lane."""
-
-    def __init__(self, alphabet_sizes: np.ndarray, block_ids: int):
-        lanes = np.arange(len(alphabet_sizes))
-        self.sizes = alphabet_sizes
-        self.first = np.cumsum(alphabet_sizes) - alphabet_sizes
-        self.live_counts = np.ones(alphabet_sizes.sum(), np.int16)
-        self.after_one = np.arange(len(self.live_counts), dtype=np.int32)
-        self.pair_mask = (1 << (block_ids - 1).bit_length()) - 1
-        self.pair_base = lanes * (self.pair_mask + 1)
-        self.after_two = np.full(len(lanes) * (self.pair_mask + 1), -1, np.int32)
-        self.situation_base = lanes * _N_SITUATIONS
-        self.weights_one, self.weights_two = np.full((2, len(lanes) * _N_SITUATIONS), _WEIGHT_ONE // 16)
-        self.last, self.before_last = np.zeros((2, len(lanes)), np.int64)
-        self.recent_hits = np.zeros(len(lanes), np.uint8)
-        self.position = self.next_recount = 0
-
-    def predict(self) -> np.ndarray:
-        """Set up the distribution of each lane's next symbol, and return its total frequency."""
-        if self.position == self.next_recount:
+    """The adaptive model of one block, whose symbols number its distinct ids. Frequencies sum to 2^`total_bits`."""
+
+    def __init__(self, n_symbols: int, n_lanes: int):
+        self.count_bits = max(_MIN_COUNT_BITS, n_symbols.bit_length() + 1)
+        self.total_bits = self.count_bits + _WEIGHT_BITS
+        self.counts, self.uncounted, self.n_steps = np.zeros(n_symbols, np.int64), [np.arange(n_symbols)], 0
+        self.one, self.two = _Contexts(n_symbols), _Contexts(_PAIR_SLOTS)
+        self.last = self.before_last = np.zeros(n_lanes, np.int64)
+
+    def predict(self) -> None:
+        """Set up each lane's mixture: order 2 takes its weight, order 1 its weight of the rest, order 0 all else."""
+        if self.n_steps.bit_count() <= 1:
             self._recount()
-        self.context = self.last + self.first
-        self.guess_one = self.after_one.take(self.context).astype(np.int64)
-        self.pair = ((self.before_last * _PAIR_MULTIPLIER + self.last) & self.pair_mask) + self.pair_base
-        entry = self.after_two.take(self.pair)
-        known = (entry >> 16) == self.before_last
-        self.guess_two = self.guess_one + known * ((entry & 0xFFFF) + self.first - self.guess_one)
-
-        agreement = known.view(np.uint8) + (self.guess_one != self.guess_two).view(np.uint8)
-        self.situation = self.situation_base + (agreement * 4 + self.recent_hits)
-        self.weight_one, self.weight_two = self.weights_one.take(self.situation), self.weights_two.take(self.situation)
-        self.weight_zero = _WEIGHT_ONE - self.weight_one - self.weight_two
-        self.mass_one, self.mass_two = self.weight_one * self.n_counted, self.weight_two * self.n_counted
-        return self.total
-
-    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cumulative frequency below each symbol, and its own frequency."""
-        counted = self.counted.take(symbols)
-        below = self.weight_zero * (counted >> 16)
-        below += self.mass_one * (self.guess_one < symbols) + self.mass_two * (self.guess_two < symbols)
-        own = self.weight_zero * (counted & 0xFFFF)
-        own += self.mass_one * (self.guess_one == symbols) + self.mass_two * (self.guess_two == symbols)
-        return below, own
+        self.one.look_up(self.last)
+        self.two.look_up((self.before_last * _PAIR_MULTIPLIER + self.last) & (_PAIR_SLOTS - 1))
+        rest = _WEIGHT_ONE - self.two.weight
+        weight_one = rest * self.one.weight >> _WEIGHT_BITS
+        self.weight_zero = rest - weight_one
+        self.mass_one, self.mass_two = weight_one << self.count_bits, self.two.weight << self.count_bits
 
     def symbols_at(self, frequency: np.ndarray) -> np.ndarray:
-        """The inverse of `interval`: with the mass of both guesses taken out, the order-0 counts name the symbol."""
-        if self.by_count is None:
-            self.by_count = np.repeat(np.arange(len(self.counted), dtype=np.int32), self.counted & 0xFFFF)
-        one_is_lower = self.guess_one < self.guess_two
-        start_one = self.weight_zero * (self.counted.take(self.guess_one) >> 16) + self.mass_two * ~one_is_lower
-        start_two = self.weight_zero * (self.counted.take(self.guess_two) >> 16) + self.mass_one * one_is_lower
+        """The symbols whose intervals hold a frequency. Without the mass of both guesses, order 0 names them."""
+        one_is_lower = self.one.guess < self.two.guess
+        start_one = self.weight_zero * self.below.take(self.one.guess) + self.mass_two * ~one_is_lower
+        start_two = self.weight_zero * self.below.take(self.two.guess) + self.mass_one * one_is_lower
         passed = np.minimum(np.maximum(frequency, start_one) - start_one, self.mass_one)
         passed += np.minimum(np.maximum(frequency, start_two) - start_two, self.mass_two)
-        return self.by_count.take((frequency - passed) // self.weight_zero + self.count_base).astype(np.int64)
-
-    def learn(self, symbols: np.ndarray) -> None:
-        """Record the symbols, and shift weight to the highest order that guessed them."""
-        hit_two = self.guess_two == symbols
-        hit_one = (self.guess_one == symbols) > hit_two
-        self.weights_one[self.situation] = _nudged(self.weight_one, hit_one)
-        self.weights_two[self.situation] = _nudged(self.weight_two, hit_two)
-        self.recent_hits = (self.recent_hits * 2 + (hit_one | hit_two).view(np.uint8)) & 3
-
-        in_lane = symbols - self.first
-        self.live_counts[symbols] = self.live_counts.take(symbols) + 1
-        self.after_one[self.context] = symbols.astype(np.int32)
-        self.after_two[self.pair] = (self.before_last << 16 | in_lane).astype(np.int32)
-        self.before_last, self.last = self.last, in_lane
-        self.position += 1
+        return self.by_frequency.take((frequency - passed) // self.weight_zero)
+
+    def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn the symbols, and return the frequency that was predicted below each and for each."""
+        self.before_last, self.last = self.last, symbols.astype(np.int64)
+        below, own = self.weight_zero * self.below.take(self.last), self.weight_zero * self.own.take(self.last)
+        below += self.mass_one * (self.one.guess < symbols) + self.mass_two * (self.two.guess < symbols)
+        from_one, from_two = self.mass_one * (self.one.guess == symbols), self.mass_two * (self.two.guess == symbols)
+        own += from_one + from_two
+
+        reward_rate, new_guess = _REWARD / own.astype(np.float32), symbols << _WEIGHT_BITS | _WEIGHT_OF_NEW_GUESS
+        for order, contribution in ((self.one, from_one), (self.two, from_two)):
+            order.learn((contribution.astype(np.float32) * reward_rate).astype(np.int32), new_guess)
+        self.uncounted.append(self.last)
+        self.n_steps += 1
+        return below, own
 
     def _recount(self) -> None:
-        """Sum up the order-0 counts. Doing so only at growing intervals keeps each lookup at one step."""
-        counts = self.live_counts.astype(np.int32)
-        below = np.cumsum(counts, dtype=np.int32) - counts
-        self.count_base = below[self.first]
-        self.counted = (below - np.repeat(self.count_base, self.sizes)) << 16 | counts
-        self.n_counted = self.sizes + self.position
-        self.total = self.n_counted * _WEIGHT_ONE
-        self.by_count = None
-        self.next_recount += min(max(self.position, 64), 1024)
-
-
-def _nudged(weight: np.ndarray, hit: np.ndarray) -> np.ndarray:
-    return weight + ((hit * _MAX_CONTEXT_WEIGHT - weight) >> _LEARNING_SHIFT)
-
-
-def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
-    """Cut ids into blocks of `block_ids`, of which the last may be shorter, and code each."""
-    blocks = [ids[start : start + block_ids].astype("<u4") for start in range(0, len(ids), block_ids)]
-    if not blocks:
-        return []
-    alphabets, symbols = [], np.zeros((len(blocks), block_ids), np.int16)
-    symbol_of = np.empty(int(ids.max()) + 1, np.int16)
-    for lane, block in enumerate(blocks):
-        ordered = np.sort(block)
-        alphabet = ordered[np.append(True, ordered[1:] != ordered[:-1])]
-        symbol_of[alphabet] = np.arange(len(alphabet))
-        symbols[lane, : len(block)] = symbol_of.take(block)
-        alphabets.append(alphabet)
-
-    model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]), block_ids)
-    codes = _encode(model, np.ascontiguousarray(symbols.T))
-    return [
-        _HEADER.pack(len(block), zlib.crc32(block), len(packed)) + packed + code
-        for block, packed, code in zip(blocks, map(_pack_alphabet, alphabets), codes)
-    ]
-
-
-def decode_blocks(blocks: Sequence[bytes], block_ids: int) -> np.ndarray:
-    """The ids of any blocks, one block after the other. Each is held against its checksum."""
-    if not blocks:
-        return np.empty(0, "<u4")
+        """Renew order 0. Doing so only when the number of steps has doubled keeps each lookup in it at one step."""
+        self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
+        self.uncounted = []
+        self.own = (1 + self.counts * ((1 << self.count_bits) - len(self.counts)) // self.counts.sum()).astype(np.int32)
+        self.below = np.cumsum(self.own, dtype=np.int32) - self.own
+        self.by_frequency = np.repeat(np.arange(len(self.own), dtype=np.int32), self.own)
+
+
+def encode_block(ids: np.ndarray, lane_ids: int = 250) -> bytes:
+    """Code at least one id. Some thousands of lanes make it fast, and each costs about five bytes."""
+    ids = np.ascontiguousarray(ids, "<u4")
+    is_used = np.bincount(ids).astype(bool)
+    alphabet = np.flatnonzero(is_used)
+    if len(alphabet) > MAX_DISTINCT_IDS:
+        raise ValueError(f"a block holds at most {MAX_DISTINCT_IDS} distinct ids")
+    lane_ids = min(lane_ids, len(ids))
+    symbols = np.zeros(len(ids) + -len(ids) % lane_ids, np.int32)
+    symbols[: len(ids)] = (np.cumsum(is_used, dtype=np.int32) - 1)[ids]
+
+    lanes = symbols.reshape(-1, lane_ids)
+    n_digits, digits = _encode(_Mixture(len(alphabet), len(lanes)), lanes)
+    tables = zlib.compress(np.concatenate([n_digits, np.diff(alphabet, prepend=0)]).astype("<u4"), 1)
+    return _HEADER.pack(len(ids), lane_ids, len(tables), zlib.crc32(ids)) + tables + digits.tobytes()
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block, which are held against its checksum."""
     try:
-        lengths, checksums, packed_sizes = zip(*map(_HEADER.unpack_from, blocks))
-        bodies = [memoryview(block)[_HEADER.size :] for block in blocks]
-        alphabets = [_unpack_alphabet(body[:size]) for body, size in zip(bodies, packed_sizes)]
-        model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]), block_ids)
-        symbols = _decode(model, [body[size:] for body, size in zip(bodies, packed_sizes)], block_ids)
-        decoded = [alphabet.take(lane[:length]) for alphabet, lane, length in zip(alphabets, symbols, lengths)]
-    except (IndexError, ValueError, struct.error, zlib.error) as error:
+        n_ids, lane_ids, tables_size, checksum = _HEADER.unpack_from(block)
+        tables = np.frombuffer(zlib.decompress(block[_HEADER.size : _HEADER.size + tables_size]), "<u4")
+        n_digits, gaps = np.split(tables, [-(-n_ids // lane_ids)])
+        digits = np.frombuffer(block, "<u4", offset=_HEADER.size + tables_size)
+        steps = _decode(_Mixture(len(gaps), len(n_digits)), digits, n_digits, gaps.cumsum(dtype="<u4"), lane_ids)
+    except (ArithmeticError, IndexError, ValueError, struct.error, zlib.error) as error:
         raise CorruptBlockError(f"a block cannot be decoded: {error}") from error
-    if tuple(map(zlib.crc32, decoded)) != checksums:
+    ids = steps.T.ravel()[:n_ids]
+    if (len(ids), zlib.crc32(ids)) != (n_ids, checksum):
         raise CorruptBlockError("a block does not match its checksum")
-    return np.concatenate(decoded)
+    return ids
 
 
-def _encode(model: _Mixture, steps: np.ndarray) -> list[bytes]:
-    n_steps, n_lanes = steps.shape
+def _encode(model: _Mixture, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # A step emits at most one digit, and one more settles the final interval.
-    digits = np.zeros((n_steps + 1, n_lanes), np.uint32)
-    low, n_digits = np.zeros((2, n_lanes), np.int64)
-    width = np.full(n_lanes, _FULL_RANGE)
+    n_lanes, room = len(symbols), symbols.shape[1] + 1
+    digits, starts = np.empty(n_lanes * room, "<u4"), np.arange(n_lanes) * room
+    low, width, ends = np.zeros(n_lanes, np.int64), np.full(n_lanes, _FULL_RANGE), starts.copy()
 
     def emit(lanes: np.ndarray) -> None:
-        lows, places = low[lanes], n_digits[lanes]
-        digits[places, lanes] = lows >> _RANGE_FLOOR_BITS
-        n_digits[lanes] = places + 1
+        lows, places = low[lanes], ends[lanes]
+        digits[places] = lows >> _RANGE_FLOOR_BITS
+        ends[lanes] = places + 1
         low[lanes] = (lows << _DIGIT_BITS) & (_FULL_RANGE - 1)
         width[lanes] <<= _DIGIT_BITS
-        carrying = lows >= _FULL_RANGE
-        while carrying.any():
-            lanes, places = lanes[carrying], places[carrying] - 1
-            digits[places, lanes] = raised = digits[places, lanes] + 1
-            carrying = raised == 0
-
-    for step in steps:
-        unit = width // model.predict()
-        symbols = step + model.first
-        below, own = model.interval(symbols)
-        model.learn(symbols)
-        low += unit * below
-        np.multiply(unit, own, out=width)
+        carried = places[lows >= _FULL_RANGE] - 1
+        while len(carried):
+            digits[carried] += 1
+            carried = carried[digits[carried] == 0] - 1
+
+    for step in np.ascontiguousarray(symbols.T):
+        model.predict()
+        below, own = model.advance(step)
+        width >>= model.total_bits
+        low += width * below
+        width *= own
         emit((width < 1 << _RANGE_FLOOR_BITS).nonzero()[0])
     low += (1 << _RANGE_FLOOR_BITS) - 1
     emit(np.arange(n_lanes))
-    return [digits[:length, lane].astype("<u4").tobytes() for lane, length in enumerate(n_digits)]
+    return ends - starts, digits.reshape(n_lanes, room)[np.arange(room) < (ends - starts)[:, None]]
 
 
-def _decode(model: _Mixture, codes: Sequence[memoryview], n_steps: int) -> np.ndarray:
-    padded_lengths = np.array([len(code) // 4 + 1 for code in codes])
-    digits = np.frombuffer(bytes(4).join([*codes, b""]), "<u4")
+def _decode(model: _Mixture, digits: np.ndarray, n_digits: np.ndarray, ids: np.ndarray, n_steps: int) -> np.ndarray:
+    ends = np.cumsum(n_digits, dtype=np.int64)
+    digits, place = np.insert(digits, ends, 0), ends - n_digits + np.arange(len(ends))
     # The coder's window is not a whole number of digits, so each refill straddles two of them.
     refills = digits[:-1] << _RANGE_FLOOR_BITS | digits[1:] >> (_DIGIT_BITS - _RANGE_FLOOR_BITS)
-    place = np.cumsum(padded_lengths) - padded_lengths
     offset = digits[place].astype(np.int64) << _RANGE_FLOOR_BITS | refills[place]
-    width = np.full(len(codes), _FULL_RANGE)
+    width = np.full(len(ends), _FULL_RANGE)
 
-    steps = np.empty((n_steps, len(codes)), np.int16)
+    steps = np.empty((n_steps, len(ends)), ids.dtype)
     for step in steps:
-        unit = width // model.predict()
-        symbols = model.symbols_at(offset // unit)
-        below, own = model.interval(symbols)
-        model.learn(symbols)
-        step[:] = model.last
-        offset -= unit * below
-        np.multiply(unit, own, out=width)
+        model.predict()
+        width >>= model.total_bits
+        below, own = model.advance(model.symbols_at((offset // width).astype(np.int32)))
+        step[:] = ids.take(model.last)
+        offset -= width * below
+        width *= own
         lanes = (width < 1 << _RANGE_FLOOR_BITS).nonzero()[0]
         place[lanes] = places = place[lanes] + 1
         offset[lanes] = offset[lanes] << _DIGIT_BITS | refills[places]
         width[lanes] <<= _DIGIT_BITS
-    return np.ascontiguousarray(steps.T)
-
-
-def _pack_alphabet(alphabet: np.ndarray) -> bytes:
-    """The gaps between sorted ids, with their bytes grouped by significance, which makes the high ones vanish."""
-    gaps = alphabet.copy()
-    gaps[1:] -= alphabet[:-1]
-    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpack_alphabet(packed: memoryview) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<u4").cumsum(dtype="<u4")
+    return steps

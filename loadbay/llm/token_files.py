@@ -3,7 +3,7 @@
 A folder holds one file per range of documents and a Parquet `manifest` of them, which is written last. A file is a
 sequence of frames, and all numbers are little-endian:
 
-    header      magic, ids per block, documents, blocks, CRC-32 of the two tables that follow
+    header      magic, documents, blocks, CRC-32 of the two tables that follow
     documents   id, whether it is null, number of token ids
     block sizes in bytes
     blocks      the documents' ids one after the other, coded by `range_coder`
@@ -11,6 +11,7 @@ sequence of frames, and all numbers are little-endian:
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -24,30 +25,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import whole_text
-from loadbay.llm.range_coder import MAX_BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks
+from loadbay.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from loadbay.llm.task_files import TaskFolder, part_name
 from loadbay.llm.tokenizing import shared_encoder
 from loadbay.operators.ordering import running_total
 
 _MAGIC = b"IDS1"
-_HEADER = struct.Struct("<4sIIII")
+_HEADER = struct.Struct("<4sIII")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_ids", "<u4")])
 _MANIFEST = "file_name string, n_documents long, n_ids long"
-# A frame is coded at once. It needs about a thousand blocks to be fast, and ten times its text in memory.
+# A frame is tokenized at once, which takes about five times its text in memory.
 _FRAME_TEXT_BYTES = 24 << 20
 _ROW_BYTES = 16
 _DOCUMENTS_PER_BATCH = 512
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 4096) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 21) -> None:
     """Encode every text, append `end_id`, and write the ids to a new shared folder in ascending `doc_id` order.
 
     A null or empty text is the end id alone. Null ids come last, equal ids are ordered by a hash of the text, and a
     repeated row is written each time. Other columns are ignored, and an empty table gives an empty manifest.
-    `tokenizer_file` is a file of the `tokenizers` library, and need not be on the executors.
+    `tokenizer_file` is a file of the `tokenizers` library, and need not be on the executors. A block holds at most
+    `block_ids`; smaller ones confine damage more closely, but are slower and compress less.
     """
-    if not 0 < block_ids <= MAX_BLOCK_IDS:
-        raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     files = TaskFolder.create(docs.sparkSession, folder)
 
@@ -59,7 +59,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             for frame in _frames_of(chain([first], batches)):
                 ids, lengths = shared_encoder(definition.value).encode(frame["text"], end_id)
                 pa.default_memory_pool().release_unused()
-                _write_frame(stream, frame["doc_id"], lengths, encode_blocks(ids, block_ids), block_ids)
+                blocks = [encode_block(block) for block in np.array_split(ids, math.ceil(len(ids) / block_ids))]
+                _write_frame(stream, frame["doc_id"], lengths, blocks)
                 n_documents, n_ids = n_documents + len(lengths), n_ids + len(ids)
         yield pa.record_batch({"file_name": [name], "n_documents": [n_documents], "n_ids": [n_ids]})
 
@@ -109,12 +110,10 @@ def _frames_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held) if len(held) > 1 else held[0]
 
 
-def _write_frame(
-    stream: pa.NativeFile, doc_ids: pa.Array, lengths: np.ndarray, blocks: list[bytes], block_ids: int
-) -> None:
+def _write_frame(stream: pa.NativeFile, doc_ids: pa.Array, lengths: np.ndarray, blocks: list[bytes]) -> None:
     documents = np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_null(), lengths], _DOCUMENT)
     tables = documents.tobytes() + np.array([len(block) for block in blocks], "<u4").tobytes()
-    stream.write(_HEADER.pack(_MAGIC, block_ids, len(documents), len(blocks), zlib.crc32(tables)) + tables)
+    stream.write(_HEADER.pack(_MAGIC, len(documents), len(blocks), zlib.crc32(tables)) + tables)
     stream.writelines(blocks)
 
 
@@ -122,12 +121,12 @@ def _read_frame(stream: pa.NativeFile) -> tuple[np.ndarray, np.ndarray]:
     header = stream.read(_HEADER.size)
     if len(header) < _HEADER.size or not header.startswith(_MAGIC):
         raise CorruptBlockError("a frame is missing")
-    _, block_ids, n_documents, n_blocks, checksum = _HEADER.unpack(header)
+    _, n_documents, n_blocks, checksum = _HEADER.unpack(header)
     documents, block_sizes = stream.read(n_documents * _DOCUMENT.itemsize), stream.read(n_blocks * 4)
     if zlib.crc32(documents + block_sizes) != checksum:
         raise CorruptBlockError("the tables of a frame do not match their checksum")
-    blocks = [stream.read(size) for size in np.frombuffer(block_sizes, "<u4").tolist()]
-    return np.frombuffer(documents, _DOCUMENT), decode_blocks(blocks, block_ids)
+    blocks = [decode_block(stream.read(size)) for size in np.frombuffer(block_sizes, "<u4").tolist()]
+    return np.frombuffer(documents, _DOCUMENT), np.concatenate(blocks)
 
 
 def _document_rows(documents: np.ndarray, ids: np.ndarray, start: int) -> list[pa.RecordBatch]:

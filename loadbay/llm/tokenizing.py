@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 500
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_CALL = 200
 _PROBE = " It's  two\twords, 12 3\n\nAnd émore . "
 
 
@@ -21,7 +21,7 @@ class TextEncoder:
     """Encodes texts exactly as its tokenizer does without special tokens around them.
 
     A tokenizer that drops white space gives a text the ids of its words, one after the other. Each distinct word is
-    then encoded once and recent ones are remembered, which is many times faster than encoding every text.
+    then encoded once and remembered, which is many times faster than encoding every text.
     """
 
     def __init__(self, definition: str):
@@ -51,20 +51,22 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, which move to the front of the remembered ones."""
-        place = pc.index_in(self._words, words)
-        known = place.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(words)), known)
-        found = [self._word_ids.filter(place.is_valid())]
-        found += [self._encode_words(words.take(list(some)).to_pylist()) for some in batched(unknown, _WORDS_PER_CALL)]
-        word_ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, unknown])))
-
-        older = np.flatnonzero(place.is_null())[: max(0, _REMEMBERED_WORDS - len(words))]
-        self._words = pa.concat_arrays([words, self._words.take(older)])
-        self._word_ids = pa.concat_arrays([word_ids, self._word_ids.take(older)])
-        return word_ids
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
+        """The ids of distinct words. When memory is full its older half stays, which holds the frequent ones."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            n_kept = _REMEMBERED_WORDS // 2
+            self._words, self._word_ids = self._words[:n_kept], self._word_ids[:n_kept]
+        place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        remembered_at, known = np.full(len(words), -1), np.flatnonzero(place >= 0)
+        remembered_at[place[known]] = known
+
+        new_words = words.filter(remembered_at < 0)
+        remembered_at[remembered_at < 0] = len(self._words) + np.arange(len(new_words))
+        new_ids = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return self._word_ids.take(remembered_at)
+
+    def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
         """One call for many words costs half as much as a call for each. The offsets tell which ids are whose."""
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from loadbay.llm import queries, token_files, tokenizing
-from loadbay.llm.range_coder import MAX_BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks
+from loadbay.llm.range_coder import MAX_DISTINCT_IDS, CorruptBlockError, decode_block, encode_block
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import DOCUMENTS, id_order, prose
 
@@ -23,29 +23,25 @@ def tokenizer_file(name=queries.TOKENIZER_FILE):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(0, 5) | st.integers(0, 300_000), max_size=400), st.sampled_from([1, 2, 7, 64, 150]))
-def test_blocks_decode_to_what_was_encoded(ids, block_ids):
-    assert decode_blocks(encode_blocks(np.array(ids, np.uint32), block_ids), block_ids).tolist() == ids
+@given(st.lists(st.integers(0, 5) | st.integers(0, 300_000), min_size=1, max_size=400), st.sampled_from([1, 2, 7, 150]))
+def test_a_block_decodes_to_what_was_encoded(ids, lane_ids):
+    assert decode_block(encode_block(np.array(ids), lane_ids)).tolist() == ids
 
 
-def test_the_longest_blocks_hold_constant_distinct_and_random_ids():
-    drawn = np.random.default_rng(0).integers(0, 99, MAX_BLOCK_IDS)
-    ids = np.concatenate([np.full(MAX_BLOCK_IDS, 7), np.arange(MAX_BLOCK_IDS), drawn])
-    assert np.array_equal(decode_blocks(encode_blocks(ids, MAX_BLOCK_IDS), MAX_BLOCK_IDS), ids)
-
-
-def test_a_block_owes_nothing_to_its_neighbours():
-    ids = np.random.default_rng(1).zipf(1.3, 1000) % 50_000
-    blocks = encode_blocks(ids, 256)
-    assert encode_blocks(ids[256:512], 256) == blocks[1:2]
-    assert decode_blocks([blocks[3], blocks[1]], 256).tolist() == [*ids[768:], *ids[256:512]]
+@pytest.mark.parametrize(
+    "ids",
+    [np.full(1 << 20, 7), np.arange(MAX_DISTINCT_IDS), np.random.default_rng(0).zipf(1.2, 1 << 21) % 50_000],
+    ids=["constant", "distinct", "skewed"],
+)
+def test_large_blocks_decode_to_what_was_encoded(ids):
+    assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
 def test_each_order_of_context_pays_off():
     draw = np.random.default_rng(2)
 
     def bits_per_id(ids):
-        return 8 * len(encode_blocks(np.resize(ids, 2048), 2048)[0]) / 2048
+        return 8 * len(encode_block(np.resize(ids, 2048), 2048)) / 2048
 
     assert 5.9 < bits_per_id(draw.integers(0, 64, 2048)) < 6.5
     assert bits_per_id(draw.geometric(0.5, 2048)) < 2.5
@@ -55,11 +51,10 @@ def test_each_order_of_context_pays_off():
 
 
 def test_damage_anywhere_in_a_block_is_noticed():
-    ids = np.random.default_rng(3).integers(0, 40, 64)
-    (block,) = encode_blocks(ids, 64)
+    block = encode_block(np.random.default_rng(3).integers(0, 40, 64))
     for at in range(0, len(block) - 4, 3):
         with pytest.raises(CorruptBlockError):
-            decode_blocks([block[:at] + bytes([block[at] ^ 0x40]) + block[at + 1 : -4 if at < 4 else None]], 64)
+            decode_block(block[:at] + bytes([block[at] ^ 0x01]) + block[at + 1 :])
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
