@@ -1,7 +1,7 @@
 """Removes passages that an earlier document has too, by Rabin-Karp hashes of every window of words.
 
 There are as many windows as words, so a row for each would outweigh the corpus several times. Windows travel in packets
-instead, one per task batch and bucket of hashes, at about 11 bytes each. Every step first settles the repeats among the
+instead, one per task batch and bucket of hashes, at about 10 bytes each. Every step first settles the repeats among the
 windows it holds and passes on only those of the earliest document, so a passage that a third of the corpus shares makes
 no hot key. Where there are too many buckets to fill packets for, they are reached in two or more shuffles.
 
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,6 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from loadbay.llm.corpus import KEY, WORD, document_key, text_bytes, with_findings
@@ -32,22 +34,15 @@ from loadbay.workers import ship_package
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW = np.dtype([("hash", "<u8"), ("order_id", "<i8"), ("text_tag", "<i4"), ("start", "<i4")])
 _RUN = np.dtype([("order_id", "<i8"), ("text_tag", "<i4"), ("n_windows", "<i4")])
-# A row is either a packet of windows that are still open, or the `starts` of one document's repeated windows.
-_ROWS = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "hashes": pa.binary(),
-        "packed_starts": pa.binary(),
-        "packed_runs": pa.binary(),
-        "order_id": pa.int64(),
-        "text_tag": pa.int32(),
-        "starts": pa.list_(pa.int32()),
-    }
-)
+# Windows that are known to be repeats need no `hashes`. They have negative buckets while they travel among the others.
+_PACKETS = pa.schema({"bucket": pa.int64(), "hashes": pa.binary(), "starts": pa.binary(), "runs": pa.binary()})
+_STARTS = "order_id long, text_tag int, starts array<int>"
 _WORD = re.compile(WORD.encode())
 _TYPICAL_WORD_BYTES = 6
 _BUCKETS_PER_TASK = 4
 
+Step = Callable[..., Iterator[pa.RecordBatch]]
+
 
 def remove_repeated_passages(
     docs: DataFrame, window_words: int = 50, batch_windows: int = 1 << 20, max_fan_out: int = 4096
@@ -62,8 +57,7 @@ def remove_repeated_passages(
     them. Neither changes the result.
     """
     ship_package(docs.sparkSession)
-    repeats = _repeated_windows(docs, window_words, batch_windows, max_fan_out)
-    starts = repeats.groupBy(*KEY).agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = _repeated_starts(docs, window_words, _plan_exchange(docs, batch_windows, max_fan_out))
     findings = starts.select(*KEY, merge_windows(F.col("starts"), window_words).alias("finding"))
 
     def shortened(spans: Column) -> dict[str, Column]:
@@ -85,75 +79,102 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:-width]) * powers[width - 1 :]
 
 
-def _repeated_windows(docs: DataFrame, width: int, batch_windows: int, max_fan_out: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Exchange:
+    """How packets are brought together in buckets of about `batch_windows`, splitting `fan_out` ways per shuffle."""
+
+    batch_windows: int
+    fan_out: int
+    n_shuffles: int
+    n_tasks: int
+
+    def run(self, packets: DataFrame, split: Step, finish: Step, schema: StructType | str) -> DataFrame:
+        """Apply `split` to each bucket between two shuffles, and `finish` to each of the finest buckets."""
+        for level in range(2, self.n_shuffles + 1):
+            step = partial(_per_bucket, step=partial(split, n_buckets=self.fan_out**level))
+            pieces = packets.hint("rebalance", "bucket")
+            packets = pieces.sortWithinPartitions("bucket").mapInArrow(step, packets.schema)
+        whole = packets.repartitionById(self.n_tasks, F.pmod("bucket", self.n_tasks).cast("int"))
+        return whole.sortWithinPartitions("bucket").mapInArrow(partial(_per_bucket, step=finish), schema)
+
+
+def _plan_exchange(docs: DataFrame, batch_windows: int, max_fan_out: int) -> _Exchange:
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(2, n_cores, n_bytes // (_TYPICAL_WORD_BYTES * batch_windows))
     n_shuffles = math.ceil(math.log(n_buckets, max_fan_out))
     fan_out = math.ceil(n_buckets ** (1 / n_shuffles))
+    return _Exchange(batch_windows, fan_out, n_shuffles, max(n_cores, math.ceil(n_buckets / _BUCKETS_PER_TASK)))
 
-    schema = from_arrow_schema(_ROWS)
-    hash_texts = partial(_hash_texts, width=width, batch_windows=batch_windows, n_buckets=fan_out)
-    rows = docs.select(*document_key(), text_bytes().alias("text")).mapInArrow(hash_texts, schema)
-    for level in range(2, n_shuffles + 1):
-        split_further = partial(_count_buckets, batch_windows=batch_windows, n_buckets=fan_out**level)
-        rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket").mapInArrow(split_further, schema)
 
-    n_tasks = max(n_cores, n_buckets // _BUCKETS_PER_TASK)
-    whole_buckets = rows.repartitionById(n_tasks, F.pmod("bucket", n_tasks).cast("int")).sortWithinPartitions("bucket")
-    return whole_buckets.mapInArrow(partial(_count_buckets, batch_windows=batch_windows, n_buckets=None), schema)
+def _repeated_starts(docs: DataFrame, width: int, exchange: _Exchange) -> DataFrame:
+    """Windows meet by hash, where the repeats are found, and the repeats then meet by document."""
+    settle = partial(_settle, exchange=exchange)
+    texts = docs.select(*document_key(), text_bytes().alias("text"))
+    windows = texts.mapInArrow(
+        lambda batches: settle(_windows(batches, width), n_buckets=exchange.fan_out), from_arrow_schema(_PACKETS)
+    )
+    repeats = exchange.run(windows, settle, settle, windows.schema).withColumn("bucket", -1 - F.col("bucket"))
+    return exchange.run(repeats, partial(_split_repeats, exchange=exchange), _list_starts, _STARTS)
 
 
-def _hash_texts(
-    batches: Iterator[pa.RecordBatch], width: int, batch_windows: int, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    def windows() -> Iterator[np.ndarray]:
-        for batch in batches:
-            for order_id, text_tag, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
-                if len(words := text.as_py().split()) >= width:
-                    found = np.empty(len(words) - width + 1, _WINDOW)
-                    found["hash"] = rolling_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64), width)
-                    found["order_id"], found["text_tag"], found["start"] = order_id, text_tag, np.arange(len(found))
-                    yield found
+def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for order_id, text_tag, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+            if len(words := text.as_py().split()) >= width:
+                found = np.empty(len(words) - width + 1, _WINDOW)
+                found["hash"] = rolling_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64), width)
+                found["order_id"], found["text_tag"], found["start"] = order_id, text_tag, np.arange(len(found))
+                yield found
 
-    return _settle(windows(), batch_windows, n_buckets)
 
-
-def _count_buckets(
-    batches: Iterator[pa.RecordBatch], batch_windows: int, n_buckets: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Settle each bucket of rows sorted by bucket. Repeats found earlier have negative buckets, and pass through."""
+def _per_bucket(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.RecordBatch]:
+    """Apply a step to the windows of each bucket, given packets sorted by bucket. Negative buckets pass through."""
 
     def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
             buckets = np.maximum(batch["bucket"].to_numpy(), -1)
-            bounds = _run_bounds(buckets)
-            yield from ((buckets[low], batch[low:high]) for low, high in zip(bounds, bounds[1:]))
+            yield from ((buckets[low], batch[low:high]) for low, high in pairwise(_run_bounds(buckets)))
 
     for bucket, group in groupby(slices(), itemgetter(0)):
         parts = map(itemgetter(1), group)
-        if bucket < 0:
-            yield from parts
-        else:
-            yield from _settle((_unpack(row) for part in parts for row in part.to_pylist()), batch_windows, n_buckets)
+        yield from parts if bucket < 0 else step(_unpack(packet) for part in parts for packet in part.to_pylist())
 
 
-def _settle(arrivals: Iterable[np.ndarray], batch_windows: int, n_buckets: int | None) -> Iterator[pa.RecordBatch]:
-    """Report the windows that an earlier document has, and pass on the rest in `n_buckets` finer buckets.
+def _settle(arrivals: Iterable[np.ndarray], exchange: _Exchange, n_buckets: int = 0) -> Iterator[pa.RecordBatch]:
+    """Send off the windows that an earlier document has as repeats, and the rest in `n_buckets` buckets of hashes.
 
     Without `n_buckets` this is the last step, which holds on to the rest until it has seen all windows of the bucket.
     """
     still_open = np.empty(0, _WINDOW)
-    for batch in _batched(arrivals, batch_windows):
-        windows = np.frombuffer(b"".join([still_open, *batch]), _WINDOW)
+    for batch in _batched(arrivals, exchange.batch_windows):
+        windows = _joined([still_open, *batch])
         batch.clear()
         is_repeat = _has_earlier_document(windows)
-        if is_repeat.any():
-            yield _repeat_rows(windows.compress(is_repeat))
+        repeats, windows = windows.compress(is_repeat), windows.compress(~is_repeat)
+        if len(repeats):
+            yield _packets(repeats, -1 - _document_buckets(repeats, exchange.fan_out), with_hashes=False)
         if n_buckets:
-            yield _packets(windows, np.flatnonzero(~is_repeat), n_buckets)
+            yield _packets(windows, _buckets(windows["hash"], n_buckets), with_hashes=True)
         else:
-            still_open = windows.compress(~is_repeat)
+            still_open = windows
+
+
+def _split_repeats(arrivals: Iterable[np.ndarray], exchange: _Exchange, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    for repeats in map(_joined, _batched(arrivals, exchange.batch_windows)):
+        yield _packets(repeats, _document_buckets(repeats, n_buckets), with_hashes=False)
+
+
+def _list_starts(arrivals: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    repeats = _joined(arrivals)
+    repeats = repeats.take(np.lexsort([repeats[name] for name in KEY]))
+    bounds = _run_bounds(*(repeats[name] for name in KEY))
+    starts = pa.ListArray.from_arrays(bounds.astype(np.int32), repeats["start"].copy())
+    yield pa.record_batch({name: repeats[name][bounds[:-1]] for name in KEY} | {"starts": starts})
+
+
+def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), _WINDOW)
 
 
 def _batched(arrivals: Iterable[np.ndarray], batch_windows: int) -> Iterator[list[np.ndarray]]:
@@ -182,41 +203,38 @@ def _run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(columns[0])]])
 
 
-def _repeat_rows(windows: np.ndarray) -> pa.RecordBatch:
-    bounds = _run_bounds(*(windows[name] for name in KEY))
-    columns = {name: windows[name][bounds[:-1]] for name in KEY}
-    columns["bucket"] = -1 - ((columns["order_id"] ^ columns["text_tag"]) & 0x7FFFFFFF)
-    columns["starts"] = pa.ListArray.from_arrays(bounds.astype(np.int32), windows["start"].copy())
-    blank = {field.name: pa.nulls(len(bounds) - 1, field.type) for field in _ROWS}
-    return pa.record_batch(blank | columns, schema=_ROWS)
-
-
-def _packets(windows: np.ndarray, chosen: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    buckets = ((windows["hash"][chosen] >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    bounds = _run_bounds(buckets[order])
-    packets = [
-        {"bucket": int(buckets[order[low]]), **_pack(windows.take(chosen[order[low:high]]))}
-        for low, high in zip(bounds, bounds[1:])
-    ]
-    return pa.RecordBatch.from_pylist(packets, _ROWS)
-
-
-def _pack(windows: np.ndarray) -> dict[str, bytes]:
-    """Windows with each run of one document named once."""
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """In the smallest type that holds them, which sorts in linear time."""
+    return ((hashes >> 16) % n_buckets).astype(np.min_scalar_type(-n_buckets))
+
+
+def _document_buckets(windows: np.ndarray, n_buckets: int) -> np.ndarray:
+    return _buckets((windows["order_id"] ^ windows["text_tag"]).view(np.uint64) * _BASE, n_buckets)
+
+
+def _packets(windows: np.ndarray, buckets: np.ndarray, with_hashes: bool) -> pa.RecordBatch:
+    order, packets = np.argsort(buckets, kind="stable"), []
+    for low, high in pairwise(_run_bounds(buckets[order])):
+        own = windows.take(order[low:high])
+        hashes = own["hash"].tobytes() if with_hashes else None
+        packets.append({"bucket": int(buckets[order[low]]), "hashes": hashes, **_pack_places(own)})
+    return pa.RecordBatch.from_pylist(packets, _PACKETS)
+
+
+def _pack_places(windows: np.ndarray) -> dict[str, bytes]:
+    """Where windows start, with each run of one document named once."""
     bounds = _run_bounds(*(windows[name] for name in KEY))
     runs = np.empty(len(bounds) - 1, _RUN)
     runs["n_windows"] = np.diff(bounds)
     for name in KEY:
         runs[name] = windows[name][bounds[:-1]]
-    starts = _compress(windows["start"].copy())
-    return {"hashes": windows["hash"].tobytes(), "packed_starts": starts, "packed_runs": _compress(runs)}
+    return {"starts": _compress(windows["start"].copy()), "runs": _compress(runs)}
 
 
 def _unpack(packet: dict[str, bytes]) -> np.ndarray:
-    runs, hashes = _decompress(packet["packed_runs"], _RUN), np.frombuffer(packet["hashes"], _WINDOW["hash"])
-    windows = np.empty(len(hashes), _WINDOW)
-    windows["hash"], windows["start"] = hashes, _decompress(packet["packed_starts"], _WINDOW["start"])
+    runs, starts = _decompress(packet["runs"], _RUN), _decompress(packet["starts"], _WINDOW["start"])
+    windows = np.empty(len(starts), _WINDOW)
+    windows["hash"], windows["start"] = np.frombuffer(packet["hashes"], "<u8") if packet["hashes"] else 0, starts
     for name in KEY:
         windows[name] = np.repeat(runs[name], runs["n_windows"])
     return windows
