@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions.arrays import bind
-
 # A string, with its colon if it is a key; a number or a word; or a single bracket or comma.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+":?|[\w.+-]++|.'
 # Within a string: an escape, a run of printable ASCII, or a run of anything else.
@@ -24,10 +22,9 @@ def compact_json(value: Column, read_as_text: Column) -> Column:
 
 
 def json_to_text(compact: Column) -> Column:
-    """Compact JSON in the form that messages are stored in.
+    """Compact JSON without repeated keys in the form that messages are stored in.
 
     That is pure ASCII with lower-case escapes, with a space after each comma and colon that is not inside a string.
-    A key that an object has twice keeps its first place and its last value.
     """
 
     def rewrite(token: Column) -> Column:
@@ -38,57 +35,16 @@ def json_to_text(compact: Column) -> Column:
         )
         return F.concat(text, F.when((token == ",") | token.endswith(":"), " ").otherwise(""))
 
-    return F.array_join(F.transform(bind(compact, _tokens_that_count), rewrite), "")
-
-
-def _tokens(compact: Column) -> Column:
-    return F.regexp_extract_all(compact, F.lit(_TOKEN), 0)
-
-
-def _tokens_that_count(compact: Column) -> Column:
-    """The tokens of JSON, without the values that a later one with the same key overrides.
-
-    The variant parser drops those, but it also sorts keys and rewrites numbers. So it is given an outline in which
-    each value is its own position and each key that of its first use, and the tokens are picked by what remains.
-    """
-
-    def remaining(tokens: Column) -> Column:
-        def look_up(token: Column) -> Column:
-            return F.coalesce(F.try_element_at(tokens, F.btrim(token, F.lit('":')).try_cast("int")), token)
+    return F.array_join(F.transform(_tokens(compact), rewrite), "")
 
-        outline = bind(_names_by_object(tokens), lambda names: _outline(tokens, names))
-        has_repeats = F.size(_tokens(F.to_json(F.try_parse_json(compact)))) < F.size(tokens)
-        return F.when(has_repeats, F.transform(_tokens(F.to_json(F.parse_json(outline))), look_up)).otherwise(tokens)
 
-    return bind(_tokens(compact), remaining)
+def repeats_a_key(value: Column, compact: Column) -> Column:
+    """Whether a value's compact JSON has a key twice in one object, which its variant then has only once."""
+    return compact.contains("{") & (F.size(_tokens(F.to_json(value))) < F.size(_tokens(compact)))
 
 
-def _names_by_object(tokens: Column) -> Column:
-    """Each token prefixed with where its object begins, so that only keys of one object can be equal."""
-
-    def read(state: Column, token: Column) -> Column:
-        starts, names = state["starts"], state["names"]
-        open_objects = (
-            F.when(token == "{", F.array_prepend(starts, F.size(names)))
-            .when(token == "}", F.slice(starts, 2, F.size(starts)))
-            .otherwise(starts)
-        )
-        name = F.concat(F.get(starts, 0).cast("string"), token)
-        return F.struct(open_objects.alias("starts"), F.array_append(names, name).alias("names"))
-
-    nothing_read = F.struct(F.array(), F.array()).cast("struct<starts: array<int>, names: array<string>>")
-    return F.aggregate(tokens, nothing_read, read)["names"]
-
-
-def _outline(tokens: Column, names: Column) -> Column:
-    def stand_in(token: Column, index: Column) -> Column:
-        return (
-            F.when(token.endswith(":"), F.format_string('"%09d":', F.array_position(names, names[index])))
-            .when(token.isin(*"{}[],"), token)
-            .otherwise((index + 1).cast("string"))
-        )
-
-    return F.array_join(F.transform(tokens, stand_in), "")
+def _tokens(compact: Column) -> Column:
+    return F.regexp_extract_all(compact, F.lit(_TOKEN), 0)
 
 
 def _escape_non_ascii(string: Column) -> Column:

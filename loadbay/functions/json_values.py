@@ -42,6 +42,19 @@ def parse_strict_object(text: Column, fields: str) -> Column:
     return bind(F.from_json(wrapped, schema, _STRICT_OPTIONS), unseal)
 
 
+def parse_strict_records(text: Column, record: str) -> Column:
+    """The list of text that is exactly one JSON array of `record` structs, or else null. NaN needs no quotes."""
+    seal = F.xxhash64(text).cast("string")
+
+    def unseal(envelope: Column) -> Column:
+        is_whole = (envelope["_seal"] == seal) & (F.size(envelope["lists"]) == 1) & envelope["unreadable"].isNull()
+        return F.when(is_whole, F.get(envelope["lists"], 0))
+
+    wrapped = F.concat(F.lit('{"lists":['), text, F.lit('],"_seal":'), seal, F.lit("}"))
+    schema = f"lists array<array<{record}>>, _seal string, unreadable string"
+    return bind(F.from_json(wrapped, schema, _STRICT_OPTIONS | {"allowNonNumericNumbers": "true"}), unseal)
+
+
 def _sealed(text: Column) -> Column:
     """A JSON list of the text and its own hash.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One decimal number or "nan". A plain cast would also accept "1d", "0x1p3" and "infinity".
-_NUMERIC_TEXT = r"(?i)\A\s*(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan)\s*\z"
+NUMERIC_TEXT = r"\s*(?i:[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan)\s*"
 
 
 def number_or_null(value: Column, true_as: float | None = 1.0) -> Column:
@@ -16,7 +16,7 @@ def number_or_null(value: Column, true_as: float | None = 1.0) -> Column:
     kind = F.schema_of_variant(value)
     text = value.try_cast("string")
     return (
-        F.when(kind == "STRING", F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double")))
+        F.when(kind == "STRING", F.when(text.rlike(rf"\A{NUMERIC_TEXT}\z"), text.try_cast("double")))
         .when(kind == "BOOLEAN", F.when(value.try_cast("boolean"), true_as))
         .otherwise(value.try_cast("double"))
     )

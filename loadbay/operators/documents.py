@@ -5,7 +5,8 @@ A document looks like this, with values in milliseconds that pair with the times
     {"MetricDataResults": [{"Id": "home_paint", "Timestamps": ["2025-09-03T04:20:00Z"], "Values": [1875.5]}],
      "Messages": [{"Note": "any JSON"}]}
 
-Every step works on one document at a time inside the JVM, so any number of documents is decoded without a shuffle.
+Every step works on one document at a time, so any number of documents is decoded without a shuffle. They stay inside
+the JVM, but for the rare ones that need `json_fallback`.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.arrays import default_empty_array
+from loadbay.functions.arrays import bind, default_empty_array
 from loadbay.functions.free_form_dates import free_form_to_iso
-from loadbay.functions.json_text import compact_json, json_to_text
+from loadbay.functions.json_fallback import SHORTEST_OVERSIZED, reread_in_python
+from loadbay.functions.json_text import compact_json, json_to_text, repeats_a_key
 from loadbay.functions.json_values import (
     allow_repeated_keys,
     is_absent,
@@ -30,6 +32,7 @@ from loadbay.functions.numbers import is_finite, number_or_null
 from loadbay.functions.times import is_blank, is_iso_timestamp, iso_to_utc
 from loadbay.operators.scaling import spread_small_scan
 from loadbay.schemas import MAX_METRIC_ID_LENGTH
+from loadbay.workers import ship_package
 
 # A field is declared as a variant where its JSON type matters, which reading it as text or a number would hide.
 DOCUMENT_FIELDS = """
@@ -49,7 +52,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def parse_untyped(rows: DataFrame) -> DataFrame:
     """Add `document`, the variant of `json_content` whatever its shape, or null if that is not valid JSON."""
     allow_repeated_keys(rows.sparkSession)
-    return with_computed(rows, document=parse_strict_json(F.col("json_content")))
+    parsed = with_computed(rows, document=parse_strict_json(F.col("json_content")))
+    reread = _with_reread(parsed, F.col("document").isNull() & _may_be_oversized())
+    return reread.withColumn("document", F.coalesce("document", F.parse_json("reread.stand_in"))).drop("reread")
 
 
 def decode_documents(rows: DataFrame, *, free_form_dates: bool = False) -> DataFrame:
@@ -63,10 +68,12 @@ def decode_documents(rows: DataFrame, *, free_form_dates: bool = False) -> DataF
     - `long_id`: an `Id` that the daily table could not hold;
     - `bad_timestamp`: a timestamp that is neither blank nor ISO 8601. `free_form_dates` allows other common forms.
 
-    An ill-formed document has null `series`.
+    An ill-formed document has null `series`. A key that a message has twice keeps its first place and its last value.
     """
     allow_repeated_keys(rows.sparkSession)
-    parsed = with_computed(rows, document=_document()).withColumn("series", F.col("document.MetricDataResults"))
+    first_pass = _with_reread(with_computed(rows, as_parsed=_document()), _needs_rereading())
+    parsed = first_pass.withColumn("document", _reread_document()).drop("as_parsed")
+    parsed = parsed.withColumn("series", F.col("document.MetricDataResults"))
     if free_form_dates:
         parsed = _with_iso_timestamps(parsed)
     return (
@@ -78,9 +85,11 @@ def decode_documents(rows: DataFrame, *, free_form_dates: bool = False) -> DataF
     )
 
 
-def compact_messages() -> Column:
-    """The `messages` of a decoded document as compact JSON, with keys in the order they were written."""
-    return compact_json(F.col("messages"), F.from_json("json_content", "Messages string")["Messages"])
+def message_elements() -> Column:
+    """The stored text of each element of a decoded document's `messages`, or null if they are not a list."""
+    as_written = F.from_json(_compact_messages(F.col("messages")), "array<string>")
+    elements = F.zip_with(F.col("messages").try_cast("array<variant>"), as_written, compact_json)
+    return F.when(F.isnull("reread"), F.transform(elements, json_to_text)).otherwise(F.col("reread.notes"))
 
 
 def raw_json_scan(raw: DataFrame, *, free_form_dates: bool = False) -> DataFrame:
@@ -97,7 +106,7 @@ def explode_metrics(documents: DataFrame, *, keep_all: bool = False) -> DataFram
     explode = F.posexplode_outer if keep_all else F.posexplode
     exploded = documents.select("*", explode("series").alias("series_no", "one_series"))
     named = exploded.withColumn("one_series", _series_fields()).select("*", "one_series.*")
-    return named.drop("json_content", "series", "messages", "one_series")
+    return named.drop("json_content", "reread", "series", "messages", "one_series")
 
 
 def zip_explode(series: DataFrame) -> DataFrame:
@@ -126,6 +135,20 @@ def explode_readings(documents: DataFrame) -> DataFrame:
     return measured.withColumn("observed_at", _observed_at())
 
 
+def _with_reread(rows: DataFrame, wanted: Column) -> DataFrame:
+    """Add `reread`, which is null unless it is `wanted`. Only the texts of those rows are sent to Python."""
+    ship_package(rows.sparkSession)
+    return rows.withColumn("reread", reread_in_python(F.when(wanted, F.col("json_content"))))
+
+
+def _may_be_oversized() -> Column:
+    return F.octet_length("json_content") >= SHORTEST_OVERSIZED
+
+
+def _compact_messages(messages: Column) -> Column:
+    return compact_json(messages, F.from_json("json_content", "Messages string")["Messages"])
+
+
 def _with_iso_timestamps(parsed: DataFrame) -> DataFrame:
     def rewrite(series: Column) -> Column:
         return series.withField("Timestamps", F.transform(series["Timestamps"], free_form_to_iso))
@@ -143,9 +166,22 @@ def _document() -> Column:
     return F.coalesce(*[parse_strict_object(attempt, DOCUMENT_FIELDS) for attempt in (text, without_repeats)])
 
 
+@cache
+def _needs_rereading() -> Column:
+    is_refused = F.isnull("as_parsed") & _may_be_oversized() & parse_strict_json(F.col("json_content")).isNull()
+    messages = F.col("as_parsed.Messages")
+    has_object = F.to_json(messages).contains("{")
+    return is_refused | (has_object & bind(_compact_messages(messages), lambda text: repeats_a_key(messages, text)))
+
+
+@cache
+def _reread_document() -> Column:
+    return F.coalesce("as_parsed", parse_strict_object(F.col("reread.stand_in"), DOCUMENT_FIELDS))
+
+
 @cache
 def _message_text() -> Column:
-    return json_to_text(compact_messages())
+    return F.coalesce("reread.message", json_to_text(_compact_messages(F.col("messages"))))
 
 
 @cache
@@ -160,7 +196,7 @@ def _fault() -> Column:
         return F.exists(series["Timestamps"], lambda text: ~(is_blank(text) | is_iso_timestamp(text)))
 
     # The declared schema cannot tell why a document gave no series. Only those few are parsed again without one.
-    untyped = parse_strict_json(F.col("json_content"))
+    untyped = parse_strict_json(F.coalesce("reread.stand_in", "json_content"))
     has_null_results = F.col("series").isNull() & json_field(untyped, "MetricDataResults").isNotNull()
     return (
         F.when(F.col("document").isNull(), F.when(untyped.isNull(), "invalid_json").otherwise("bad_shape"))

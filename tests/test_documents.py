@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 import random
+import time
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from loadbay.operators.documents import decode_documents, explode_points, explode_readings, raw_json_scan
 from loadbay.operators.rollup import daily_rollup, dated_for_run, history_totals
 from loadbay.schemas import RAW_DOCUMENTS
@@ -124,6 +130,35 @@ def test_very_long_series_and_messages_are_processed_whole(frame):
     assert decoded(frame, document(Messages=[note])).first().message == '["' + '\\u00e9 \\"x\\", ' * 30_000 + '"]'
 
 
-def test_documents_beyond_the_parsers_limits_are_set_aside_without_failing_the_job(frame):
-    nested, long_number = '{"Messages": ' + "[" * 5000 + "]" * 5000 + "}", '{"x": ' + "9" * 5000 + "}"
-    assert_rows(decoded(frame, nested, long_number).select("fault", "message"), [("invalid_json", "[]")] * 2)
+BEYOND_THE_JVM_PARSER = {
+    "depth": "[" * 30_000 + "]" * 30_000,
+    "number": "9" * 5000,
+    "key": '{"' + "k" * 60_000 + '": 1}',
+    "string": '"' + "s" * 21_000_000 + '"',
+}
+
+
+@pytest.mark.parametrize("limit", BEYOND_THE_JVM_PARSER)
+def test_valid_documents_beyond_the_limits_of_the_jvm_parser_are_decoded_whole(frame, limit):
+    text = document(series("m", [A], [5, "6"]), Messages=["?"]).replace('"?"', BEYOND_THE_JVM_PARSER[limit])
+    documents = decoded(frame, text).withColumn("message", F.md5("message"))
+    digest = hashlib.md5(f"[{BEYOND_THE_JVM_PARSER[limit]}]".encode()).hexdigest()
+    assert_rows(explode_points(documents).select("value_ms", "message"), [(5.0, digest), (6.0, digest)])
+
+
+def test_oversized_documents_are_judged_like_any_other(frame):
+    deep, zeros = BEYOND_THE_JVM_PARSER["depth"], "0" * 50_000
+    faults = {deep: "bad_shape", deep[:-1]: "invalid_json", f'{{"x": {deep}}} x': "invalid_json"}
+    faults[document(series("m" * 50_000, [], []), x="?").replace('"?"', deep)] = "long_id"
+    assert_rows(decoded(frame, *faults).select("json_content", "fault"), faults.items())
+
+    long_values = document(series("m", [], ["?", f" 2.5{zeros} ", "!"])).replace('"?"', f"1.5{zeros}")
+    points = explode_points(decoded(frame, long_values.replace('"!"', f"-1{zeros}")))
+    assert_rows(points.select("value_ms"), [(1.5,), (2.5,), (-math.inf,)])
+
+
+def test_a_large_message_with_a_repeated_key_takes_linear_time(frame):
+    text = '{"Messages": [{"b": 1, "a": 2, "b": 3}, ' + ", ".join(['{"z": [1.5, "é"], "a": null}'] * 35_000) + "]}"
+    start = time.monotonic()
+    assert decoded(frame, text).select("message").first().message == json.dumps(json.loads(text)["Messages"])
+    assert time.monotonic() - start < 60
