@@ -14,8 +14,17 @@ _MONTH_NAME = (
     "|SEP(?:T|TEMBER)?|OCT(?:OBER)?|NOV(?:EMBER)?|DEC(?:EMBER)?)"
 )
 _WEEKDAY_NAME = "(?:MON|TUES?|WED(?:NES)?|THU(?:RS)?|FRI|SAT(?:UR)?|SUN)(?:DAY)?"
-_FILLER = rf"^\s*{_WEEKDAY_NAME}\b|(?<=\d)(?:ST|ND|RD|TH)\b|\b(?:AT|OF)\b|,"
+_FILLER = rf"\b{_WEEKDAY_NAME}\b|(?<=\d)(?:ST|ND|RD|TH)\b|\b(?:AT|OF)\b|,"
+_CLOCK = r"\d\d?(?::\d\d(?::\d\d(?:\.\d+)?)?(?: *[AP]M)?| *[AP]M)"
 
+# Rewrites that leave a date followed by a clock, without the words and punctuation that carry no meaning.
+_TIDYING = [
+    (r"(:\d\d:\d\d),(\d)", "$1.$2"),
+    (r"([AP])\.M\.", "$1M"),
+    (_FILLER, " "),
+    (rf"^ *({_CLOCK}) +(.+)", "$2 $1"),
+    ("^ +| +$", ""),
+]
 # Ways to write a date, each with its rewrite to year|month|day|. The first that matches applies, so the month
 # comes first in 04/05/2025, and the day only where it cannot be a month.
 _DATE_FORMS = [
@@ -27,6 +36,8 @@ _DATE_FORMS = [
     (rf"^(\d\d?)[-/. ]*{_MONTH_NAME}[-/. ]*(\d{{4}}|\d\d)\b", "$3|$2|$1|"),
     (rf"^{_MONTH_NAME} +(\d\d?) +(\d\d?:.*?) +(\d{{4}})$", "$4|$1|$2|$3"),
     (rf"^{_MONTH_NAME}[-/. ]+(\d\d?)[-/. ]+(\d{{4}}|\d\d)\b", "$3|$1|$2|"),
+    (rf"^{_MONTH_NAME}[-/. ]+(\d{{4}})$", "$2|$1|1|"),
+    (r"^(\d{4})-(\d\d)$", "$1|$2|1|"),
 ]
 _FIELDS = ["year", "month", "day", "hour", "minute", "second", "half_day", "sign", "offset_hours", "offset_minutes"]
 _DATE_AND_TIME = (
@@ -40,10 +51,11 @@ _CENTURY_PIVOT = 69
 def free_form_to_iso(text: Column) -> Column:
     """Rewrite a timestamp such as `3 Apr 2025 10:15` or `04/03/2025 9:05 pm +07:00` as ISO 8601.
 
-    A date without a time means midnight, and no offset means UTC. Text that names no real time is left as it is.
+    No day means the first of the month, no time midnight, and no offset UTC. Text that names no real time is left as
+    it is.
     """
-    written = F.trim(F.regexp_replace(F.upper(text), _FILLER, " "))
-    for form, rewrite in _DATE_FORMS:
+    written = F.upper(text)
+    for form, rewrite in _TIDYING + _DATE_FORMS:
         written = F.regexp_replace(written, form, rewrite)
     moment = bind(written, _read_fields)
     return F.when(is_blank(text) | is_iso_timestamp(text), text).otherwise(F.coalesce(moment.cast("string"), text))

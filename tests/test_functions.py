@@ -100,6 +100,12 @@ def test_free_form_timestamps_are_understood(check):
         **dict.fromkeys(minutes, minute),
         "31/07/2025 12:05 AM": datetime(2025, 7, 31, 0, 5),
         "Sept. 9 1999 9:05:01.5 pm -03:30": datetime(1999, 9, 10, 0, 35, 1, 500000),
+        "10:15 31 Jul 2025": datetime(2025, 7, 31, 10, 15),
+        "9:05 pm Thu, July 31, 2025": datetime(2025, 7, 31, 21, 5),
+        "July 31, 2025 8:00 p.m.": datetime(2025, 7, 31, 20),
+        "2025-07-31 20:00:00,123": datetime(2025, 7, 31, 20, 0, 0, 123000),
+        "July 2025": datetime(2025, 7, 1),
+        " 2025-07 ": datetime(2025, 7, 1),
         "August 1 2025 12pm": datetime(2025, 8, 1, 12),
         "2025-04-03T10:15:00+07:00": datetime(2025, 4, 3, 3, 15),
         "": None,
