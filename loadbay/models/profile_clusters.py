@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import LOCAL_ZONE, local_hour
+from loadbay.operators.copies import mean_of_copies
 from loadbay.sources.stages import pin
 
 PERIODS = ["night", "morning", "afternoon", "evening"]
 
-_MAX_PASSES = 100
 _SETTLED_SHARE = 0.99
 _TOLERANCE = 1e-12
 
@@ -18,34 +18,35 @@ _TOLERANCE = 1e-12
 def day_profiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each metric's mean per quarter of the local day, relative to its overall mean, if it has all four."""
     period = F.floor(local_hour("observed_at", zone) / (24 // len(PERIODS)))
-    overall_mean = F.when(F.avg("value_ms") > 0, F.avg("value_ms"))
+    value = F.col("value_ms")
+    overall_mean = F.when(mean_of_copies(readings, value) > 0, mean_of_copies(readings, value))
     relative_means = [
-        (F.avg(F.when(F.col("period") == number, F.col("value_ms"))) / overall_mean).alias(name)
+        (mean_of_copies(readings, F.when(F.col("period") == number, value)) / overall_mean).alias(name)
         for number, name in enumerate(PERIODS)
     ]
     return readings.withColumn("period", period).groupBy("id").agg(*relative_means).dropna()
 
 
-def cluster_profiles(profiles: DataFrame) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, max_passes: int = 1000) -> DataFrame:
     """Add a `cluster_no` from 0 to 3 by k-means, until 99% of the metrics are nearest to their own cluster's mean.
 
     It starts from the metrics grouped by their slowest period. That makes the result repeatable, and at least as
     tight as that obvious grouping, neither of which the random start of Spark's `KMeans` ensures. Each pass is one
-    aggregation that returns a row per cluster.
+    aggregation that returns a row per cluster. Clusters that have not settled after `max_passes` are an error.
     """
     pinned = pin(profiles)
     profile = F.array(*PERIODS)
     cluster = (F.array_position(profile, F.array_max(profile)) - 1).cast("int")
     centres, _ = _centres(pinned.rows, cluster, F.lit(True))
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         distances = F.array(*[_squared_distance(centres.get(number)) for number in range(len(PERIODS))])
         nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
         is_settled = F.get(distances, cluster) <= F.array_min(distances) + _TOLERANCE
         centres, n_settled = _centres(pinned.rows, nearest, is_settled)
         if n_settled >= _SETTLED_SHARE * pinned.n_rows:
-            break
+            return pinned.rows.withColumn("cluster_no", cluster)
         cluster = nearest
-    return pinned.rows.withColumn("cluster_no", cluster)
+    raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
 
 
 def _centres(profiles: DataFrame, cluster: Column, is_settled: Column) -> tuple[dict[int, list[float]], int]:

@@ -26,11 +26,12 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     aggregates: Mapping[str, Column] | None = None,
     max_values_per_task: int = MAX_VALUES_PER_TASK,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """One row per group, with linearly interpolated quantiles of `value`, which must not be null.
 
     Equal values are combined first. `aggregates` are further results, stated over those combined rows, in which
-    `weight` tells how often the value occurred.
+    `weight` tells how often the value occurred, each row counting `weight` times.
 
     Spark's `percentile` holds all distinct values of a group in the memory of one task, so it is used only for groups
     with at most `max_values_per_task` of them. Larger groups are ranked across many tasks, with the same result.
@@ -41,7 +42,7 @@ def exact_quantiles(
         found = F.percentile(value, list(quantiles.values()), F.col("weight"))
         return values.groupBy(*keys).agg(*[found[i].alias(name) for i, name in enumerate(quantiles)], *others)
 
-    weighted = pin(rows.groupBy(*keys, value).agg(F.count("*").alias("weight")))
+    weighted = pin(rows.groupBy(*keys, value).agg(F.sum(F.lit(weight)).alias("weight")))
     if weighted.n_rows <= max_values_per_task:
         return in_memory(weighted.rows)
 

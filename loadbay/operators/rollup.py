@@ -18,6 +18,7 @@ from loadbay import schemas
 from loadbay.functions.numbers import ms_to_minutes, nan_to_null
 from loadbay.functions.times import LOCAL_ZONE, instant, local_date
 from loadbay.operators.cleaning import drop_null_keys
+from loadbay.operators.copies import count_copies, last_landing, mean_of_copies, n_copies
 from loadbay.operators.documents import explode_points
 from loadbay.schemas import DAY_KEY
 
@@ -42,14 +43,14 @@ def point_minutes() -> Column:
     return ms_to_minutes(F.coalesce("value_ms", F.lit(0.0)))
 
 
-def mean_skipping_nan(value: Column | str) -> Column:
+def mean_skipping_nan(points: DataFrame, value: str) -> Column:
     """An aggregate for the mean of the values other than NaN. Only NaN gives NaN."""
-    return F.coalesce(F.avg(nan_to_null(value)), F.lit(math.nan))
+    return F.coalesce(mean_of_copies(points, nan_to_null(value)), F.lit(math.nan))
 
 
 def daily_mean(points: DataFrame, keys: Sequence[str] = DAY_KEY, value: str = "load_time") -> DataFrame:
     """The plain mean of `value` per key. Zeros and repeated points count, and NaN is skipped."""
-    return points.groupBy(*keys).agg(mean_skipping_nan(value).alias(value))
+    return points.groupBy(*keys).agg(mean_skipping_nan(points, value).alias(value))
 
 
 def distinct_concat(points: DataFrame, keys: Sequence[str], text: str, order: Column | str) -> DataFrame:
@@ -75,11 +76,6 @@ def point_totals(points: DataFrame, order: Column | str, *more_keys: Column | st
     )
 
 
-def n_copies(rows: DataFrame) -> Column:
-    """How many landed copies a row stands for, which is more than one only in a compacted raw table."""
-    return F.coalesce("n_copies", F.lit(1)) if "n_copies" in rows.columns else F.lit(1)
-
-
 def combine_totals(totals: DataFrame) -> DataFrame:
     """Reduce the totals of many loads to one row per metric, day and message."""
     return totals.groupBy(*DAY_KEY, "message").agg(
@@ -111,8 +107,8 @@ def history_totals(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         {"runtime_date": local_date("observed_at", zone), "load_time": point_minutes()}
     )
     skipped_id = F.when(F.col("fault").isNotNull(), F.col("raw_id")).alias("skipped_id")
-    n_points = F.sum(F.when(F.col("series_no").isNotNull(), n_copies(points)).otherwise(0))
-    return point_totals(points, "raw_id", skipped_id, "fault", n_points=n_points, last_loaded_at=F.max("loaded_at"))
+    n_points, last_loaded_at = count_copies(points, F.col("series_no").isNotNull()), F.max(last_landing(points))
+    return point_totals(points, "raw_id", skipped_id, "fault", n_points=n_points, last_loaded_at=last_loaded_at)
 
 
 def dated_for_run(totals: DataFrame, run_ts: datetime, zone: str = LOCAL_ZONE) -> DataFrame:

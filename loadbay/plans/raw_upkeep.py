@@ -32,7 +32,7 @@ def quarantine_documents(raw: StoredTable, quarantine: StoredTable, *, free_form
 
 
 def compact_history(raw: StoredTable) -> RunReport:
-    """Keep one row per file name and content: its first copy, the number of copies, and the id and time of the last.
+    """Keep one row per file name and content: its first copy, with the number, ids and times that the copies span.
 
     Copies are combined before the shuffle, so a document that was landed a million times travels once per task.
     """
@@ -44,6 +44,7 @@ def compact_history(raw: StoredTable) -> RunReport:
             F.min_by("loaded_at", "id").alias("loaded_at"),
             F.max(F.coalesce("last_id", "id")).alias("last_id"),
             F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies"),
+            F.min(F.coalesce("first_loaded_at", "loaded_at")).alias("first_loaded_at"),
             F.max(F.coalesce("last_loaded_at", "loaded_at")).alias("last_loaded_at"),
         )
     )

@@ -8,20 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.arrays import length_or_zero
-from loadbay.functions.json_text import compact_json, json_to_text
 from loadbay.functions.json_values import json_field, json_type
 from loadbay.functions.numbers import nan_to_null
 from loadbay.functions.times import LOCAL_ZONE, date_or_run_date
+from loadbay.operators.copies import count_copies, first_landing, last_copy_id, last_landing, mean_of_copies, n_copies
 from loadbay.operators.documents import (
-    compact_messages,
     decode_documents,
     explode_metrics,
     explode_points,
+    message_elements,
     parse_untyped,
     raw_json_scan,
     with_computed,
 )
-from loadbay.operators.rollup import mean_skipping_nan, point_minutes
+from loadbay.operators.rollup import daily_rollup, dated_for_run, history_totals, mean_skipping_nan, point_minutes
 from loadbay.operators.scaling import spread_small_scan
 from loadbay.schemas import DAY_KEY
 from loadbay.sources.json_files import has_json_suffix
@@ -42,12 +42,12 @@ def preview_load(
 
     All five counts are 0 if one of the `files` is ill-formed, because the load would then be refused.
     """
-    new_documents = files.select("json_content", F.lit(True).alias("is_new"))
-    documents = new_documents.union(raw.select("json_content", F.lit(False)))
+    new_documents = files.select("json_content", F.lit(True).alias("is_new"), F.lit(1).alias("n_copies"))
+    documents = new_documents.union(raw.select("json_content", F.lit(False), n_copies(raw)))
     points = explode_points(decode_documents(spread_small_scan(documents)), keep_all=True)
     opens_new_file = F.col("is_new") & (F.coalesce("series_no", F.lit(0)) == 0) & (F.col("point_no") == 0)
     days = points.groupBy("id", date_or_run_date("observed_at", run_ts, zone).alias("runtime_date")).agg(
-        F.count("series_no").alias("n_points"),
+        count_copies(points, F.isnotnull("series_no")).alias("n_points"),
         F.count_if(opens_new_file).alias("n_files"),
         F.count_if(opens_new_file & F.col("fault").isNotNull()).alias("n_bad"),
     )
@@ -69,15 +69,37 @@ def default_impact(raw: DataFrame, run_ts: datetime, zone: str = LOCAL_ZONE) ->
     points = explode_points(raw_json_scan(raw)).dropna(subset="id").withColumn("minutes", point_minutes())
     is_undated, is_zeroed = F.col("observed_at").isNull(), F.col("value_ms").isNull()
     return points.groupBy("id", date_or_run_date("observed_at", run_ts, zone).alias("runtime_date")).agg(
-        F.count("*").alias("n_points"),
-        F.count_if(is_undated).alias("n_undated"),
-        F.count_if(is_zeroed).alias("n_zeroed"),
-        F.count_if(F.isnan("minutes")).alias("n_nan"),
-        mean_skipping_nan("minutes").alias("load_time"),
-        F.avg(F.when(~is_undated & ~is_zeroed, nan_to_null("minutes"))).alias("measured_load_time"),
+        count_copies(raw).alias("n_points"),
+        count_copies(raw, is_undated).alias("n_undated"),
+        count_copies(raw, is_zeroed).alias("n_zeroed"),
+        count_copies(raw, F.isnan("minutes")).alias("n_nan"),
+        mean_skipping_nan(raw, "minutes").alias("load_time"),
+        mean_of_copies(raw, F.when(~is_undated & ~is_zeroed, nan_to_null("minutes"))).alias("measured_load_time"),
     )
 
 
+def reconcile_days(
+    raw: DataFrame, daily: DataFrame, last_run: datetime, zone: str = LOCAL_ZONE, tolerance: float = 1e-6
+) -> DataFrame:
+    """Each metric and day that has points or a stored row, with both mean load times and a `finding`.
+
+    That is `not_stored`, `no_points`, `agrees` (both NaN, or at most `tolerance` minutes apart) or else `differs`.
+    Points without a timestamp fall on the date of the last run.
+    """
+    totals = dated_for_run(history_totals(raw_json_scan(raw).withColumn("message", F.lit("")), zone), last_run, zone)
+    landed = daily_rollup(totals, n_points=F.sum("n_points")).withColumnRenamed("load_time", "history_load_time")
+    stored = daily.select(*DAY_KEY, F.col("load_time").alias("stored_load_time"), F.lit(True).alias("is_stored"))
+    ours, theirs = F.col("history_load_time"), F.col("stored_load_time")
+    finding = (
+        F.when(F.isnull("is_stored"), "not_stored")
+        .when(F.isnull("n_points"), "no_points")
+        .when((ours == theirs) | (F.abs(ours - theirs) <= tolerance), "agrees")
+        .otherwise("differs")
+    )
+    paired = landed.join(stored, DAY_KEY, "full_outer")
+    return paired.select(*DAY_KEY, F.zeroifnull("n_points").alias("n_points"), ours, theirs, finding.alias("finding"))
+
+
 def series_audit(raw: DataFrame) -> DataFrame:
     """Nameless, empty and ragged series, counted by their label and status code."""
     n_timestamps, n_values = length_or_zero("timestamps"), length_or_zero("values")
@@ -85,12 +107,12 @@ def series_audit(raw: DataFrame) -> DataFrame:
         explode_metrics(raw_json_scan(raw))
         .groupBy("label", "status_code")
         .agg(
-            F.count("*").alias("n_series"),
-            F.count_if(F.col("id").isNull()).alias("n_without_id"),
-            F.count_if(n_timestamps + n_values == 0).alias("n_empty"),
-            F.count_if(n_timestamps != n_values).alias("n_ragged"),
-            F.sum(F.greatest(n_timestamps - n_values, F.lit(0))).alias("surplus_timestamps"),
-            F.sum(F.greatest(n_values - n_timestamps, F.lit(0))).alias("surplus_values"),
+            count_copies(raw).alias("n_series"),
+            count_copies(raw, F.col("id").isNull()).alias("n_without_id"),
+            count_copies(raw, n_timestamps + n_values == 0).alias("n_empty"),
+            count_copies(raw, n_timestamps != n_values).alias("n_ragged"),
+            F.sum(F.greatest(n_timestamps - n_values, F.lit(0)) * n_copies(raw)).alias("surplus_timestamps"),
+            F.sum(F.greatest(n_values - n_timestamps, F.lit(0)) * n_copies(raw)).alias("surplus_values"),
         )
     )
 
@@ -113,32 +135,27 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     series_keys = F.array_distinct(F.flatten(F.transform(series, lambda value: keys_of(value, "series"))))
     return (
         parse_untyped(spread_small_scan(raw))
-        .select("loaded_at", F.inline(F.concat(keys_of(F.col("document"), "document"), series_keys)))
+        .select("*", F.inline(F.concat(keys_of(F.col("document"), "document"), series_keys)))
         .groupBy("found_in", "key_name", "json_type")
         .agg(
-            F.count("*").alias("n_documents"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
+            count_copies(raw).alias("n_documents"),
+            F.min(first_landing(raw)).alias("first_loaded_at"),
+            F.max(last_landing(raw)).alias("last_loaded_at"),
         )
     )
 
 
 def message_catalog(raw: DataFrame) -> DataFrame:
     """Each distinct element of the `Messages` lists, with the documents and metrics that it touches."""
-    elements = F.zip_with(
-        F.col("messages").try_cast("array<variant>"), F.from_json(compact_messages(), "array<string>"), compact_json
-    )
-    documents = with_computed(
-        raw_json_scan(raw).where(F.col("fault").isNull()), notes=F.array_distinct(F.transform(elements, json_to_text))
-    )
+    documents = with_computed(raw_json_scan(raw).where(F.isnull("fault")), notes=F.array_distinct(message_elements()))
     # Documents with the same messages are combined before each message is paired with their metrics.
     per_metric = (
         explode_metrics(documents.where(F.array_size("notes") > 0), keep_all=True)
         .groupBy("notes", "id")
         .agg(
-            F.count_if(F.coalesce("series_no", F.lit(0)) == 0).alias("n_documents"),
+            count_copies(raw, F.coalesce("series_no", F.lit(0)) == 0).alias("n_documents"),
             F.min("raw_id").alias("first_raw_id"),
-            F.max("raw_id").alias("last_raw_id"),
+            F.max(last_copy_id(raw)).alias("last_raw_id"),
         )
     )
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import ms_to_minutes
 from loadbay.functions.times import LOCAL_ZONE, local_date, local_hour, seconds_between
+from loadbay.operators.copies import count_copies, first_landing, last_copy_id, mean_of_copies, n_copies
 from loadbay.operators.quantiles import exact_quantiles
 from loadbay.schemas import DAY_KEY
 
@@ -22,8 +23,11 @@ MONTHLY_CYCLE_HOURS = 31 * 24
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One value per metric and instant, the last one landed, with how many readings and values there were."""
+    # As one number rather than a struct, the position is aggregated by hashing instead of by sorting every reading.
+    in_document = F.shiftleft(F.col("series_no").cast("long"), 30) + F.col("point_no")
+    position = last_copy_id(readings).cast("decimal(19,0)") * (1 << 60) + in_document
     per_value = readings.groupBy("id", "observed_at", "value_ms").agg(
-        F.count("*").alias("n_readings"), F.max(F.struct("raw_id", "series_no", "point_no")).alias("position")
+        count_copies(readings).alias("n_readings"), F.max(position).alias("position")
     )
     return per_value.groupBy("id", "observed_at").agg(
         F.max_by("value_ms", "position").alias("value_ms"),
@@ -35,10 +39,11 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 def daily_means_by_zone(readings: DataFrame, zones: Sequence[str] = REPORTING_ZONES) -> DataFrame:
     """The mean load time per metric and calendar day of each of several time zones, from one pass."""
     days = [column for zone in zones for column in (F.lit(zone), local_date("observed_at", zone))]
+    mean = ms_to_minutes(mean_of_copies(readings, F.col("value_ms")))
     return (
-        readings.select("id", "value_ms", F.stack(F.lit(len(zones)), *days).alias("time_zone", "runtime_date"))
+        readings.select("*", F.stack(F.lit(len(zones)), *days).alias("time_zone", "runtime_date"))
         .groupBy("time_zone", *DAY_KEY)
-        .agg(F.count("*").alias("n_readings"), ms_to_minutes(F.avg("value_ms")).alias("load_time"))
+        .agg(count_copies(readings).alias("n_readings"), mean.alias("load_time"))
     )
 
 
@@ -48,14 +53,14 @@ def daily_percentiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         {"runtime_date": local_date("observed_at", zone), "minutes": ms_to_minutes(F.col("value_ms"))}
     )
     others = {"n_readings": F.sum("weight"), "max_load_time": F.max("minutes")}
-    figures = exact_quantiles(values, DAY_KEY, "minutes", PERCENTILES, others)
+    figures = exact_quantiles(values, DAY_KEY, "minutes", PERCENTILES, others, weight=n_copies(readings))
     return figures.select(*DAY_KEY, "n_readings", *PERCENTILES, "max_load_time")
 
 
 def hour_profile(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each metric's mean load time per local hour of the day, and how that compares with its overall mean."""
     hours = readings.groupBy("id", local_hour("observed_at", zone).alias("local_hour")).agg(
-        F.count("*").alias("n_readings"), F.sum("value_ms").alias("total_ms")
+        count_copies(readings).alias("n_readings"), F.sum(F.col("value_ms") * n_copies(readings)).alias("total_ms")
     )
     all_hours = Window.partitionBy("id")
     mean = F.col("total_ms") / F.col("n_readings")
@@ -67,7 +72,8 @@ def hour_profile(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def lateness_profile(readings: DataFrame, late_after_hours: float = MONTHLY_CYCLE_HOURS) -> DataFrame:
     """Per metric, how many hours pass between an instant and the first landing of a reading for it."""
     lags = (
-        readings.dropna(subset="loaded_at")
+        readings.withColumn("loaded_at", first_landing(readings))
+        .dropna(subset="loaded_at")
         .groupBy("id", "observed_at")
         .agg((seconds_between(F.col("observed_at"), F.min("loaded_at")) / 3600).alias("lag"))
     )

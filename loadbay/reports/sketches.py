@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.numbers import ms_to_minutes
 from loadbay.functions.times import LOCAL_ZONE, local_date
 from loadbay.operators.cleaning import clean_categories
+from loadbay.operators.copies import each_copy
 from loadbay.reports.load_times import PERCENTILES
 from loadbay.schemas import ROUTE
 
@@ -66,7 +67,8 @@ def busiest_routes(transactions: DataFrame, min_share: float = 0.005) -> DataFra
 def monthly_percentiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Estimated percentiles of the load time in minutes per metric and local month, within 0.1% in rank."""
     estimates = F.percentile_approx("value_ms", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
-    return readings.groupBy("id", F.trunc(local_date("observed_at", zone), "month").alias("month_start")).agg(
+    month_start = F.trunc(local_date("observed_at", zone), "month").alias("month_start")
+    return each_copy(readings).groupBy("id", month_start).agg(
         F.count("*").alias("n_readings"),
         *[ms_to_minutes(estimates[i]).alias(name) for i, name in enumerate(PERCENTILES)],
     )

@@ -49,7 +49,9 @@ MAX_METRIC_ID_LENGTH = 50
 
 METRIC_FILES = schema_of(file_path=TEXT, arrived_at=TIMESTAMP, file_text=TEXT)
 RAW_DOCUMENTS = schema_of(id=BIGINT, file_name=TEXT, json_content=TEXT, loaded_at=TIMESTAMP)
-COMPACTED_DOCUMENTS = schema_of(RAW_DOCUMENTS, last_id=BIGINT, n_copies=BIGINT, last_loaded_at=TIMESTAMP)
+COMPACTED_DOCUMENTS = schema_of(
+    RAW_DOCUMENTS, last_id=BIGINT, n_copies=BIGINT, first_loaded_at=TIMESTAMP, last_loaded_at=TIMESTAMP
+)
 QUARANTINED_DOCUMENTS = schema_of(RAW_DOCUMENTS, reason=TEXT)
 SKIPPED_DOCUMENTS = schema_of(raw_id=BIGINT, fault=TEXT)
 LANDED_FILES = schema_of(RAW_DOCUMENTS, file_path=TEXT)

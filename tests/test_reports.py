@@ -9,7 +9,7 @@ import pytest
 
 from loadbay import schemas
 from loadbay.models.load_trends import fit_trends
-from loadbay.reports import daily_metrics, document_quality, load_times, transaction_history, warehouse
+from loadbay.reports import daily_metrics, document_quality, load_times, spellings, transaction_history, warehouse
 from tests.builders import document, hour, series
 from tests.comparing import assert_rows
 
@@ -139,3 +139,125 @@ def test_schema_drift_looks_into_ill_formed_objects_but_no_deeper_than_series(ra
         ("series", "id", "number", 1, hour(1), hour(1)),
     ]
     assert_rows(document_quality.schema_drift(raw(*texts)), expected)
+
+
+def test_an_alert_needs_seven_measured_days_of_the_last_28_and_over_twice_their_median(frame):
+    def metric(name, oldest_age, load_time):
+        history = zip([oldest_age, 1, 2, 3, 4, 5, 6, 7, -1], [1.0, 1.0, 1.0, 2.0, 3.0, 3.0, 3.0, 0.0, 0.1])
+        return [(name, DAY - timedelta(age), value, None) for age, value in [(0, load_time), *history]]
+
+    daily = frame(schemas.DAILY_METRICS, metric("slow", 28, 5.0) + metric("twice", 28, 4.0) + metric("short", 29, 5.0))
+    assert_rows(daily_metrics.slowdown_alerts(daily), [("slow", DAY, 5.0, 2.0, 7, 2.5)])
+
+
+def test_periods_weigh_points_equally_and_look_back_exactly_one_period(frame):
+    points = [(6, 29, 1.0), (6, 30, 0.0), (6, 30, 0.0), (7, 1, 6.0), (7, 1, math.nan), (7, 14, 2.0)]
+    rows = [(number, "m", date(2025, month, day), value, "") for number, (month, day, value) in enumerate(points)]
+    expected = [
+        ("m", "week", date(2025, 6, 23), 1, 1.0, None),
+        ("m", "week", date(2025, 6, 30), 3, 2.0, 1.0),
+        ("m", "week", date(2025, 7, 14), 1, 2.0, None),
+        ("m", "month", date(2025, 6, 1), 3, 1 / 3, None),
+        ("m", "month", DAY, 2, 4.0, 1 / 3),
+    ]
+    assert_rows(daily_metrics.period_means(frame(schemas.STAGED_POINTS, [*rows, (9, None, DAY, 1.0, "")])), expected)
+
+
+def test_a_tie_for_the_last_of_the_ten_slowest_goes_to_the_smaller_id(frame):
+    values = {**{f"m{number}": 20.0 - number for number in range(9)}, "a": 1.0, "B": 1.0, "c": math.inf}
+    daily = frame(schemas.DAILY_METRICS, [(metric, DAY, value, None) for metric, value in values.items()])
+    assert_rows(daily_metrics.slowest_per_day(daily).select("day_rank", "id"), enumerate([*list(values)[:9], "B"], 1))
+
+
+def test_each_zone_turns_its_day_at_its_own_hour(frame):
+    means = load_times.daily_means_by_zone(frame(READINGS, [("m", hour(at), at * 60_000.0) for at in (14, 15, 16, 17)]))
+    next_day = means.where("runtime_date = '2025-10-06'").select("time_zone", "n_readings", "load_time")
+    assert_rows(next_day, [("Asia/Jakarta", 1, 17.0), ("Asia/Makassar", 2, 16.5), ("Asia/Jayapura", 3, 16.0)])
+    assert_rows(means.where("time_zone = 'UTC'"), [("UTC", "m", date(2025, 10, 5), 4, 15.5)])
+
+
+def test_the_series_audit_counts_null_elements_and_takes_only_text_for_a_label(raw):
+    labelled = series("m", [None, None], [1], Label="L"), series(None, None, [None] * 3, Label="L")
+    text = document(*labelled, series("", [], None, Label=5, StatusCode="S", label="L"))
+    expected = [("L", None, 2, 1, 0, 2, 1, 3), (None, "S", 1, 0, 1, 0, 0, 0)]
+    assert_rows(document_quality.series_audit(raw(text)), expected)
+
+
+def test_the_dry_run_counts_days_once_and_nothing_if_a_file_is_ill_formed(frame, raw):
+    history = raw(document(series("m", [STAMP] * 2, []), series(None, [], [1, 2])), "[]")
+    daily, good = frame(schemas.DAILY_METRICS, [("m", DAY, 1.0, "")]), [document(series("m", [], [])), "{}"]
+    stages = ["extracted", "transformed", "dropped", "inserted", "updated"]
+    for texts, counts in [(good, [2, 5, 2, 1, 1]), ([*good, "7"], [0] * 5)]:
+        files = frame("json_content string", zip(texts))
+        assert_rows(document_quality.preview_load(files, history, daily, hour(0)), zip(stages, counts))
+
+
+def test_a_stored_day_agrees_within_a_millionth_of_a_minute_or_if_both_are_nan(frame, raw):
+    landed = {"close": 60_000, "off": 60_000, "nan": "nan", "null": "nan", "new": 1}
+    stored = {"close": 1.0000009, "off": 1.0000011, "nan": math.nan, "null": None, "bare": None}
+    history = raw(document(*[series(metric, [STAMP], [value]) for metric, value in landed.items()]))
+    daily = frame(schemas.DAILY_METRICS, [(metric, DAY, value, "") for metric, value in stored.items()])
+    expected = [("close", 1, "agrees"), ("off", 1, "differs"), ("nan", 1, "agrees"), ("null", 1, "differs")]
+    expected += [("new", 1, "not_stored"), ("bare", 0, "no_points")]
+    assert_rows(document_quality.reconcile_days(history, daily, hour(0)).select("id", "n_points", "finding"), expected)
+
+
+@pytest.fixture
+def audited(frame):
+    rows = [
+        (1, 7, "DELIVERED", "B", "A", hour(16), hour(16), None),
+        (2, 7, "delivered", None, "Z", hour(17), hour(16), None),
+        (3, 8, "DELIVERED", "UNKNOWN", "Z", None, None, None),
+        (4, 9, "DELIVERED", "B", "A", hour(1), hour(18), hour(17)),
+        (5, 7, "DELIVERED", "B", "JKT", hour(2), hour(1), hour(1)),
+    ]
+    return frame(schemas.WAREHOUSE, rows)
+
+
+def test_the_audit_takes_equal_times_for_sound_and_a_null_place_for_unclean(audited):
+    expected = [(2, "created_after_updated"), (2, "not_clean"), (3, "missing_created"), (3, "missing_updated")]
+    expected += [(4, "deleted_before_updated"), (5, "created_after_updated"), (5, "not_clean")]
+    assert_rows(warehouse.audit_findings(audited), expected)
+
+
+def test_a_customers_usual_route_comes_from_active_rows_and_ties_go_to_the_smaller(audited):
+    expected = [
+        (7, 2, 1, 1, hour(2), hour(17), "B", "A"),
+        (8, 1, 0, 1, None, None, "UNKNOWN", "Z"),
+        (9, 0, 1, 0, hour(1), hour(1), None, None),
+    ]
+    assert_rows(warehouse.customer_activity(audited), expected)
+
+
+def test_daily_activity_turns_at_17_utc_and_skips_rows_with_impossible_times(audited):
+    first, second = date(2025, 10, 5), date(2025, 10, 6)
+    expected = [("B", first, 2, 0, 2), ("B", second, 0, 1, 1), ("UNKNOWN", second, 1, 0, 1)]
+    assert_rows(warehouse.daily_activity(audited), expected)
+
+
+def test_subtotals_count_a_customer_once_and_tell_a_null_place_from_an_ungrouped_one(audited):
+    expected = [(0, None, None, None, 3, 2), (1, "B", None, None, 1, 1), (1, "UNKNOWN", None, None, 2, 2)]
+    expected += [(2, "B", "A", None, 1, 1), (2, "UNKNOWN", "Z", None, 2, 2), (3, "B", "A", "DELIVERED", 1, 1)]
+    expected += [(3, "UNKNOWN", "Z", status, 1, 1) for status in ("delivered", "DELIVERED")]
+    assert_rows(warehouse.route_status_totals(audited), expected)
+
+
+def test_the_sync_preview_compares_the_cleaned_source_with_the_warehouse_as_stored(frame, audited):
+    rows = [(1, 7, "delivrd", "b", "a"), (2, 7, "delivered", None, "z"), (4, 1, "delivrd", "b", "a")]
+    rows += [(6, 7, "", "", "")]
+    expected = [(1, "unchanged", ""), (2, "update", "last_status,pos_origin"), (3, "delete", None)]
+    expected += [(4, "revive", "customer_id"), (5, "stays_deleted", None), (6, "insert", None)]
+    assert_rows(warehouse.preview_sync(frame(schemas.TRANSACTIONS, rows), audited), expected)
+
+
+def test_the_spelling_profile_counts_ids_and_tells_null_from_empty(frame):
+    seen = [(1, None, 1), (1, None, 3), (2, None, 2), (2, "", 3), (3, "jkt", 1), (3, "jkt", 1)]
+    rows = [(key, 7, "jkt", origin, "y", hour(at)) for key, origin, at in seen]
+    expected = [
+        ("pos_origin", None, "UNKNOWN", 2, hour(1), hour(3)),
+        ("pos_origin", "", "", 1, hour(3), hour(3)),
+        ("pos_origin", "jkt", "JAKARTA", 1, hour(1), hour(1)),
+        ("last_status", "jkt", "JKT", 3, hour(1), hour(3)),
+        ("pos_destination", "y", "Y", 3, hour(1), hour(3)),
+    ]
+    assert_rows(spellings.spelling_profile(frame(schemas.SNAPSHOTS, rows)), expected)
