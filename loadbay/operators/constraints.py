@@ -74,6 +74,7 @@ DAILY_CONTRACT = TableContract(
     UniqueKey("duplicate_day", DAY_KEY),
     MaxLength("long_id", "id", MAX_METRIC_ID_LENGTH),
 )
+RAW_NAME_RULE = MaxLength("long_name", "file_name", 255)
 
 
 def check_table_contract(rows: DataFrame, contract: TableContract, per: Sequence[str] = ()) -> DataFrame:

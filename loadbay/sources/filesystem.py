@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+def open_file_system(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
+    """A path with its scheme as a file system and a path that Python can open without the JVM."""
+    if qualified.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), qualified.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", qualified))
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
@@ -25,10 +31,7 @@ class Location:
 
     def for_python_tasks(self) -> tuple[arrow_fs.FileSystem, str]:
         """The same place as a file system and a path that Python code on the executors can open."""
-        path = self.qualified()
-        if path.startswith("file:"):
-            return arrow_fs.LocalFileSystem(), path.removeprefix("file:")
-        return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+        return open_file_system(self.qualified())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -46,9 +49,14 @@ class Location:
         """The number of `names`, without fetching them."""
         return len(self._entries(pattern))
 
-    def file_sizes(self, pattern: str = "*") -> Iterator[tuple[str, int]]:
-        """The name and size of each matching file in this folder."""
-        return ((entry.getPath().getName(), entry.getLen()) for entry in self._entries(pattern) if entry.isFile())
+    def last_name(self, pattern: str = "*") -> str | None:
+        """The last of the `names`, without fetching the others."""
+        entries = self._entries(pattern)
+        if not len(entries):
+            return None
+        sequence = self._java_class("scala.Predef").genericWrapArray(entries)
+        collection = self._java_class("scala.jdk.javaapi.CollectionConverters").asJavaCollection(sequence)
+        return self._java_class("java.util.Collections").max(collection).getPath().getName()
 
     def move_to(self, path: str) -> None:
         """Rename to a path that must not exist yet."""

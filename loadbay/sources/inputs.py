@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loadbay import schemas
-from loadbay.sources.stored_table import StoredTable
+from loadbay.sources.required_columns import read_requiring, require_columns
+from loadbay.sources.stored_table import StoredTable, no_rows
 
 INPUT_SCHEMAS = {
     "source_transactions": schemas.TRANSACTIONS,
@@ -16,6 +18,7 @@ INPUT_SCHEMAS = {
     "recode_rules": schemas.RECODE_RULES,
     "metric_files": schemas.METRIC_FILES,
     "raw_documents": schemas.RAW_DOCUMENTS,
+    "free_form_documents": schemas.RAW_DOCUMENTS,
     "staged_points": schemas.STAGED_POINTS,
     "daily_metrics": schemas.DAILY_METRICS,
 }
@@ -33,6 +36,24 @@ def input_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema. Columns beyond that schema are not read."""
-    table = StoredTable(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name])
-    return table.read() if table.version else spark.read.schema(table.schema).parquet(input_path(data_dir, name))
+    """Read an input table as `read_table` does."""
+    return _read(spark, input_folders(spark, data_dir, name), INPUT_SCHEMAS[name])
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a stored table or plain Parquet with a declared schema, and refuse it if it lacks one of those columns.
+
+    Other columns are not read, except those in which a compacted raw table counts its copies.
+    """
+    table = StoredTable(spark, path, schema)
+    return _read(spark, table.folders if table.version else [path], schema)
+
+
+def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    wanted = schemas.COMPACTED_DOCUMENTS if schema == schemas.RAW_DOCUMENTS else schema
+    if not paths:
+        return no_rows(spark, wanted)
+    # One file is asked for all columns now. The scan asks every file for the texts, on which no filter relies.
+    require_columns(spark, paths, schema)
+    texts = [field.name for field in schema if field.dataType == schemas.TEXT]
+    return read_requiring(lambda marked: spark.read.load(paths, "parquet", marked), wanted, texts)

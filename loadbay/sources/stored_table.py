@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.operators.merge import missing_keys
 from loadbay.sources.buckets import Buckets
 from loadbay.sources.filesystem import Location
-from loadbay.sources.writing import part_of, write_measured, written_parts
+from loadbay.sources.writing import gathered_by, part_of, write_measured, written_parts
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -41,6 +42,11 @@ class Draft:
     measures: Mapping[str, Any]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops any join or union with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class StoredTable:
     """A table at the version it had when it was opened or last published through this object.
 
@@ -81,8 +87,7 @@ class StoredTable:
         folders = self.folders if folders is None else folders
         schema = schema or self.schema
         if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops any join or union with them.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         if self.buckets and len(folders) == 1 and folders[0].endswith(self.buckets.label):
             return self.buckets.read(self.spark, folders[0], schema)
         return self.spark.read.load(list(folders), self.data_format, schema, mode="FAILFAST")
@@ -114,7 +119,7 @@ class StoredTable:
     def publish(self, folders: Sequence[str], **marks: Any) -> None:
         """Make `folders` the whole table, in one step. Earlier marks stay unless they are given anew."""
         marks = {**self.marks, **marks}
-        record = {"folders": [folder.removeprefix(f"{self.path}/") for folder in folders], "marks": marks}
+        record = {"folders": [self._relative(folder) for folder in folders], "marks": marks}
         try:
             self._version_file(self.version + 1).create(json.dumps(record, indent=1).encode())
         except FileExistsError as error:
@@ -143,20 +148,47 @@ class StoredTable:
         `part` is derived from the key, such as its month, and must be the same in every upsert of a table. Only the
         parts that receive rows are read and rewritten.
         """
-        draft = self.draft(rows, part=part)
+        draft = self.draft(gathered_by(rows, part), part=part)
         touched = self.folders_holding([part_of(folder) for folder in draft.folders])
-        folders = [folder for folder in self.folders if folder not in touched] + draft.folders
-        if touched:
-            surviving = self.read(touched, rows.schema).join(self.read(draft.folders), list(keys), "left_anti")
-            folders += self.draft(surviving, part=part).folders
-        self.publish(folders, **marks)
+        surviving = missing_keys(self.read(touched, rows.schema), self.read(draft.folders), keys)
+        self.revise(touched, surviving, draft, part, **marks)
         return draft
 
+    def revise(self, folders: Sequence[str], surviving: DataFrame, added: Draft, part: Column, **marks: Any) -> None:
+        """Publish a draft, with some `folders` reduced to their `surviving` rows. All other folders stay as they are.
+
+        Rows that were read from the folders of parts are still grouped by part, and are written without a shuffle.
+        """
+        if None in map(part_of, folders):
+            surviving = gathered_by(surviving, part)
+        rewritten = self.draft(surviving, part=part).folders if folders else []
+        self.publish([folder for folder in self.folders if folder not in folders] + added.folders + rewritten, **marks)
+
+    def recent_folders(self) -> list[str]:
+        """The folders that were appended since the last `merge_recent`."""
+        return [folder for folder in self.folders if self._relative(folder) not in self.marks.get("tiers", {})]
+
+    def merge_recent(self, fan_in: int, **marks: Any) -> None:
+        """Rewrite the recent folders as one, and `fan_in` merged folders of one tier as one of the next.
+
+        After n appends the table has on the order of log n folders, and each row was rewritten that often.
+        """
+        merging, tier = self.recent_folders(), 1
+        if not merging:
+            return
+        merged = [folder for folder in self.folders if folder not in merging]
+        tiers = {folder: self.marks["tiers"][self._relative(folder)] for folder in merged}
+        while len(peers := [folder for folder, own in tiers.items() if own == tier]) >= fan_in - 1:
+            merging, tier = merging + peers, tier + 1
+        tiers = {folder: own for folder, own in tiers.items() if folder not in merging}
+        tiers |= dict.fromkeys(self.draft(self.read(merging).hint("rebalance")).folders, tier)
+        self.publish(list(tiers), tiers={self._relative(folder): own for folder, own in tiers.items()}, **marks)
+
     def with_fewer_folders(self, folders: Sequence[str], part: Column, limit: int) -> list[str]:
         """Folders with the same rows, in which each part that has piled up more than `limit` is rewritten as one."""
         n_folders = Counter(map(part_of, folders))
         crowded = [folder for folder in folders if n_folders[part_of(folder)] > limit]
-        merged = self.draft(self.read(crowded), part=part).folders if crowded else []
+        merged = self.draft(gathered_by(self.read(crowded), part), part=part).folders if crowded else []
         return [folder for folder in folders if folder not in crowded] + merged
 
     def start_from(self, *paths: str) -> StoredTable:
@@ -179,12 +211,15 @@ class StoredTable:
         Location(self.spark, drafted_folder).move_to(folder)
         return folder
 
+    def _relative(self, folder: str) -> str:
+        return folder.removeprefix(f"{self.path}/")
+
     def _absolute(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
     def _newest_version(self) -> int:
-        names = Location(self.spark, f"{self.path}/versions").names("*.json")
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        newest = Location(self.spark, f"{self.path}/versions").last_name("*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{version:08d}.json")

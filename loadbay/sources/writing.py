@@ -40,6 +40,14 @@ def write_measured(
     return observation.get
 
 
+def gathered_by(rows: DataFrame, part: Column) -> DataFrame:
+    """Rows arranged for a write by `part`, so that the files follow the size of the data and not the number of tasks.
+
+    Adaptive execution joins small parts in one task and splits a large one over several.
+    """
+    return rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+
+
 def written_parts(folder: Location) -> dict[str, str]:
     """The subfolders that `write_measured` made, by the value they hold."""
     paths = [f"{folder.path}/{name}" for name in folder.names(f"{_PART}=*")]

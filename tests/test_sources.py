@@ -69,6 +69,12 @@ def test_an_upsert_rewrites_only_the_parts_that_it_touches(stored, frame):
     assert_rows(table.reopened().read(), [(1, "a"), (2, "b"), (11, None), (12, "a"), (21, "c")])
 
 
+def test_an_upsert_writes_files_by_size_and_not_by_task(spark, stored):
+    table = stored(PAIRS)
+    table.upsert(spark.range(0, 30, 1, 30).selectExpr("int(id) AS key", "'a' AS value"), ["key"], tens())
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_crowded_parts_are_merged(stored, frame):
     table = stored(PAIRS)
     folders = [table.draft(frame(PAIRS, [(key, "a")]), part=tens()).folders[0] for key in (1, 2, 3, 11)]
