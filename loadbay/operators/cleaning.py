@@ -55,9 +55,3 @@ def active_rows(rows: DataFrame) -> DataFrame:
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is complete."""
     return rows.where(reduce(and_, [F.col(name).isNotNull() for name in keys]))
-
-
-def stage_row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """`stage` and `n_rows` for each of some named steps of a load, counted in one job."""
-    counts = [rows.select(F.lit(name).alias("stage"), F.count("*").alias("n_rows")) for name, rows in stages.items()]
-    return reduce(DataFrame.unionByName, counts)

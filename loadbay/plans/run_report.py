@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 LOG = logging.getLogger("loadbay")
 LOGGED_EXAMPLES = 10
@@ -40,6 +40,10 @@ class RunReport:
         """The report of a run whose next step gave `later`."""
         return replace(later, counts={**self.counts, **later.counts})
 
+    def stage_row_counts(self, spark: SparkSession) -> DataFrame:
+        """The counts, which the job took while it wrote, as rows of `stage` and `n_rows` for a run log."""
+        return spark.createDataFrame(list(self.counts.items()), "stage string, n_rows long")
+
     def logged(self) -> RunReport:
         """Write the report to the log, and return it."""
         LOG.info("%s: %s %s", self.job, self.outcome.value, dict(self.counts))

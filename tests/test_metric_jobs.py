@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from datetime import date
@@ -14,9 +15,11 @@ from loadbay.plans.metric_load import (
     flatten_points,
     load_metrics,
     load_points,
+    load_stage_files,
     rebuild_from_latest_files,
     roll_up_history,
 )
+from loadbay.plans.raw_import import import_history
 from loadbay.plans.raw_upkeep import compact_history, quarantine_documents
 from loadbay.plans.run_report import Outcome
 from loadbay.schemas import DAILY_METRICS, RAW_DOCUMENTS
@@ -95,6 +98,31 @@ def test_the_retry_of_a_stopped_load_lands_nothing_twice(stored, inbox):
     assert_rows(daily.read(), [("m", DAY, 2.0, "[]")])
 
 
+def test_a_second_folder_at_the_same_run_time_lands_but_a_retry_does_not(stored, tmp_path):
+    raw = stored(RAW_DOCUMENTS)
+    for name in "ab":
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "same.json").write_text("{}")
+    assert [land_folder(str(tmp_path / name), raw, hour(1)).counts["files_landed"] for name in "abab"] == [1, 1, 0, 0]
+
+
+def test_a_later_load_upserts_only_the_days_that_can_have_changed(stored, frame):
+    def landed(number, metric, stamp):
+        return number, None, document(series(metric, [stamp], [60_000 * number])), None
+
+    rows = [landed(1, "old", "2025-01-01T00:00:00"), landed(2, "m", ""), landed(4, "m", hour(1).isoformat())]
+    raw, daily = stored(RAW_DOCUMENTS, rows), stored(DAILY_METRICS)
+    roll_up_history(raw, daily, hour(1))
+    january = daily.folders_holding([202501])
+    raw.append(frame(RAW_DOCUMENTS, [landed(5, "m", "2025-07-01T00:00:00")]))
+    expected = [("m", DAY, 5.0, "[]"), ("m", date(2025, 10, 5), 4.0, "[]"), ("m", date(2025, 10, 6), 2.0, "[]")]
+    assert_rows(roll_up_history(raw, daily, hour(25)).details, expected)
+    assert daily.folders_holding([202501]) == january
+
+    daily.replace(daily.read().limit(0))
+    assert roll_up_history(raw, daily, hour(25)).counts["rows_upserted"] == 4
+
+
 def test_a_load_can_accept_free_form_dates(stored, inbox):
     raw, daily = stored(RAW_DOCUMENTS), stored(DAILY_METRICS)
     (inbox / "a.json").write_text(document(series("m", ["30 Jun 2025 17:00", "07/01/2025"], [60_000, 0])))
@@ -152,6 +180,45 @@ def test_a_staged_id_that_is_too_long_refuses_the_load(stored):
     assert daily.reopened().version == 0
 
 
+def test_plain_stage_files_are_loaded_in_the_order_of_their_names(stored, inbox):
+    def records(*values):
+        rows = [(metric, DAY.isoformat(), load_time, message) for metric, load_time, message in values]
+        return json.dumps([dict(zip(DAILY_METRICS.names, row)) for row in rows])
+
+    daily = stored(DAILY_METRICS)
+    (inbox / "none.json").write_text("[]")
+    for path in (inbox / "missing.json", inbox):
+        assert load_stage_files(str(path), daily).outcome is Outcome.NOTHING_TO_DO
+    (inbox / "b.json").write_text(records(("m", 3, "x"), (None, 9.0, "z"), ("m ", math.nan, "z")))
+    (inbox / "_a.json").write_text(records(("m", math.nan, "z"), ("m", 0.0, "y")))
+    assert_rows(load_stage_files(str(inbox / "_a.json"), daily).details, [("m", DAY, 0.0, "z; y", 2)])
+    assert load_stage_files(str(inbox), daily).counts == {"rows_upserted": 2}
+    assert_rows(daily.read(), [("m", DAY, 1.5, "z; y; x"), ("m ", DAY, math.nan, "z")])
+
+
+def test_a_stage_file_that_is_not_one_whole_array_refuses_the_load_by_name(stored, inbox):
+    record = '{"id": "m", "runtime_date": "2025-07-01", "load_time": 1, "message": "[]"}'
+    broken = ["", "null", record, f"[{record}", f"[{record}] x", f"[{record}],[]", "[1]", "[null]", '[{"id": "m"}]']
+    for number, text in enumerate([*broken, f"[{record}]"]):
+        (inbox / f"{number}.json").write_text(text)
+    daily = stored(DAILY_METRICS)
+    assert_rows(load_stage_files(str(inbox), daily).set_aside, [(f"{number}.json",) for number in range(len(broken))])
+    assert daily.reopened().version == 0
+
+
+def test_a_stopped_or_repeated_import_lands_and_quarantines_each_row_once(stored, frame):
+    rows = [(9, None, None, None), (7, "n" * 256, "{", hour(0)), (5, "n" * 255, " 7 ", hour(1)), (3, "a", "", None)]
+    raw, quarantine = stored(RAW_DOCUMENTS, [(40, "a", "{}", None)]), stored(schemas.QUARANTINED_DOCUMENTS)
+    with pytest.raises(Stopped):
+        import_history(frame(RAW_DOCUMENTS, rows), StoppingTable(raw), quarantine)
+    for n_landed in (2, 0):
+        report = import_history(frame(RAW_DOCUMENTS, rows), raw, quarantine)
+        assert report.counts == {"rows_landed": n_landed, "rows_refused": 2}
+        assert_rows(report.details.select("offered_id", "raw_id"), [(3, None), (5, 41), (7, None), (9, 42)])
+    assert_rows(raw.read().where("id > 40"), [(41, *rows[2][1:]), (42, None, None, None)])
+    assert_rows(quarantine.read(), [(*rows[1], "long_name"), (*rows[3], "invalid_json")])
+
+
 def test_a_rebuild_counts_the_latest_well_formed_version_of_each_file(stored, frame):
     versions = [("a", one_point(9e9)), ("a", one_point(60_000)), ("a", "[]")] + [(None, one_point(0))] * 2
     raw = frame(RAW_DOCUMENTS, [(number, *version, None) for number, version in enumerate(versions)])
