@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadbay.functions.times import instant
 from loadbay.operators.cleaning import clean_categories
 from loadbay.operators.merge import merge_snapshot
 from loadbay.operators.ordering import running_total
@@ -131,15 +132,29 @@ def replay_snapshots(warehouse: DataFrame, snapshots: DataFrame, timeline: Timel
     The outcome for an id depends only on the first and the last snapshot that hold it, so a backlog of any length
     rewrites the warehouse once.
     """
-    sightings = (
-        timeline.with_number(snapshots)
-        .groupBy("id")
-        .agg(
-            F.max_by(F.struct(*TRANSACTION_VALUES), "snapshot_ts").alias("newest"),
-            F.min("snapshot_ts").alias("created_at"),
-            F.max("snapshot_ts").alias("updated_at"),
-            F.max("snapshot_no").alias("last_no"),
-        )
-    )
-    outcomes = timeline.with_time(sightings, F.col("last_no") + 1, "deleted_at").select("*", "newest.*")
+    seen_at = F.col("snapshot_ts")
+    sightings = timeline.with_number(snapshots).withColumns({"first_seen": seen_at, "last_seen": seen_at})
+    newest = newest_per_id(per_version(sightings, TRANSACTION_VALUES))
+    spans = timeline.with_next_time(newest, "last_seen", "deleted_at")
+    outcomes = spans.withColumnsRenamed({"first_seen": "created_at", "last_seen": "updated_at"})
     return merge_snapshot(warehouse, clean_categories(outcomes), TRANSACTION_KEY, absent_since=timeline.first)
+
+
+def per_version(sightings: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The `first_seen` and `last_seen` of each id with each of its `values`.
+
+    Most rows repeat the snapshot before. This removes them by hashing, so that `newest_per_id` has few left to sort.
+    """
+    return sightings.groupBy("id", *values).agg(*_span())
+
+
+def newest_per_id(versions: DataFrame, *least: str) -> DataFrame:
+    """One row per id: the span of its sightings, the minimum of the `least` columns, and the others as last seen."""
+    values = [name for name in versions.columns if name not in ("id", "first_seen", "last_seen", *least)]
+    newest = F.max_by(F.struct(*values), F.coalesce("last_seen", instant(datetime.min))).alias("newest")
+    folded = versions.groupBy("id").agg(newest, *_span(), *[F.min(name).alias(name) for name in least])
+    return folded.select("*", "newest.*").drop("newest")
+
+
+def _span() -> list[Column]:
+    return [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]

@@ -9,43 +9,36 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loadbay.functions.times import to_instant
 from loadbay.session import new_work_folder
 from loadbay.sources.filesystem import Location
-from loadbay.sources.json_files import JSON_NAMES, file_text
+from loadbay.sources.json_files import list_json_files
+from loadbay.sources.required_columns import read_requiring
 from loadbay.sources.writing import write_measured, written_parts
 
-_WHOLE_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
-
 
 def watch(spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear below a folder. `max_bytes_per_batch` cuts a backlog into batches."""
-    return _reader(spark, max_bytes_per_batch).load(folder, "parquet", schema)
-
-
-def watch_json_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The `*.json` files that appear below a folder, as a stream of `file_path`, `arrived_at` and `file_text`.
+    """The rows of the Parquet files that appear below a folder. `max_bytes_per_batch` cuts a backlog into batches.
 
-    A file is read once, and has arrived when it was last modified. Spark passes over empty files and over names that
-    start with a dot or an underscore, so an exporter can write under such a name and then rename.
+    A file that lacks one of the columns stops the stream before its batch changes a table.
     """
-    files = _reader(spark, max_bytes_per_batch).load(folder, "binaryFile", _WHOLE_FILES, pathGlobFilter=JSON_NAMES)
-    root = f"{Location(spark, folder).qualified()}/"
-    return files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-        to_instant(F.col("modificationTime")).alias("arrived_at"),
-        file_text("content").alias("file_text"),
-    )
-
-
-def _reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return read_requiring(lambda marked: reader.load(folder, "parquet", marked), schema, schema.names)
+
+
+def watch_json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream in which each batch lists all `*.json` files below a folder, whatever their names and sizes.
+
+    The landing reads those that it has not had yet. A file is read once, and has arrived when it was last modified, so
+    an exporter should write it under another suffix and then rename it.
+    """
+    polls = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return list_json_files(polls, folder, recursive=True)
 
 
 def start_stream(

@@ -1,8 +1,8 @@
-"""Streams of metric files, given as rows of `file_path`, `arrived_at` and `file_text`."""
+"""Streams of metric files: rows of `file_path`, `arrived_at` and `file_text`, or those of `watch_json_files`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -18,11 +18,17 @@ from loadbay.plans.landing import last_raw_id
 from loadbay.plans.metric_load import upsert_days
 from loadbay.plans.run_report import Outcome, RunReport
 from loadbay.schemas import DAY_KEY
-from loadbay.sources.json_files import file_name, has_json_suffix
+from loadbay.sources.json_files import file_name, has_json_suffix, pin_listing, read_files
 from loadbay.sources.stages import pin
 from loadbay.sources.stored_table import StoredTable
+from loadbay.sources.writing import gathered_by
 from loadbay.streaming.arrivals import start_stream
 
+# Each batch adds a folder. At this many they are merged, and their paths go to a ledger that is split by hash.
+MAX_RECENT_FOLDERS = 8
+
+_LEDGER_PARTS = 64
+_PATHS = schemas.schema_of(file_path=schemas.TEXT)
 _MESSAGE_TOTALS = schemas.schema_of(
     message=schemas.TEXT,
     total=schemas.DOUBLE,
@@ -63,8 +69,20 @@ def start_rollup(
 
 def land_arrival(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> None:
     """Append the paths that neither table has yet. That makes a repeated batch and a redelivered file harmless."""
-    known = raw.read().select("file_path").union(quarantine.read().select("file_path"))
-    unseen = unseen_rows(files.where(has_json_suffix("file_path")), known, ["file_path"]).dropDuplicates(["file_path"])
+    ledger = raw.companion("paths_seen", _PATHS)
+    if max(len(raw.recent_folders()), len(quarantine.recent_folders())) >= MAX_RECENT_FOLDERS:
+        _settle(ledger, raw, quarantine)
+    offered = files.where(has_json_suffix("file_path"))
+    parts = offered.agg(F.collect_set(_ledger_part())).first()[0] if ledger.folders else []
+    known = _recent_paths(raw, quarantine).union(ledger.read(ledger.folders_holding(parts)))
+    unseen = unseen_rows(offered, known, ["file_path"])
+    if "file_text" in files.columns:
+        unseen = unseen.dropDuplicates(["file_path"])
+    elif (listing := pin_listing(unseen)).n_rows:
+        unseen = read_files(listing.rows, listing)
+    else:
+        return
+
     last_id, is_ill_formed = last_raw_id(raw), F.col("reason").isNotNull()
     judged = decode_documents(unseen.withColumnRenamed("file_text", "json_content")).select(
         F.when(F.col("fault").isNull(), unique_id_above(last_id)).alias("id"),
@@ -86,17 +104,37 @@ def land_arrival(files: DataFrame, raw: StoredTable, quarantine: StoredTable) ->
     RunReport("landing stream", outcome, counts, set_aside=set_aside).logged()
 
 
+def _ledger_part() -> Column:
+    return F.pmod(F.xxhash64("file_path"), _LEDGER_PARTS)
+
+
+def _recent_paths(raw: StoredTable, quarantine: StoredTable) -> DataFrame:
+    return raw.read(raw.recent_folders() + quarantine.recent_folders(), _PATHS)
+
+
+def _settle(ledger: StoredTable, raw: StoredTable, quarantine: StoredTable) -> None:
+    """Enter the recent paths in the ledger, and then merge their folders. A stop in between only enters them twice."""
+    entered = ledger.draft(gathered_by(_recent_paths(raw, quarantine), _ledger_part()), part=_ledger_part())
+    ledger.publish(ledger.with_fewer_folders(ledger.folders + entered.folders, _ledger_part(), MAX_RECENT_FOLDERS))
+    for table in (raw, quarantine):
+        table.merge_recent(MAX_RECENT_FOLDERS, last_merged_id=last_raw_id(raw))
+
+
 def _revise_days(raw: StoredTable, daily: StoredTable, zone: str) -> None:
     """Add the files that were landed since the daily table was last published, which it marks by their last id."""
     counted_id, last_id = daily.marks.get("last_raw_id", 0), last_raw_id(raw)
     if counted_id == last_id:
         return
-    uncounted = raw.read().where(F.col("id") > counted_id).drop("id")
+    folders = raw.recent_folders() if counted_id >= raw.marks.get("last_merged_id", 0) else raw.folders
+    uncounted = raw.read(folders).where(F.col("id") > counted_id).drop("id")
     points = explode_points(decode_documents(spread_small_scan(uncounted))).withColumns(
         {"runtime_date": local_date(F.coalesce("observed_at", "loaded_at"), zone), "load_time": point_minutes()}
     )
+    # Taking the least of a struct would sort the points, so they are first reduced per file by hashing.
+    per_file = point_totals(points, "loaded_at", "file_path")
+    first_seen = F.struct(F.col("first_seen").alias("loaded_at"), "file_path")
     added = pin(
-        point_totals(points, F.struct("loaded_at", "file_path")),
+        per_file.withColumn("first_seen", first_seen).drop("file_path"),
         months=F.collect_set(month_label(F.col("runtime_date"))),
     )
     stored = daily.read(daily.folders_holding(added.measures["months"]), _DAYS_WITH_TOTALS)

@@ -15,9 +15,10 @@ from loadbay.functions.numbers import ms_to_minutes
 from loadbay.functions.times import epoch_seconds, month_label, start_of_hour
 from loadbay.operators.documents import explode_readings, raw_json_scan
 from loadbay.operators.merge import unseen_rows
+from loadbay.operators.scaling import pin_lookup
 from loadbay.sources.stages import pin
 from loadbay.sources.stored_table import StoredTable
-from loadbay.sources.writing import part_of
+from loadbay.sources.writing import gathered_by, part_of
 from loadbay.streaming.arrivals import start_stream
 
 SLOW_ABOVE_MS = 5000.0
@@ -25,6 +26,7 @@ SPELL_GAP = timedelta(minutes=30)
 # Each batch adds a folder to the months it touches. Beyond this many, a month is rewritten as one.
 LEDGER_FOLDERS_PER_MONTH = 30
 
+_HOUR_KEY = ["id", "hour_start"]
 _READINGS = schemas.schema_of(id=schemas.TEXT, observed_at=schemas.TIMESTAMP, value_ms=schemas.DOUBLE)
 # No reading has this value, and no maximum is changed by it.
 _INSTANT_MARKER = -math.inf
@@ -35,22 +37,12 @@ def start_hourly_figures(
 ) -> StreamingQuery:
     """Keep the count, mean and maximum of each metric's distinct readings per UTC hour current."""
 
-    def add(readings: DataFrame, months: list[str]) -> list[str]:
+    def add(readings: DataFrame, months: list[str], marks: dict[str, int]) -> None:
         minutes = ms_to_minutes(F.col("value_ms"))
         as_hours = readings.select("id", start_of_hour(F.col("observed_at")), F.lit(1), minutes, minutes)
-        touched = hourly.folders_holding(months)
-        figures = (
-            hourly.read(touched)
-            .union(as_hours)
-            .groupBy("id", "hour_start")
-            .agg(
-                F.sum("n_readings").alias("n_readings"),
-                (F.sum(F.col("load_time") * F.col("n_readings")) / F.sum("n_readings")).alias("load_time"),
-                F.max("max_load_time").alias("max_load_time"),
-            )
-        )
-        rewritten = hourly.draft(figures, part=month_label(F.col("hour_start")))
-        return [folder for folder in hourly.folders if folder not in touched] + rewritten.folders
+        added = pin(_combine_hours(as_hours.toDF(*hourly.schema.names))).rows
+        earlier = hourly.read(hourly.folders_holding(months)).join(added, _HOUR_KEY, "left_semi")
+        hourly.upsert(_combine_hours(earlier.union(added)), _HOUR_KEY, month_label(F.col("hour_start")), **marks)
 
     add_once = _adding_each_reading_once(hourly, add)
     return start_stream(raw_documents, lambda batch: add_once(_readings(batch)), progress, interval)
@@ -67,11 +59,20 @@ def start_slow_spells(
     """Keep a table of slow spells current: chains of a metric's slow instants that are at most `gap` apart.
 
     A late reading can extend a spell or join two. Spark's session windows would need a watermark to emit a spell,
-    so the stored spells themselves are merged with each batch.
+    so each batch is merged with the stored spells within its reach. They are kept by the month in which they end.
     """
 
-    def add(readings: DataFrame, _months: list[str]) -> list[str]:
-        return spells.draft(merge_spells(spells.read().unionByName(_short_spells(readings, gap)), gap)).folders
+    def add(readings: DataFrame, _months: list[str], marks: dict[str, int]) -> None:
+        added = pin(_short_spells(readings, gap), first_month=F.min(month_label(F.col("first_at") - F.lit(gap))))
+        folders = [folder for folder in spells.folders if _ends_in_or_after(folder, added.measures["first_month"])]
+        spans = added.rows.groupBy("id").agg(F.min("first_at") - F.lit(gap), F.max("last_at") + F.lit(gap))
+        reach = pin_lookup(spans.toDF("metric", "low", "high")).for_join
+        stored, is_near = spells.read(folders), F.expr("id = metric AND last_at >= low AND first_at <= high")
+
+        part = month_label(F.col("last_at"))
+        merged = merge_spells(stored.join(reach, is_near, "left_semi").unionByName(added.rows), gap)
+        draft = spells.draft(gathered_by(merged, part), part=part)
+        spells.revise(folders, stored.join(reach, is_near, "left_anti"), draft, part, **marks)
 
     def merge_batch(batch: DataFrame) -> None:
         slow = _readings(batch).where(F.col("value_ms") > slow_above_ms)
@@ -82,14 +83,26 @@ def start_slow_spells(
     return start_stream(raw_documents, merge_batch, progress, interval)
 
 
+def _combine_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy(_HOUR_KEY).agg(
+        F.sum("n_readings").alias("n_readings"),
+        (F.sum(F.col("load_time") * F.col("n_readings")) / F.sum("n_readings")).alias("load_time"),
+        F.max("max_load_time").alias("max_load_time"),
+    )
+
+
+def _ends_in_or_after(folder: str, month: int) -> bool:
+    return int(part_of(folder) or month) >= month
+
+
 def _readings(raw_documents: DataFrame) -> DataFrame:
     return explode_readings(raw_json_scan(raw_documents)).select(_READINGS.names)
 
 
 def _adding_each_reading_once(
-    target: StoredTable, add: Callable[[DataFrame, list[str]], list[str]]
+    target: StoredTable, add: Callable[[DataFrame, list[str], dict[str, int]], None]
 ) -> Callable[[DataFrame], None]:
-    """A function that passes unseen readings and their months to `add`, and publishes the folders it returns.
+    """A function that passes unseen readings and their months to `add`, with the marks it must publish.
 
     A ledger beside the target holds the readings seen so far, by month. It is published first and names the folders
     that the target still lacks, so a stop between the two publishes neither loses nor doubles a reading.
@@ -103,12 +116,12 @@ def _adding_each_reading_once(
     def add_once(readings: DataFrame) -> None:
         offered = pin(readings.distinct(), months=F.collect_set(month))
         seen = ledger.read(ledger.folders_holding(offered.measures["months"]))
-        unseen = ledger.draft(unseen_rows(offered.rows, seen, _READINGS.names), part=month)
+        unseen = ledger.draft(gathered_by(unseen_rows(offered.rows, seen, _READINGS.names), month), part=month)
         if unseen.n_rows:
             earlier = ledger.with_fewer_folders(ledger.folders, month, LEDGER_FOLDERS_PER_MONTH)
             ledger.publish(earlier + unseen.folders, newest=pending() + unseen.folders)
         if folders := pending():
-            target.publish(add(ledger.read(folders), [*map(part_of, folders)]), ledger_version=ledger.version)
+            add(ledger.read(folders), [*map(part_of, folders)], {"ledger_version": ledger.version})
 
     return add_once
 

@@ -1,14 +1,15 @@
 """Streams of snapshot rows, which may come late, twice and in any order.
 
 The stored table is the state of these streams. A batch is folded into it with minima and maxima alone, so neither
-the order of the batches nor a repeated one can change the result.
+the order of the batches nor a repeated one can change the result. Only the ids in the batch are shuffled, and only
+the parts of the table that hold them are rewritten.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,11 +17,18 @@ from loadbay import schemas
 from loadbay.functions.categories import DELIVERED, clean_status
 from loadbay.functions.times import instant
 from loadbay.operators.cleaning import clean_categories
-from loadbay.operators.snapshots import Timeline
-from loadbay.schemas import AUDIT_COLUMNS, TIMESTAMP, TRANSACTION_VALUES
+from loadbay.operators.merge import missing_keys
+from loadbay.operators.snapshots import Timeline, newest_per_id, per_version
+from loadbay.schemas import AUDIT_COLUMNS, TIMESTAMP, TRANSACTION_KEY, TRANSACTION_VALUES
+from loadbay.sources.stages import pin
 from loadbay.sources.stored_table import StoredTable
+from loadbay.sources.writing import gathered_by
 from loadbay.streaming.arrivals import start_stream
 
+# The tables are split into parts by blocks of neighbouring ids, which tend to arrive together.
+_N_PARTS = 64
+_BLOCK_BITS = 12
+
 # Beside its own columns each row keeps when the stream saw it, and the audit times it had before the stream began.
 _TRACKED_WAREHOUSE = schemas.schema_of(
     schemas.WAREHOUSE,
@@ -34,20 +42,14 @@ def start_status_tracking(
     snapshots: DataFrame, tracking: StoredTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each id's newest customer and status, when it was first and last seen, and when it was first delivered."""
-    sightings = snapshots.select(
-        "id",
-        "customer_id",
-        clean_status().alias("last_status"),
-        F.col("snapshot_ts").alias("first_seen"),
-        F.col("snapshot_ts").alias("last_seen"),
-        F.when(clean_status() == DELIVERED, F.col("snapshot_ts")).alias("delivered_at"),
-    )
 
     def merge_batch(batch: DataFrame) -> None:
-        folded = _fold(tracking.read().unionByName(batch), ["customer_id", "last_status"], earliest="delivered_at")
-        tracking.replace(folded.select(schemas.STATUS_TRACKING.names))
+        versions = _versions(batch, ["customer_id", "last_status"]).withColumn("last_status", clean_status())
+        delivered_at = F.when(F.col("last_status") == DELIVERED, F.col("first_seen"))
+        known = _with_stored(versions.withColumn("delivered_at", delivered_at), tracking, tracking.read)
+        tracking.upsert(newest_per_id(known, "delivered_at").select(tracking.schema.names), TRANSACTION_KEY, _part())
 
-    return start_stream(sightings, merge_batch, progress, interval)
+    return start_stream(snapshots, merge_batch, progress, interval)
 
 
 def start_sync(
@@ -61,37 +63,51 @@ def start_sync(
     times = warehouse.companion("snapshot_times", schemas.schema_of(snapshot_ts=TIMESTAMP))
 
     def merge_batch(batch: DataFrame) -> None:
-        times.replace(times.read().union(batch.select("snapshot_ts")).distinct())
-        seen_at = F.col("snapshot_ts")
-        arrived = clean_categories(batch).withColumns({"first_seen": seen_at, "last_seen": seen_at})
-        not_yet_tracked = F.when(F.col("last_seen").isNull(), F.struct(*AUDIT_COLUMNS))
-        tracked = warehouse.read(schema=_TRACKED_WAREHOUSE)
-        stored = tracked.withColumn("baseline", F.coalesce("baseline", not_yet_tracked))
-        folded = _fold(stored.unionByName(arrived, allowMissingColumns=True), TRANSACTION_VALUES, earliest="baseline")
-        warehouse.replace(_with_audit_times(folded, Timeline.of(times.read())).select(_TRACKED_WAREHOUSE.names))
+        timeline = Timeline.of(times.read().union(batch.select("snapshot_ts")))
+        if timeline.length != times.marks.get("n_times"):
+            times.replace(timeline.times.select("snapshot_ts").coalesce(1), n_times=timeline.length)
+
+        arrived = clean_categories(_versions(batch, TRANSACTION_VALUES))
+        merged = _with_audit_times(newest_per_id(_with_stored(arrived, warehouse, tracked), "baseline"), timeline)
+        if timeline.length == warehouse.marks.get("n_times", 0):
+            warehouse.upsert(merged, TRANSACTION_KEY, _part())
+            return
+        # A new snapshot may lack any id. The other rows get their audit times anew where they lie, without a shuffle.
+        draft = warehouse.draft(gathered_by(merged, _part()), part=_part())
+        others = missing_keys(tracked(warehouse.folders), warehouse.read(draft.folders), TRANSACTION_KEY)
+        audited = _with_audit_times(others, timeline)
+        warehouse.revise(warehouse.folders, audited, draft, _part(), n_times=timeline.length)
+
+    def tracked(folders: Sequence[str]) -> DataFrame:
+        baseline = F.coalesce("baseline", F.when(F.col("last_seen").isNull(), F.struct(*AUDIT_COLUMNS)))
+        return warehouse.read(folders, _TRACKED_WAREHOUSE).withColumn("baseline", baseline)
 
     return start_stream(snapshots, merge_batch, progress, interval)
 
 
-def _fold(sightings: DataFrame, values: list[str], earliest: str) -> DataFrame:
-    """One row per id: the `values` it was last seen with, the span of its sightings, and the least of `earliest`."""
-    recency = F.coalesce("last_seen", instant(datetime.min))
-    folded = sightings.groupBy("id").agg(
-        F.max_by(F.struct(*values), recency).alias("newest"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.min(earliest).alias(earliest),
-    )
-    return folded.select("*", "newest.*").drop("newest")
+def _part() -> Column:
+    return F.pmod(F.shiftright("id", _BLOCK_BITS), _N_PARTS)
+
+
+def _versions(batch: DataFrame, values: Sequence[str]) -> DataFrame:
+    return per_version(batch.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("snapshot_ts"))), values)
+
+
+def _with_stored(versions: DataFrame, table: StoredTable, read: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+    """The versions in a batch and the stored rows of their ids, which are sought only in the parts they fall in."""
+    arrived = pin(versions, parts=F.collect_set(_part()))
+    stored = read(table.folders_holding(arrived.measures["parts"])).join(arrived.rows, TRANSACTION_KEY, "left_semi")
+    return stored.unionByName(arrived.rows, allowMissingColumns=True)
 
 
 def _with_audit_times(folded: DataFrame, timeline: Timeline) -> DataFrame:
     baseline, was_seen = F.col("baseline"), F.col("last_seen").isNotNull()
     never_seen_since = F.coalesce(baseline["deleted_at"], instant(timeline.first))
-    return timeline.with_next_time(folded, "last_seen", "missed_at").withColumns(
+    audited = timeline.with_next_time(folded, "last_seen", "missed_at").withColumns(
         {
             "created_at": F.when(baseline.isNotNull(), baseline["created_at"]).otherwise(F.col("first_seen")),
             "updated_at": F.coalesce("last_seen", baseline["updated_at"]),
             "deleted_at": F.when(was_seen, F.col("missed_at")).otherwise(never_seen_since),
         }
     )
+    return audited.select(_TRACKED_WAREHOUSE.names)

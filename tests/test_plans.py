@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators.constraints import TRANSACTION_CONTRACT, check_table_contract
-from loadbay.operators.documents import decode_documents, explode_readings
+from loadbay.operators.documents import decode_documents, explode_readings, raw_json_scan
 from loadbay.operators.merge import snapshot_sync
 from loadbay.operators.scaling import BROADCAST_LIMIT_SETTING, pin_lookup, spread_small_scan
+from loadbay.operators.snapshots import Timeline, replay_snapshots
 from loadbay.plans.transaction_sync import sync_transactions
 from loadbay.queries import metric_reports, sync_steps, transaction_history, transaction_reports
+from loadbay.reports.load_times import latest_readings
 from loadbay.schemas import TRANSACTIONS, WAREHOUSE
 from loadbay.sources.buckets import Buckets
 from loadbay.sources.inputs import read_input
@@ -66,12 +68,21 @@ def test_a_bucketed_warehouse_is_checked_and_merged_without_a_shuffle(spark, sto
     assert spark.catalog.listTables() == []
 
 
-def test_documents_are_decoded_once_in_the_jvm_and_without_a_shuffle(spark, data_dir, plan):
+def test_ordinary_documents_are_decoded_once_in_the_jvm_and_without_a_shuffle(spark, data_dir, plan):
     documents = decode_documents(read_input(spark, data_dir, "raw_documents").drop("id"))
     text = plan(explode_readings(documents).where("value_ms > 5").select("id", "observed_at"))
-    assert len([line for line in text.splitlines() if "from_json" in line]) == 1
-    assert "Python" not in text and "Exchange" not in text
-    assert "ReadSchema: struct<json_content:string>" in text
+    assert len([line for line in text.splitlines() if re.search(r"inline.*from_json.*MetricDataResults", line)]) == 1
+    assert "Exchange" not in text and "ReadSchema: struct<json_content:string>" in text
+    assert documents.where("reread IS NOT NULL").isEmpty()
+
+
+def test_snapshots_and_readings_are_reduced_by_hashing_before_anything_is_sorted(spark, data_dir, plan):
+    snapshots = read_input(spark, data_dir, "transaction_snapshots")
+    warehouse = read_input(spark, data_dir, "warehouse_transactions")
+    replayed = replay_snapshots(warehouse, snapshots, Timeline.of(snapshots))
+    readings = latest_readings(explode_readings(raw_json_scan(read_input(spark, data_dir, "raw_documents"))))
+    for result in (replayed, readings):
+        assert re.findall(r"^\(\d+\) (\w+Aggregate)", plan(result), re.MULTILINE)[0] == "HashAggregate"
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, data_dir, plan):

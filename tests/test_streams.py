@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadbay import schemas
+from loadbay.sources.stored_table import StoredTable
+from loadbay.streaming import metric_files
 from loadbay.streaming.arrivals import watch, watch_json_files
 from loadbay.streaming.metric_files import start_landing, start_rollup
 from loadbay.streaming.readings import start_hourly_figures, start_slow_spells
@@ -156,6 +158,74 @@ def test_real_files_are_rolled_up_as_they_arrive_however_old(spark, stored, tmp_
     assert_rows(daily.read(), expected)
 
 
+def test_a_watched_folder_loses_no_file_whatever_its_name_or_size(spark, stored, tmp_path):
+    inbox, raw, quarantine = tmp_path / "in", stored(schemas.LANDED_FILES), stored(schemas.QUARANTINED_FILES)
+    (inbox / "_sub").mkdir(parents=True)
+    names = ["ok.json", "_u.json", ".d.json", "_sub/in.json", "a 10:15.json"]
+    for name in names:
+        (inbox / name).write_text("{}")
+    (inbox / "empty.json").touch()
+
+    def run(raw_table):
+        files = watch_json_files(spark, str(inbox))
+        start_landing(files, raw_table, quarantine.reopened(), f"{tmp_path}/progress").awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        run(StoppingTable(raw))
+    for _ in range(2):
+        run(raw.reopened())
+    assert_rows(raw.reopened().read().select("file_path"), zip(names))
+    assert_rows(quarantine.reopened().read().select("file_path", "reason"), [("empty.json", "invalid_json")])
+
+
+def test_a_long_running_landing_reads_few_folders_and_forgets_no_path(stored, frame, monkeypatch):
+    monkeypatch.setattr(metric_files, "MAX_RECENT_FOLDERS", 2)
+    raw, quarantine = stored(schemas.LANDED_FILES), stored(schemas.QUARANTINED_FILES)
+    read, n_folders = StoredTable.read, []
+
+    def counting(table, folders=None, schema=None):
+        n_folders.append(len(table.folders if folders is None else folders))
+        return read(table, folders, schema)
+
+    monkeypatch.setattr(StoredTable, "read", counting)
+    files = [(f"{number}.json", hour(0), "{}" if number else "") for number in range(10)]
+    for file in files[1:]:
+        metric_files.land_arrival(frame(schemas.METRIC_FILES, [*files[:2], file]), raw, quarantine)
+    assert max(n_folders) <= 4 and len(raw.folders) == 2
+    assert_rows(raw.read().union(quarantine.read().drop("reason")).select("file_path"), [file[:1] for file in files])
+
+
+@pytest.mark.parametrize(
+    ("start", "schema"), [(start_sync, schemas.WAREHOUSE), (start_status_tracking, schemas.STATUS_TRACKING)]
+)
+def test_a_batch_of_one_id_keeps_the_other_folders(stored, feed, start, schema):
+    table = stored(schema)
+    snapshots = feed(schemas.SNAPSHOTS, start, table)
+    snapshots.deliver([(number * 5000, 7, "", "", "", hour(1)) for number in range(4)])
+    before = set(table.reopened().folders)
+    snapshots.deliver([(1, 7, "", "", "", hour(1))])
+    assert (len(before), len(before & set(table.reopened().folders)), table.reopened().read().count()) == (4, 3, 5)
+
+
+def test_a_new_reading_leaves_the_spells_of_earlier_months_alone(stored, feed):
+    spells = stored(schemas.SLOW_SPELLS)
+    documents = feed(schemas.RAW_DOCUMENTS, start_slow_spells, spells)
+    documents.deliver(landed((0, 6000), (200, 6000), (900, 6000)))
+    july = spells.reopened().folders_holding([202507])
+    documents.deliver(landed((230, 6000)))
+    assert spells.reopened().folders_holding([202507]) == july
+    assert_rows(spells.reopened().read().select("n_instants"), [(1,), (2,), (1,)])
+
+
+@pytest.mark.parametrize("column", ["last_status", "customer_id", "snapshot_ts"])
+def test_a_file_that_lost_a_column_stops_the_stream_and_changes_nothing(stored, frame, feed, tmp_path, column):
+    warehouse, rows = stored(schemas.WAREHOUSE), [(1, 7, "BOOKED", "A", "B", hour(1))]
+    frame(schemas.SNAPSHOTS, rows).drop(column).write.parquet(f"{tmp_path}/watched")
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {column}"):
+        feed(schemas.SNAPSHOTS, start_sync, warehouse).deliver(rows)
+    assert warehouse.reopened().version == 0
+
+
 def test_hourly_figures_count_a_reading_once_and_a_revision_anew(stored, feed):
     hourly = stored(schemas.HOURLY_METRICS)
     documents = feed(schemas.RAW_DOCUMENTS, start_hourly_figures, hourly)
