@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 import loadbay
 from loadbay.commands import COMMANDS
 from loadbay.plans.run_report import Outcome, RunReport
-from loadbay.session import build_session
+from loadbay.session import build_session, new_work_folder
 
 EXIT_REFUSED = 3
 
@@ -41,6 +41,7 @@ OPTION_HELP = {
     "live_source": "read a frozen copy, because the source is being written",
     "moment": "apply the snapshots up to this time",
     "name": "a name from list-queries",
+    "offered": "landing table that was never checked",
     "output": "new folder for the result",
     "parquet": "existing Parquet file or folder",
     "progress": "folder in which the stream saves how far it got",
@@ -57,7 +58,7 @@ OPTION_HELP = {
     "source_connection": _CONNECTION,
     "source_table": "name of the operational database table",
     "spells": "table of slow spells",
-    "stage": "stage of JSON records",
+    "stage": "stage of JSON records; to load, also a file that is one JSON array of them, or a folder of such files",
     "table": "folder of a stored table",
     "tracking": "table of newest statuses",
     "until": "leave runs after this time for later",
@@ -112,6 +113,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     if isinstance(result, RunReport):
-        print(json.dumps({name: getattr(result, name) for name in ("job", "outcome", "counts", "violations")}))
+        print(json.dumps(_summary(result)))
         return EXIT_REFUSED if result.outcome is Outcome.REFUSED else 0
     return 0
+
+
+def _summary(report: RunReport) -> dict[str, object]:
+    """A report as plain values. All that it sets aside is written to a Parquet table, whose path stands for it."""
+    summary = {name: getattr(report, name) for name in ("job", "outcome", "counts", "violations")}
+    if report.set_aside is not None:
+        summary["set_aside"] = new_work_folder(report.set_aside.sparkSession, "set-aside")
+        report.set_aside.write.parquet(summary["set_aside"])
+    return summary

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from loadbay.plans import (
     database_loads,
     landing,
     metric_load,
+    raw_import,
     raw_upkeep,
     transaction_batches,
     transaction_sync,
@@ -30,6 +31,7 @@ from loadbay.queries.catalog import find_queries
 from loadbay.schemas import DAILY_METRICS, METRIC_FILES, RAW_DOCUMENTS, SNAPSHOTS, WAREHOUSE
 from loadbay.sources.buckets import Buckets
 from loadbay.sources.filesystem import Location
+from loadbay.sources.inputs import read_table
 from loadbay.sources.jdbc import Database
 from loadbay.sources.stored_table import StoredTable
 from loadbay.streaming import metric_files, readings, transactions
@@ -44,15 +46,6 @@ def command(function: Callable) -> Callable:
     return function
 
 
-def _input(spark: SparkSession, path: str, schema: StructType, required: StructType | None = None) -> DataFrame:
-    table = StoredTable(spark, path, schema)
-    paths = table.folders if table.version else [path]
-    # Spark reads a declared column that the files lack as null, which cleaning would turn into UNKNOWN.
-    if paths and (lacking := set((required or schema).names) - set(spark.read.parquet(*paths).columns)):
-        raise ValueError(f"{path} lacks the columns {sorted(lacking)}")
-    return table.read(paths)
-
-
 def _target(spark: SparkSession, path: str, schema: StructType, **options) -> StoredTable:
     if Location(spark, path).count("*.parquet"):
         raise ValueError(f"{path} holds plain Parquet; use the adopt command to start a stored table from it")
@@ -77,7 +70,7 @@ def sync(
 ) -> RunReport:
     """Sync the warehouse with a full snapshot of the source."""
     layout = Buckets(schemas.TRANSACTION_KEY, buckets) if buckets else None
-    rows, target = _input(spark, source, schemas.TRANSACTIONS), _target(spark, warehouse, WAREHOUSE, buckets=layout)
+    rows, target = read_table(spark, source, schemas.TRANSACTIONS), _target(spark, warehouse, WAREHOUSE, buckets=layout)
     return transaction_sync.sync_transactions(rows, target, run_time, changed_only=changed_only)
 
 
@@ -100,7 +93,7 @@ def sync_database(
 @command
 def keep_snapshot(spark: SparkSession, source: str, snapshots: str, run_time: datetime) -> RunReport:
     """Add an extract of the source to a table of snapshots."""
-    rows = _input(spark, source, schemas.TRANSACTIONS)
+    rows = read_table(spark, source, schemas.TRANSACTIONS)
     return transaction_sync.keep_snapshot(rows, _target(spark, snapshots, SNAPSHOTS), run_time)
 
 
@@ -109,21 +102,21 @@ def catch_up(
     spark: SparkSession, runs: str, snapshots: str, warehouse: str, until: datetime | None = None
 ) -> RunReport:
     """Apply the recorded sync runs that the warehouse has not had yet."""
-    recorded, rows = _input(spark, runs, schemas.SYNC_RUNS), _input(spark, snapshots, SNAPSHOTS)
+    recorded, rows = read_table(spark, runs, schemas.SYNC_RUNS), read_table(spark, snapshots, SNAPSHOTS)
     return transaction_sync.catch_up(recorded, rows, _target(spark, warehouse, WAREHOUSE), until=until)
 
 
 @command
 def restore(spark: SparkSession, baseline: str, snapshots: str, restored: str, moment: datetime) -> RunReport:
     """Rebuild the warehouse of a past moment as a table of its own."""
-    earlier, rows = _input(spark, baseline, WAREHOUSE), _input(spark, snapshots, SNAPSHOTS)
+    earlier, rows = read_table(spark, baseline, WAREHOUSE), read_table(spark, snapshots, SNAPSHOTS)
     return transaction_sync.restore_as_of(earlier, rows, _target(spark, restored, WAREHOUSE), moment)
 
 
 @command
 def load_batches(spark: SparkSession, batches: str, warehouse: str, run_time: datetime) -> RunReport:
     """Upsert partial batches, each accepted or refused whole."""
-    rows = _input(spark, batches, schemas.BATCHES)
+    rows = read_table(spark, batches, schemas.BATCHES)
     return transaction_batches.load_batches(rows, _target(spark, warehouse, WAREHOUSE), run_time)
 
 
@@ -131,13 +124,13 @@ def load_batches(spark: SparkSession, batches: str, warehouse: str, run_time: da
 def quarantine_rows(spark: SparkSession, batches: str, accepted: str, quarantine: str) -> RunReport:
     """Split offered rows into loadable ones and a quarantine."""
     targets = _target(spark, accepted, schemas.BATCHES), _target(spark, quarantine, schemas.QUARANTINED_ROWS)
-    return transaction_batches.quarantine_rows(_input(spark, batches, schemas.BATCHES), *targets)
+    return transaction_batches.quarantine_rows(read_table(spark, batches, schemas.BATCHES), *targets)
 
 
 @command
 def export_active(spark: SparkSession, warehouse: str, export: str) -> RunReport:
     """Publish the warehouse's rows without the deleted ones."""
-    rows = _input(spark, warehouse, WAREHOUSE)
+    rows = read_table(spark, warehouse, WAREHOUSE)
     return warehouse_upkeep.export_active(rows, _target(spark, export, schemas.ACTIVE_EXPORT))
 
 
@@ -157,7 +150,7 @@ def archive_tombstones(
 @command
 def backfill_recodes(spark: SparkSession, warehouse: str, rules: str) -> RunReport:
     """Clean the whole warehouse again under a table of recode rules."""
-    recodes = _input(spark, rules, schemas.RECODE_RULES)
+    recodes = read_table(spark, rules, schemas.RECODE_RULES)
     return warehouse_upkeep.backfill_recodes(_target(spark, warehouse, WAREHOUSE), recodes)
 
 
@@ -203,7 +196,15 @@ def land(spark: SparkSession, folder: str, raw: str, run_time: datetime, free_fo
 def land_deliveries(spark: SparkSession, files: str, raw: str, run_time: datetime) -> RunReport:
     """Land each folder of a table of files, whole or not at all."""
     target = _target(spark, raw, schemas.LANDED_FILES)
-    return landing.land_deliveries(_input(spark, files, METRIC_FILES), target, run_time)
+    source = Location(spark, files).qualified()
+    return landing.land_deliveries(read_table(spark, files, METRIC_FILES), target, run_time, source)
+
+
+@command
+def import_history(spark: SparkSession, offered: str, raw: str, quarantine: str) -> RunReport:
+    """Append an unchecked landing table to the raw table, and quarantine the rows that it cannot hold."""
+    targets = _target(spark, raw, RAW_DOCUMENTS), _target(spark, quarantine, schemas.QUARANTINED_DOCUMENTS)
+    return raw_import.import_history(read_table(spark, offered, RAW_DOCUMENTS), *targets)
 
 
 @command
@@ -211,16 +212,18 @@ def flatten_points(
     spark: SparkSession, raw: str, stage: str, run_time: datetime, zone: str = LOCAL_ZONE, free_form_dates: bool = False
 ) -> RunReport:
     """Write the points of all landed documents to a stage of JSON records."""
-    documents = _input(spark, raw, schemas.COMPACTED_DOCUMENTS, required=RAW_DOCUMENTS)
+    documents = read_table(spark, raw, RAW_DOCUMENTS)
     target = _target(spark, stage, schemas.FLAT_POINTS, data_format="json")
     return metric_load.flatten_points(documents, target, run_time, zone, free_form_dates=free_form_dates)
 
 
 @command
 def load_points(spark: SparkSession, stage: str, daily: str) -> RunReport:
-    """Average the records that flatten-points staged, and upsert them."""
-    records = StoredTable(spark, stage, schemas.FLAT_POINTS, "json")
-    return metric_load.load_points(records, _target(spark, daily, DAILY_METRICS), order="raw_id")
+    """Average the records that flatten-points staged, or those of plain JSON files, and upsert them."""
+    records, target = StoredTable(spark, stage, schemas.FLAT_POINTS, "json"), _target(spark, daily, DAILY_METRICS)
+    if records.version:
+        return metric_load.load_points(records, target, order="raw_id")
+    return metric_load.load_stage_files(stage, target)
 
 
 @command
@@ -245,7 +248,7 @@ def rebuild_days(
     spark: SparkSession, raw: str, daily: str, run_time: datetime, zone: str = LOCAL_ZONE, free_form_dates: bool = False
 ) -> RunReport:
     """Replace the daily table, counting each file once in its latest version."""
-    documents, target = _input(spark, raw, RAW_DOCUMENTS), _target(spark, daily, DAILY_METRICS)
+    documents, target = read_table(spark, raw, RAW_DOCUMENTS), _target(spark, daily, DAILY_METRICS)
     return metric_load.rebuild_from_latest_files(documents, target, run_time, zone, free_form_dates=free_form_dates)
 
 

@@ -9,28 +9,37 @@ from pyspark.sql import functions as F
 
 from loadbay import schemas
 from loadbay.functions.times import instant
-from loadbay.operators.documents import raw_json_scan
-from loadbay.operators.rollup import daily_rollup, dated_for_run, history_totals
 from loadbay.plans.database_loads import load_metrics_database
 from loadbay.plans.landing import land_deliveries, land_folder
 from loadbay.plans.metric_load import (
     flatten_points,
     load_metrics,
     load_points,
+    load_stage_files,
     rebuild_from_latest_files,
     roll_up_history,
 )
+from loadbay.plans.raw_import import import_history
 from loadbay.plans.raw_upkeep import compact_history, quarantine_documents
 from loadbay.queries import sql_parts as sql
-from loadbay.queries.workspace import METRIC_LOAD_TIME, deliver, input_in_database, new_inbox, new_table, stored_input
+from loadbay.queries.workspace import (
+    LAST_LANDING_TIME,
+    METRIC_LOAD_TIME,
+    deliver,
+    input_in_database,
+    new_inbox,
+    new_table,
+    stored_input,
+)
 from loadbay.schemas import DAY_KEY
+from loadbay.session import new_work_folder
 from loadbay.sources.inputs import read_input
 from loadbay.sources.jdbc import jdbc_snapshot_scan
 from loadbay.sources.json_files import folder_name
+from loadbay.sources.record_arrays import write_record_arrays
 from loadbay.sources.stages import pin
 
-MONTHLY_RUNS = [datetime(2025, 8, 1), datetime(2025, 9, 1), METRIC_LOAD_TIME]
-LAST_LANDING_TIME = datetime(2025, 9, 1)
+MONTHLY_RUNS = [datetime(2025, 8, 1), LAST_LANDING_TIME, METRIC_LOAD_TIME]
 
 
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +126,9 @@ METRIC_ROLLUP_LATEST_FILES_SQL = f"WITH {sql.documents()} FROM {sql.rolled_up(sq
 
 def metric_rollup_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows of the landed history, with timestamps such as `3 Apr 2025 10:15` accepted too."""
-    documents = raw_json_scan(read_input(spark, data_dir, "raw_documents"), free_form_dates=True)
-    return daily_rollup(dated_for_run(history_totals(documents), METRIC_LOAD_TIME))
+    raw, daily = stored_input(spark, data_dir, "raw_documents"), new_table(spark, "daily", schemas.DAILY_METRICS)
+    roll_up_history(raw, daily, METRIC_LOAD_TIME, free_form_dates=True)
+    return daily.read()
 
 
 METRIC_ROLLUP_FREE_FORM_DATES_SQL = f"""
@@ -180,6 +190,41 @@ WITH days AS (FROM {sql.rolled_up("staged_points", "record_no")} QUALIFY max(len
 {sql.upserted("days")}"""
 
 
+def metric_stage_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after the waiting points have been loaded from plain files, with the records behind each row."""
+    folder, daily = new_work_folder(spark, "stage-files"), stored_input(spark, data_dir, "daily_metrics")
+    write_record_arrays(read_input(spark, data_dir, "staged_points"), folder)
+    loaded = load_stage_files(folder, daily).details
+    if loaded is None:
+        return daily.read().withColumn("n_records", F.lit(0).cast("long"))
+    return daily.read().join(loaded.select(*DAY_KEY, "n_records"), DAY_KEY, "left").fillna({"n_records": 0})
+
+
+METRIC_STAGE_FILE_LOAD_SQL = f"""
+WITH counts AS (
+    SELECT id, runtime_date, count(*) AS n FROM staged_points GROUP BY 1, 2 QUALIFY max(length(id)) OVER () <= 50)
+SELECT loaded.*, coalesce(n, 0) AS n_records
+FROM ({METRIC_POINTS_LOAD_SQL}) loaded LEFT JOIN counts USING (id, runtime_date)"""
+
+
+def raw_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each row of the unchecked landing table, and the id it got in the raw table."""
+    raw = stored_input(spark, data_dir, "raw_documents")
+    quarantine = new_table(spark, "quarantine", schemas.QUARANTINED_DOCUMENTS)
+    return import_history(read_input(spark, data_dir, "free_form_documents"), raw, quarantine).details
+
+
+RAW_HISTORY_IMPORT_SQL = """
+WITH judged AS (
+    SELECT *, CASE WHEN length(file_name) > 255 THEN 'long_name'
+                   WHEN NOT json_valid(json_content) THEN 'invalid_json' ELSE 'landed' END AS verdict
+    FROM free_form_documents)
+SELECT id AS offered_id, verdict,
+       CASE verdict WHEN 'landed' THEN (SELECT coalesce(max(id), 0) FROM raw_documents)
+            + row_number() OVER (PARTITION BY verdict ORDER BY id) END AS raw_id, file_name, loaded_at
+FROM judged"""
+
+
 def raw_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ill-formed documents that were moved out of the raw table, each with the reason."""
     quarantine = new_table(spark, "quarantine", schemas.QUARANTINED_DOCUMENTS)
@@ -196,7 +241,7 @@ def raw_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after compaction to one row per version of a file."""
     raw = stored_input(spark, data_dir, "raw_documents")
     compact_history(raw)
-    return raw.read(schema=schemas.COMPACTED_DOCUMENTS).drop("last_loaded_at")
+    return raw.read(schema=schemas.COMPACTED_DOCUMENTS).drop("first_loaded_at", "last_loaded_at")
 
 
 RAW_HISTORY_COMPACTION_SQL = """

@@ -8,7 +8,7 @@ from loadbay.models.load_trends import backtest_forecast, fit_trends
 from loadbay.models.profile_clusters import cluster_profiles, day_profiles
 from loadbay.operators.documents import explode_readings, raw_json_scan
 from loadbay.queries import sql_parts as sql
-from loadbay.queries.workspace import METRIC_LOAD_TIME, inbox_files, published
+from loadbay.queries.workspace import LAST_LANDING_TIME, METRIC_LOAD_TIME, inbox_files, published
 from loadbay.reports import daily_metrics, document_quality, load_times, sketches
 from loadbay.sources.inputs import read_input
 
@@ -68,6 +68,22 @@ SELECT id, runtime_date, count(*) AS n_points, count(*) - count(observed_at) AS
 FROM {sql.dated_points()} WHERE id IS NOT NULL GROUP BY id, runtime_date"""
 
 
+def daily_metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored days agree with the landed history, and which are missing, stale or without documents."""
+    return document_quality.reconcile_days(_raw(spark, data_dir), _daily(spark, data_dir), LAST_LANDING_TIME)
+
+
+DAILY_METRICS_RECONCILIATION_SQL = f"""
+WITH {sql.documents()},
+landed AS (
+    SELECT id, runtime_date, count(*) AS n, {sql.MEAN_LOAD_TIME} AS mean
+    FROM {sql.dated_points(f"DATE '{LAST_LANDING_TIME.date()}'")} WHERE id IS NOT NULL GROUP BY 1, 2)
+SELECT id, runtime_date, coalesce(n, 0) AS n_points, mean AS history_load_time, load_time AS stored_load_time,
+       CASE WHEN daily_metrics.id IS NULL THEN 'not_stored' WHEN n IS NULL THEN 'no_points'
+            WHEN mean = load_time OR abs(mean - load_time) <= 1e-6 THEN 'agrees' ELSE 'differs' END AS finding
+FROM landed FULL JOIN daily_metrics USING (id, runtime_date)"""
+
+
 def metric_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty, ragged and nameless series by label and status code."""
     return document_quality.series_audit(_raw(spark, data_dir))

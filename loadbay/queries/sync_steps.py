@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +12,14 @@ from loadbay.functions import categories
 from loadbay.functions.times import instant
 from loadbay.operators import cleaning, merge
 from loadbay.operators.cleaning import CATEGORY_COLUMNS, TRANSACTION_RECODES
+from loadbay.plans.transaction_sync import sync_transactions
 from loadbay.queries import sql_parts as sql
-from loadbay.queries.workspace import SYNC_TIME
+from loadbay.queries.workspace import SYNC_TIME, stored_input
 from loadbay.schemas import TRANSACTION_KEY, WAREHOUSE
 from loadbay.sources.inputs import read_input
+from loadbay.sources.stages import pin
+
+_RUNS_PER_PLAN = 24
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,18 +106,24 @@ ACTIVE_ROWS_SQL = "SELECT * FROM warehouse_transactions WHERE deleted_at IS NULL
 
 
 def skip_empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after soft-deleting against the snapshot taken at the sync time. Without one, nothing changes."""
-    extract = read_input(spark, data_dir, "transaction_snapshots").where(F.col("snapshot_ts") == instant(SYNC_TIME))
-    return merge.skip_empty_input(
-        _warehouse(spark, data_dir), extract, lambda old, new: merge.soft_delete(old, new, TRANSACTION_KEY, SYNC_TIME)
-    )
-
-
-SKIP_EMPTY_INPUT_SQL = f"""
-WITH taken AS (SELECT id FROM transaction_snapshots WHERE snapshot_ts = {sql.SYNC_TS})
-SELECT * REPLACE (
-    coalesce(deleted_at, CASE WHEN EXISTS (FROM taken) AND id NOT IN (FROM taken) THEN {sql.SYNC_TS} END) AS deleted_at)
-FROM warehouse_transactions"""
+    """The warehouse after the soft deletes of every recorded run. A run with an empty extract deletes nothing."""
+    warehouse, snapshots = _warehouse(spark, data_dir), read_input(spark, data_dir, "transaction_snapshots")
+    runs = read_input(spark, data_dir, "sync_runs").select("run_ts").orderBy("run_ts").toLocalIterator()
+    for some_runs in batched(runs, _RUNS_PER_PLAN):
+        for (run_ts,) in some_runs:
+            extract = snapshots.where(F.col("snapshot_ts") == instant(run_ts))
+            delete = partial(merge.soft_delete, keys=TRANSACTION_KEY, run_ts=run_ts)
+            warehouse = merge.skip_empty_input(warehouse, extract, delete)
+        warehouse = pin(warehouse).rows
+    return warehouse
+
+
+SKIP_EMPTY_INPUT_SQL = """
+SELECT * REPLACE (coalesce(deleted_at, (
+    SELECT min(run_ts) FROM sync_runs
+    WHERE run_ts IN (SELECT snapshot_ts FROM transaction_snapshots)
+      AND run_ts NOT IN (SELECT snapshot_ts FROM transaction_snapshots s WHERE s.id = w.id))) AS deleted_at)
+FROM warehouse_transactions w"""
 
 
 def upsert_keep_created(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,11 +173,15 @@ SNAPSHOT_SYNC_SQL = f"{_OFFERED} {sql.audited_merge('offered', '(SELECT max(upda
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows a sync extracts and transforms, and how many the warehouse holds afterwards."""
-    steps = {"extracted": stamp_snapshot, "transformed": clean_categories, "stored": snapshot_sync}
-    return cleaning.stage_row_counts({name: step(spark, data_dir) for name, step in steps.items()})
-
-
-STAGE_ROW_COUNTS_SQL = """
-SELECT unnest(['extracted', 'transformed']) AS stage, count(*) AS n_rows FROM source_transactions
-UNION ALL SELECT 'stored', count(*) FROM source_transactions FULL JOIN warehouse_transactions USING (id)"""
+    """The rows that a sync counts as it writes: extracted, transformed, loaded, deleted, and stored afterwards."""
+    warehouse = stored_input(spark, data_dir, "warehouse_transactions")
+    return sync_transactions(_source(spark, data_dir), warehouse, SYNC_TIME).stage_row_counts(spark)
+
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH source AS (
+    SELECT count(*) AS n, n > 0 AND NOT bool_or({sql.TOO_LONG}) AS is_loaded FROM {sql.cleaned("source_transactions")})
+SELECT unnest(['extracted', 'transformed', 'loaded']) AS stage, unnest([n, n, n * is_loaded::INT]) AS n_rows FROM source
+UNION ALL
+SELECT unnest(['deleted', 'stored']), unnest([count(*) FILTER (deleted_at = {sql.SYNC_TS}), count(*)])
+FROM ({SNAPSHOT_SYNC_SQL}) HAVING (SELECT is_loaded FROM source)"""

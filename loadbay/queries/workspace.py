@@ -17,9 +17,11 @@ from loadbay.sources.filesystem import Location
 from loadbay.sources.inputs import INPUT_SCHEMAS, input_folders, read_input
 from loadbay.sources.jdbc import Database, DatabaseTable, embedded_database, jdbc_append_sink
 from loadbay.sources.json_files import file_name, folder_name, has_json_suffix, unpack_files
+from loadbay.sources.required_columns import require_columns
 from loadbay.sources.stored_table import StoredTable
 
 SYNC_TIME = datetime(2025, 10, 5, 22)
+LAST_LANDING_TIME = datetime(2025, 9, 1)
 METRIC_LOAD_TIME = datetime(2025, 10, 1)
 INBOX = "inbox"
 DATABASE_URL_SETTING = "spark.loadbay.jdbc.url"
@@ -39,7 +41,9 @@ def new_table(spark: SparkSession, purpose: str, schema: StructType, data_format
 
 def stored_input(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     """A new stored table whose first version is an input table."""
-    return new_table(spark, name, INPUT_SCHEMAS[name]).start_from(*input_folders(spark, data_dir, name))
+    folders = input_folders(spark, data_dir, name)
+    require_columns(spark, folders, INPUT_SCHEMAS[name])
+    return new_table(spark, name, INPUT_SCHEMAS[name]).start_from(*folders)
 
 
 def published(rows: DataFrame, purpose: str) -> DataFrame:

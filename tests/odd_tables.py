@@ -105,6 +105,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (3 * number - 9, dice.choice([None, *names]), text, dice.choice(landings))
             for number, text in enumerate([*dice.choices(texts, k=70), *ILL_FORMED, None, None])
         ],
+        "free_form_documents": [
+            (50 - number, dice.choice([None, "🐢" * 255, "x" * 255 + " "]), text, dice.choice(landings))
+            for number, text in enumerate([None, "", "7", "{} x", '{"a": 1, "a": 2} ', texts[0][:-1], texts[1]] * 4)
+        ],
         "staged_points": [
             (-number, *map(dice.choice, (METRICS, days[::9], load_times, ["[]", '"é"', ""])))
             for number in range(150)

@@ -6,6 +6,7 @@ import json
 import shlex
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadbay import cli, schemas
@@ -55,6 +56,25 @@ def test_a_source_that_lost_a_column_is_not_loaded_as_unknown(shell):
         shell.run(f"sync --source @source --warehouse @warehouse {NOW}")
 
 
+def test_one_file_that_lost_a_column_stops_a_sync_and_a_query(shell, frame, tmp_path):
+    source = frame(schemas.TRANSACTIONS, [(1, *VALUES)])
+    (tmp_path / "source_transactions.parquet").mkdir()
+    for name, rows in {"a": source, "b": source.withColumn("id", source.id + 1).drop("last_status")}.items():
+        pq.write_table(rows.toArrow(), tmp_path / "source_transactions.parquet" / f"{name}.parquet")
+    sync = f"sync --source @source_transactions.parquet --warehouse @warehouse {NOW}"
+    for line in (sync, "query --name clean_categories --data-dir @ --output @cleaned"):
+        with pytest.raises(Exception, match="lacks the column last_status"):
+            shell.run(line)
+    assert shell.read("warehouse", schemas.WAREHOUSE).isEmpty()
+
+
+def test_all_refused_files_are_listed_in_a_table_that_the_report_names(spark, shell, tmp_path, capsys):
+    for number in range(15):
+        (tmp_path / f"{number}.json").touch()
+    shell.run(f"land --folder @ --raw @raw {NOW}", cli.EXIT_REFUSED)
+    assert spark.read.parquet(json.loads(capsys.readouterr().out)["set_aside"]).distinct().count() == 15
+
+
 def test_plain_parquet_must_be_adopted_before_it_is_written(shell, capsys):
     shell.write("plain", schemas.WAREHOUSE, [(1, *VALUES, hour(0), hour(0), None)])
     shell.write("source", schemas.TRANSACTIONS, [(1, *VALUES)])
@@ -90,6 +110,8 @@ def test_every_way_to_the_daily_table_gives_the_same_days(shell, tmp_path):
     shell.run(f"load-metrics --folder @inbox --raw @raw --daily @loaded {NOW}")
     shell.run("land --folder @inbox --raw @raw --run-time 2025-11-01")
     shell.run("land-deliveries --files @files --raw @raw --run-time 2025-12-01")
+    shell.write("offered", schemas.RAW_DOCUMENTS, [(1, "a.json", DOCUMENT, None)])
+    shell.run("import-history --offered @offered --raw @raw --quarantine @refused")
     shell.run("compact-history --raw @raw")
     shell.run("quarantine-documents --raw @raw --quarantine @quarantine")
     shell.run(f"flatten-points --raw @raw --stage @stage {NOW}")
@@ -97,7 +119,9 @@ def test_every_way_to_the_daily_table_gives_the_same_days(shell, tmp_path):
     shell.run(f"refresh-days --raw @raw --daily @refreshed --landed-since 2025-12-01 {NOW}")
     shell.run(f"rebuild-days --raw @raw --daily @rebuilt {NOW}")
     shell.run("stream-metric-files --folder @inbox --raw @landed --quarantine @held --daily @streamed --progress @p")
-    for name in ("loaded", "stepwise", "refreshed", "rebuilt", "streamed"):
+    (tmp_path / "plain").write_text('[{"id": "m", "runtime_date": "2025-07-01", "load_time": 1.0, "message": "[]"}]')
+    shell.run("load-points --stage @plain --daily @taken_over")
+    for name in ("loaded", "stepwise", "taken_over", "refreshed", "rebuilt", "streamed"):
         assert_rows(shell.read(name, schemas.DAILY_METRICS), DAYS)
 
 
