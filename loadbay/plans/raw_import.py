@@ -50,4 +50,5 @@ def import_history(offered: DataFrame, raw: StoredTable, quarantine: StoredTable
     )
     outcome = Outcome.PUBLISHED if n_sound and is_new else Outcome.NOTHING_TO_DO
     counts = {"rows_landed": n_sound * is_new, "rows_refused": n_refused}
-    return RunReport("raw import", outcome, counts, set_aside=refused if n_refused else None, details=verdicts).logged()
+    set_aside = refused.select("id", "file_name", "reason") if n_refused else None
+    return RunReport("raw import", outcome, counts, set_aside=set_aside, details=verdicts).logged()

@@ -214,10 +214,13 @@ def raw_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_history(read_input(spark, data_dir, "free_form_documents"), raw, quarantine).details
 
 
-RAW_HISTORY_IMPORT_SQL = """
+# DuckDB lets trailing commas, NaN and Infinity pass as JSON.
+RAW_HISTORY_IMPORT_SQL = r"""
 WITH judged AS (
-    SELECT *, CASE WHEN length(file_name) > 255 THEN 'long_name'
-                   WHEN NOT json_valid(json_content) THEN 'invalid_json' ELSE 'landed' END AS verdict
+    SELECT *, regexp_replace(json_content, '"(?:[^"\\]|\\.)*"', '""', 'g') AS without_texts,
+           CASE WHEN length(file_name) > 255 THEN 'long_name'
+                WHEN NOT json_valid(json_content) OR regexp_matches(without_texts, '(?i),\s*[\]}]|nan|inf')
+                THEN 'invalid_json' ELSE 'landed' END AS verdict
     FROM free_form_documents)
 SELECT id AS offered_id, verdict,
        CASE verdict WHEN 'landed' THEN (SELECT coalesce(max(id), 0) FROM raw_documents)
