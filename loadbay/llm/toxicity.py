@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import chain
@@ -26,7 +26,7 @@ from loadbay.sources.stages import Staged, pin
 from loadbay.workers import ship_package
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM_LENGTHS = range(4, 9)
+_SHORTEST_STEM, _LONGEST_STEM = 4, 8
 # A stem's count is damped by the root of the text's length in units of this many words, and then capped.
 _UNIT_WORDS = 100
 _MAX_VALUE = 3.0
@@ -80,32 +80,38 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
     """
     ship_package(docs.sparkSession)
 
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known_stems = _stems_among(model.weights)
-        for texts in batches:
-            features = (_features(text.as_py(), known_stems) for text in texts)
-            margins = [sum(model.weights[stem] * value for stem, value in found.items()) for found in features]
-            yield pa.array(sigmoid(np.array(margins) + model.bias))
+    def score(texts: pa.Array) -> pa.Array:
+        features = _known_features(texts, model.weights)
+        margins = [sum(model.weights[stem] * value for stem, value in found.items()) for found in features]
+        return pa.array(sigmoid(np.array(margins) + model.bias))
 
     return docs.withColumn(output, F.arrow_udf(score, "double")(text_bytes()))
 
 
-def _stems(word: str) -> list[str]:
-    """The beginnings of a word, and the whole word with a space to mark its end."""
-    return [*(word[:length] for length in _STEM_LENGTHS if length <= len(word)), f"{word} "]
+def _words(text: pa.Scalar) -> list[str]:
+    return _WORD.findall(text.as_py().decode(errors="replace").lower())
 
 
-def _stems_among(known: Mapping[str, object]) -> Callable[[str], Iterable[str]]:
-    return lru_cache(_MAX_HELD_STEMS)(lambda word: tuple(filter(known.__contains__, _stems(word))))
+@lru_cache(maxsize=20_000)
+def _stems(word: str) -> tuple[str, ...]:
+    """The beginnings of a word, and the whole word with a space to mark its end."""
+    return *[word[:length] for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)], f"{word} "
 
 
-def _features(text: bytes, stems_of: Callable[[str], Iterable[str]]) -> dict[str, float]:
-    words = _WORD.findall(text.decode(errors="replace").lower())
-    damping = math.sqrt(1 + len(words) / _UNIT_WORDS)
-    counts = Counter(chain.from_iterable(map(stems_of, words)))
+def _features(words: Iterable[str], n_words: int) -> dict[str, float]:
+    damping = math.sqrt(1 + n_words / _UNIT_WORDS)
+    counts = Counter(chain.from_iterable(map(_stems, words)))
     return {stem: min(_MAX_VALUE, count / damping) for stem, count in counts.items()}
 
 
+def _known_features(texts: pa.Array, known: Collection[str]) -> Iterator[dict[str, float]]:
+    """The features of each text among some stems. Most words are ruled out by their first letters."""
+    beginnings = {stem[:_SHORTEST_STEM].rstrip() for stem in known}
+    for words in map(_words, texts):
+        features = _features([word for word in words if word[:_SHORTEST_STEM] in beginnings], len(words))
+        yield {stem: value for stem, value in features.items() if stem in known}
+
+
 def _training_sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int) -> Staged:
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     ids = texts.select("doc_id").dropna().distinct()
@@ -153,8 +159,8 @@ def _stem_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch(columns)
 
     for batch in batches:
-        for is_confirmed, text in zip(batch["confirmed"].to_pylist(), batch["text"]):
-            features, totals = _features(text.as_py(), _stems), observed if is_confirmed else background
+        for is_confirmed, words in zip(batch["confirmed"].to_pylist(), map(_words, batch["text"])):
+            features, totals = _features(words, len(words)), observed if is_confirmed else background
             for stem, value in features.items():
                 totals[stem] += value
             if is_confirmed:
@@ -165,9 +171,8 @@ def _stem_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch], columns: Mapping[str, int]) -> Iterator[pa.RecordBatch]:
-    known_stems = _stems_among(columns)
     for batch in batches:
-        features = [_features(text.as_py(), known_stems) for text in batch["text"]]
+        features = list(_known_features(batch["text"], columns))
         numbers = pa.array([[columns[stem] for stem in found] for found in features], pa.list_(pa.int32()))
         values = pa.array([list(found.values()) for found in features], pa.list_(pa.float64()))
         yield batch.drop_columns("text").append_column("columns", numbers).append_column("values", values)
