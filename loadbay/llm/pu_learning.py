@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _MOMENTUM, _SCALE_DECAY = 0.9, 0.999
+_MAX_BIAS = -1.0
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(margins / 2))
 
 
-def log_odds(share: float) -> float:
-    """The inverse of `sigmoid`, which stays finite at 0 and 1."""
-    return float(np.log((share + 1e-9) / (1 - share + 1e-9)))
+def bias_of(prior: float) -> float:
+    """The bias of a model that has learnt nothing: the log odds of the prior, within the bound on every bias."""
+    return min(float(np.log((prior + 1e-9) / (1 - prior + 1e-9))), _MAX_BIAS)
 
 
 def fit_non_negative_pu(
@@ -55,9 +56,10 @@ def fit_non_negative_pu(
 ) -> np.ndarray:
     """Weights and bias that minimise the non-negative risk under the sigmoid loss, found by Adam.
 
-    Weights stay at 0 or above, so that no amount of other content can outweigh what makes an example positive.
+    Weights stay at 0 or above, so that no amount of other content can outweigh what makes an example positive. The
+    bias stays below 0, so that however high the prior, an example without any evidence is not called positive.
     """
-    model = np.append(np.zeros(positives.n_columns), log_odds(prior))
+    model = np.append(np.zeros(positives.n_columns), bias_of(prior))
     velocity = scale = 0.0
     for step in range(1, n_steps + 1):
         on_positives, on_unlabelled = sigmoid(positives.margins(model)), sigmoid(unlabelled.margins(model))
@@ -70,5 +72,5 @@ def fit_non_negative_pu(
         velocity = _MOMENTUM * velocity + (1 - _MOMENTUM) * gradient
         scale = _SCALE_DECAY * scale + (1 - _SCALE_DECAY) * gradient**2
         model -= step_size * velocity / (1 - _MOMENTUM**step) / (np.sqrt(scale / (1 - _SCALE_DECAY**step)) + 1e-12)
-        model[:-1] = np.maximum(model[:-1], 0)
+        model[:-1], model[-1] = np.maximum(model[:-1], 0), min(model[-1], _MAX_BIAS)
     return model

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import text_bytes
-from loadbay.llm.pu_learning import SparseRows, fit_non_negative_pu, log_odds, sigmoid
+from loadbay.llm.pu_learning import SparseRows, bias_of, fit_non_negative_pu, sigmoid
 from loadbay.sources.stages import Staged, pin
 from loadbay.workers import ship_package
 
@@ -56,13 +56,13 @@ def train_toxicity_model(
 
     The model is fitted on at most `max_confirmed` confirmed and `max_unlabelled` arbitrary documents, drawn by a hash
     of their ids, and has at most `max_stems` weights. Rows with a null id are not drawn, and a repeated id is drawn
-    once. With nothing to learn from, every text scores the prior.
+    once. With nothing to learn from, every text scores the prior, though never enough to count as toxic.
     """
     ship_package(docs.sparkSession)
     sample = _training_sample(docs, confirmed, max_confirmed, max_unlabelled)
     stems = _candidate_stems(sample, prior, max_stems) if sample.measures["n_confirmed"] else []
     if not stems:
-        return ToxicityModel({}, log_odds(prior))
+        return ToxicityModel({}, bias_of(prior))
 
     to_rows = partial(_feature_rows, columns={stem: column for column, stem in enumerate(stems)})
     schema = "doc_id long, confirmed boolean, columns array<int>, values array<double>"
