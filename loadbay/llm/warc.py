@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay.llm.task_files import TaskFolder, part_name
 from loadbay.operators.scaling import pin_lookup
+from loadbay.sources.filesystem import Location
 from loadbay.sources.stages import pin
 
 CHUNK_BYTES = 64 * 1024
@@ -69,7 +70,7 @@ def write_pages(
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the smallest id is a response and the others
     revisit it. Null html is an empty payload, a null url is `about:blank`, and a null id comes after all others. A
     repeated row is written each time, under the same record id. Other columns are ignored, and an empty table writes no
-    file. `captured_at` is in UTC.
+    archive. `captured_at` is in UTC. The folder is complete once it holds `_SUCCESS`.
     """
     files = TaskFolder.create(pages.sparkSession, folder)
 
@@ -83,7 +84,9 @@ def write_pages(
         yield pa.record_batch({"n_records": [n_records]})
 
     written = _chunked(_page_records(pages, min_revisit_bytes), chunk_bytes).mapInArrow(write, "n_records long")
-    return written.agg(F.sum("n_records")).first()[0] or 0
+    n_records = written.agg(F.sum("n_records")).first()[0] or 0
+    Location(pages.sparkSession, f"{folder}/_SUCCESS").create(b"")
+    return n_records
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -62,7 +62,7 @@ def test_each_record_is_a_gzip_member_and_small_copies_stay_responses(spark, fra
             rest = inflater.unused_data
     assert all(member.startswith(b"WARC/1.1\r\n") and b"2025-01-02T03:00:00Z" in member for member in members)
     assert sorted(b"WARC-Type: revisit" in member for member in members) == [False, False, False, True]
-    assert sum(b"long enough" in member for member in members) == 1
+    assert sum(b"long enough" in member for member in members) == 1 and (tmp_path / "_SUCCESS").exists()
 
 
 def test_plain_archives_of_other_tools_are_read(spark, tmp_path):
