@@ -69,6 +69,10 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {path}")
 
+    def remove(self) -> None:
+        """Delete a work folder that this run has made, with all that it holds."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         """The whole content of a small file."""
         stream = self._system.open(self._path)

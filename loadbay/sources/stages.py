@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadbay.session import new_work_folder
 from loadbay.sources.buckets import Buckets
+from loadbay.sources.filesystem import Location
 from loadbay.sources.stored_table import StoredTable
 from loadbay.sources.writing import write_measured
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -29,10 +34,23 @@ def pin(rows: DataFrame, **measures: Column) -> Staged:
     This cuts the lineage, survives the loss of executors and gives later joins the real size of their input.
     """
     folder = new_work_folder(rows.sparkSession, "pinned")
+    _temporary_folders.get([]).append(folder)
     measured = write_measured(rows, folder, measures)
     return Staged(rows.sparkSession.read.schema(rows.schema).parquet(folder), measured["n_rows"], measured)
 
 
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `pin` makes within a step once the step has ended, so nothing may read them after it."""
+    token = _temporary_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+    for folder in folders:
+        Location(spark, folder).remove()
+
+
 def parquet_stage(rows: DataFrame, path: str, buckets: Buckets | None = None) -> Staged:
     """Replace the Parquet stage at `path` and read it back, bucketed if `buckets` is given."""
     stage = StoredTable(rows.sparkSession, path, rows.schema, buckets=buckets)

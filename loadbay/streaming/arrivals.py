@@ -16,6 +16,7 @@ from loadbay.session import new_work_folder
 from loadbay.sources.filesystem import Location
 from loadbay.sources.json_files import list_json_files
 from loadbay.sources.required_columns import read_requiring
+from loadbay.sources.stages import temporary_pins
 from loadbay.sources.writing import write_measured, written_parts
 
 
@@ -49,7 +50,12 @@ def start_stream(
     Without an `interval` such as "1 minute", the stream stops once it has caught up. After a stop Spark repeats the
     batch that was under way, so `merge_batch` must give the same tables when it runs twice.
     """
-    writer = arrivals.writeStream.foreachBatch(lambda batch, _: merge_batch(batch))
+
+    def run_batch(batch: DataFrame, _batch_no: int) -> None:
+        with temporary_pins(batch.sparkSession):
+            merge_batch(batch)
+
+    writer = arrivals.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=progress)
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from loadbay import schemas
 from loadbay.session import shared_folder
+from loadbay.sources.filesystem import Location
 from loadbay.sources.json_files import json_file_scan, unpack_files
-from loadbay.sources.stages import json_records_stage, parquet_stage, pin
+from loadbay.sources.stages import json_records_stage, parquet_stage, pin, temporary_pins
 from loadbay.sources.stored_table import ConcurrentPublishError, StoredTable
 from tests.comparing import assert_rows
 
@@ -118,6 +119,14 @@ def test_pinned_rows_lie_in_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_step_removes_its_own_pins_and_no_others(spark):
+    before = pin(spark.range(1)).rows.inputFiles()[0]
+    with temporary_pins(spark):
+        during = pin(spark.range(1)).rows.inputFiles()[0]
+    after = pin(spark.range(1)).rows.inputFiles()[0]
+    assert [Location(spark, file).exists() for file in (before, during, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
