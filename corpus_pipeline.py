@@ -10,12 +10,14 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loadbay.llm import queries
 from loadbay.llm.sharding import write_shards
-from loadbay.session import build_session
+from loadbay.session import build_session, new_work_folder
 from loadbay.sources.inputs import input_path
-from loadbay.sources.stages import pin
+from loadbay.sources.stages import temporary_pins
+from loadbay.sources.stored_table import StoredTable
 
 STAGES = [
     ("toxicity", queries.without_toxic),
@@ -26,11 +28,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read by the next."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is published as Parquet, and read by the next stage.
+
+    A stopped run that is given the same `work_dir` again resumes after the last stage that it has published.
+    """
+    work_dir = work_dir or new_work_folder(spark, "corpus")
     docs = spark.read.parquet(input_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir)).rows
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{work_dir}/{name}", docs.schema)
+        if not table.version:
+            with temporary_pins(spark):
+                result = stage(spark, docs, sf_dir)
+                table.replace(result, schema=result.schema.jsonValue())
+        docs = table.read(schema=StructType.fromJson(table.marks["schema"]))
     return docs
 
 
@@ -38,8 +49,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and shard a corpus.")
     parser.add_argument("data_dir", help="the folder of input tables")
     parser.add_argument("output_dir", help="a new folder, which gets a subfolder of Parquet files per shard")
+    parser.add_argument("--work-dir", help="a shared folder for the results of the stages, from which a retry resumes")
     arguments = parser.parse_args()
-    write_shards(run(build_session(), arguments.data_dir), arguments.output_dir)
+    write_shards(run(build_session(), arguments.data_dir, arguments.work_dir), arguments.output_dir)
 
 
 if __name__ == "__main__":
