@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from loadbay.llm.corpus import text_bytes, unused_name, with_fields
+from loadbay.llm.corpus import document_key, text_bytes, unused_name, with_fields, with_findings
 from loadbay.operators.ordering import running_total
 from loadbay.sources.stages import pin
 from loadbay.workers import ship_package
@@ -64,7 +64,9 @@ def find_contamination(
     name = unused_name(docs, "matches")
     scanned = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_MATCHES)))
     for pass_no, items in enumerate(_item_groups(benchmark, fields, automaton_text_bytes)):
-        scanned = pin(scanned).rows if pass_no else scanned
+        if pass_no:
+            hit = scanned.where(F.col(name)["n_hit"] > 0).select(*document_key(), F.col(name).alias("finding"))
+            scanned = with_findings(docs, hit.distinct(), lambda finding: {name: finding})
         scanned = scanned.withColumn(name, _scanner(scanned, items, window_words)(text_bytes(), name))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     return with_fields(scanned, F.col(name)).drop(name).withColumn("contaminated", contaminated)

@@ -126,7 +126,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of which less than a twentieth is text of the folder's benchmark, unchanged."""
-    packed = spread_small_scan(docs).select("text", F.struct("*").alias("document"))
+    packed = spread_small_scan(docs).select("doc_id", "text", F.struct("*").alias("document"))
     judged = find_contamination(packed, _table(spark, data_dir, "benchmark"))
     return judged.where("NOT contaminated").select("document.*")
 

@@ -14,8 +14,10 @@ from loadbay.llm.decontamination import find_contamination
 from loadbay.llm.line_dedup import remove_repeated_lines
 from loadbay.llm.quality import apply_quality_rules
 from loadbay.llm.substring_dedup import remove_repeated_passages
+from loadbay.llm.task_files import TaskFolder
 from loadbay.sources import stages
 from loadbay.sources.stages import pin
+from tests.builders import Stopped
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import DOCUMENTS, odd_documents, words
 
@@ -60,6 +62,30 @@ def test_each_stage_acts_on_its_operator_s_verdict_about_its_own_input(spark, da
     assert n_after == pytest.approx(n_before, rel=0.03)
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_published_stage(spark, data_dir, tmp_path, monkeypatch):
+    def stopped(*_):
+        raise Stopped
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", queries.without_contaminated), ("two", stopped)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", stopped), ("two", queries.into_shards)])
+    clean = queries.benchmark_contamination(spark, data_dir).where("NOT contaminated")
+    assert ids_of(corpus_pipeline.run(spark, data_dir, str(tmp_path))) == ids_of(clean)
+
+
+def test_a_task_s_file_appears_only_whole_and_a_retry_replaces_it(spark, tmp_path):
+    files = TaskFolder.create(spark, str(tmp_path))
+    with pytest.raises(Stopped), files.writing("part") as stream:
+        stream.write(b"half")
+        raise Stopped
+    assert not (tmp_path / "part").exists()
+    for _ in range(2):
+        with files.writing("part") as stream:
+            stream.write(b"whole")
+    assert [file.read_bytes() for file in tmp_path.glob("part*")] == [b"whole"]
+
+
 OPERATORS = {
     **dict(corpus_pipeline.STAGES),
     "quality": lambda spark, docs, folder: apply_quality_rules(docs),
