@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.scaling import pin_lookup
+from loadbay.operators.scaling import pin_lookup, share_out
 from loadbay.sources.stages import Staged
 from loadbay.workers import ship_package
 
@@ -33,6 +33,7 @@ _SAME_COUNT = 3 / 8
 _LINKS = "one long, other long"
 _TILE = ("grid", "cell", "low_block", "high_block")
 _HELD_LINKS = 1 << 20
+_GRID_ROWS_PER_TASK = 1 << 23
 
 
 def embed(fingerprint: Column) -> Column:
@@ -51,7 +52,8 @@ def link_fingerprints(fingerprints: Staged, max_distance: int, block_points: int
         raise ValueError(f"the distance must be from 0 to {_N_SEGMENTS - 1}")
     ship_package(fingerprints.rows.sparkSession)
     masks = _grid_masks(fingerprints.n_rows, max_distance, block_points // 4)
-    points = fingerprints.rows.select("fingerprint", embed(F.col("fingerprint")).alias("point"))
+    spread = share_out(fingerprints, "fingerprint", _GRID_ROWS_PER_TASK // len(masks))
+    points = spread.select("fingerprint", embed(F.col("fingerprint")).alias("point"))
     gridded = points.select("*", F.posexplode(F.lit(masks)).alias("grid", "mask"))
     cells = gridded.withColumn("cell", F.col("point").bitwiseAND(F.col("mask")))
 
