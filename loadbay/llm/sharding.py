@@ -8,7 +8,6 @@ DataFrame functions touch the records; the map itself, at most `MAX_SLOTS` numbe
 from __future__ import annotations
 
 import heapq
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -117,5 +116,5 @@ def _leading(record_hash: Column, n_values: int) -> Column:
 
 
 def _array_of(numbers: Sequence[int], element_type: str) -> Column:
-    """A constant array. As text it reaches Spark in one call, not one per element."""
-    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")
+    """A constant array. As text it reaches Spark in one call, and the optimizer folds it back."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
