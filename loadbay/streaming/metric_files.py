@@ -72,11 +72,13 @@ def land_arrival(files: DataFrame, raw: StoredTable, quarantine: StoredTable) ->
     ledger = raw.companion("paths_seen", _PATHS)
     if max(len(raw.recent_folders()), len(quarantine.recent_folders())) >= MAX_RECENT_FOLDERS:
         _settle(ledger, raw, quarantine)
-    offered = files.where(has_json_suffix("file_path"))
+    # A listing is used more than once below, and would differ each time if files came or went meanwhile.
+    is_listing = "file_text" not in files.columns
+    offered = pin(files).rows if is_listing else files.where(has_json_suffix("file_path"))
     parts = offered.agg(F.collect_set(_ledger_part())).first()[0] if ledger.folders else []
     known = _recent_paths(raw, quarantine).union(ledger.read(ledger.folders_holding(parts)))
     unseen = unseen_rows(offered, known, ["file_path"])
-    if "file_text" in files.columns:
+    if not is_listing:
         unseen = unseen.dropDuplicates(["file_path"])
     elif (listing := pin_listing(unseen)).n_rows:
         unseen = read_files(listing.rows, listing)
