@@ -23,7 +23,10 @@ _LOST = {
 
 def require_columns(spark: SparkSession, paths: Sequence[str], schema: StructType) -> None:
     """Refuse a table at once if the first of its files lacks a declared column."""
-    if paths and (lacking := set(schema.names) - {name.lower() for name in spark.read.parquet(paths[0]).columns}):
+    if not paths or _in_first_footer(spark, paths[0], schema):
+        return
+    # Spark's own look costs a job, but also knows partition columns and names in another case.
+    if lacking := set(schema.names) - {name.lower() for name in spark.read.parquet(paths[0]).columns}:
         raise ValueError(f"{paths[0]} lacks the columns {sorted(lacking)}")
 
 
@@ -44,3 +47,13 @@ def read_requiring(load: Callable[[StructType], DataFrame], schema: StructType,
 
     rows = load(StructType([marked(field) if field.name in lost else field for field in schema]))
     return rows.select([checked(name) if name in lost else name for name in schema.names])
+
+
+def _in_first_footer(spark: SparkSession, path: str, schema: StructType) -> bool:
+    files = spark.read.load(path, "parquet", schema)._jdf.inputFiles()
+    if not len(files):
+        return False
+    apache = spark._jvm.org.apache
+    first = apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    footer = apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), first)
+    return all(map(footer.getFileMetaData().getSchema().containsField, schema.names))
