@@ -1,7 +1,7 @@
 """Removes passages that an earlier document has too, by Rabin-Karp hashes of every window of words.
 
 There are as many windows as words, so a row for each would outweigh the corpus several times. Windows travel in packets
-instead, one per task batch and bucket of hashes, at about 10 bytes each. Every step first settles the repeats among the
+instead, one per task batch and bucket of hashes, at 10 to 16 bytes each. Every step first settles the repeats among the
 windows it holds and passes on only those of the earliest document, so a passage that a third of the corpus shares makes
 no hot key. Where there are too many buckets to fill packets for, they are reached in two or more shuffles.
 
@@ -45,7 +45,7 @@ Step = Callable[..., Iterator[pa.RecordBatch]]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 50, batch_windows: int = 1 << 20, max_fan_out: int = 4096
+    docs: DataFrame, window_words: int = 50, batch_windows: int = 1 << 20, max_fan_out: int = 16_384
 ) -> DataFrame:
     """Cut from `text` every word in a window of `window_words` words that a document with a smaller id has too.
 
