@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.scaling import pin_lookup, share_out
+from loadbay.operators.scaling import Lookup, pin_lookup, share_out
 from loadbay.sources.stages import Staged
 from loadbay.workers import ship_package
 
@@ -46,7 +46,8 @@ def link_fingerprints(fingerprints: Staged, max_distance: int, block_points: int
     """Edges between the distinct values of `fingerprint`, which connect what chains of near pairs connect.
 
     A task reports a spanning forest of the pairs it finds, never the pairs. A cell of more than `block_points` is
-    split into blocks, and each pair of blocks is a tile that any task can take. No pair is lost by that.
+    subdivided. What is crowded even then is split into blocks, and each pair of blocks is a tile that any task can
+    take. No pair is lost by either step.
     """
     if not 0 <= max_distance < _N_SEGMENTS:
         raise ValueError(f"the distance must be from 0 to {_N_SEGMENTS - 1}")
@@ -79,8 +80,11 @@ def _grid_masks(n_points: int, max_distance: int, cell_points: int) -> list[int]
 
 
 def _tiles(cells: DataFrame, block_points: int) -> DataFrame:
-    counts = cells.groupBy("grid", "cell").agg(F.ceil(F.count("*") / block_points).cast("int").alias("n_blocks"))
-    sized = cells.join(pin_lookup(counts.where("n_blocks > 1")).for_join, ["grid", "cell"], "left")
+    crowded = _crowded(cells, block_points)
+    if crowded.n_rows:
+        cells = _subdivided(cells, crowded)
+        crowded = _crowded(cells.where("grid < 0"), block_points)
+    sized = cells.join(crowded.for_join, ["grid", "cell"], "left")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     paired = sized.withColumn("block", F.pmod(F.hash("fingerprint"), n_blocks)).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), n_blocks - 1))
@@ -89,6 +93,23 @@ def _tiles(cells: DataFrame, block_points: int) -> DataFrame:
     return paired.withColumns(corners).select(*_TILE, "block", "point", "fingerprint")
 
 
+def _crowded(cells: DataFrame, block_points: int) -> Lookup:
+    counts = cells.groupBy("grid", "cell").agg(F.ceil(F.count("*") / block_points).cast("int").alias("n_blocks"))
+    return pin_lookup(counts.where("n_blocks > 1"))
+
+
+def _subdivided(cells: DataFrame, crowded: Lookup) -> DataFrame:
+    """Divide the crowded cells by the very bits on their axes. The parts are cells of a grid with a negative number.
+
+    Near fingerprints differ in so few segments that on the axes of some grid even their bits agree. So the parts need
+    not meet each other, and no point is copied.
+    """
+    is_whole, bits = F.isnull("n_blocks"), F.col("fingerprint").bitwiseAND(F.col("mask"))
+    finer = {"grid": -1 - F.col("grid"), "cell": bits}
+    places = {name: F.when(is_whole, F.col(name)).otherwise(part) for name, part in finer.items()}
+    return cells.join(crowded.for_join, ["grid", "cell"], "left").withColumns(places).drop("n_blocks")
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     return _forests(links for rows in _whole_tiles(batches) for links in _near_pairs(rows, max_distance))
 

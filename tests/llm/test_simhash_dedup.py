@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from loadbay.llm import queries
-from loadbay.llm.popcount_grid import embed, link_fingerprints
+from loadbay.llm.popcount_grid import _tiles, embed, link_fingerprints
 from loadbay.llm.simhash_dedup import drop_near_duplicates
 from loadbay.operators.graphs import connected_components
 from loadbay.sources.stages import pin
@@ -66,6 +66,20 @@ def test_the_grid_loses_no_link_and_invents_none(frame, configure, max_distance,
     assert_rows(connected_components(links), expected)
 
 
+def test_fingerprints_with_one_embedding_are_linked_exactly_without_being_copied(frame):
+    # Every segment is 01 or 10, so all points coincide. A changed segment differs in two bits.
+    draw = random.Random(0)
+    values = [sum(draw.choice([1, 2]) << at for at in range(0, 64, 2)) for _ in range(150)]
+    values += [bits ^ sum(3 << at for at in draw.sample(range(0, 64, 2), draw.choice([2, 3]))) for bits in values]
+    signed = np.unique(np.array(values, np.uint64)).view(np.int64).tolist()
+    fingerprints = pin(frame("fingerprint long", zip(signed)))
+
+    expected = [(bits, min(group)) for bits, group in components(signed, 4).items() if bits != min(group)]
+    assert_rows(connected_components(link_fingerprints(fingerprints, 4, block_points=8)), expected)
+    one_cell = fingerprints.rows.selectExpr("*", "0 AS grid", "-1L AS mask", "0L AS cell", "0L AS point")
+    assert _tiles(one_cell, 8).count() == len(signed)
+
+
 def test_embedded_points_differ_by_the_manhattan_distance_of_their_counts(frame):
     values = np.random.default_rng(0).integers(-(2**63), 2**63, 50).tolist()
     points = dict(rows_of(frame("bits long", zip(values)).withColumn("point", embed(F.col("bits")))))
