@@ -1,14 +1,16 @@
 """Finds benchmark questions and answers in documents with one Aho-Corasick automaton.
 
 Items and documents are normalised alike: A-Z is lower-cased, and a word is a run of digits, letters and characters
-beyond ASCII. The automaton holds every window of every item, so one scan of a text finds them all, without a shuffle.
+beyond ASCII. The automaton holds each item once, cut into pieces of half a window, so that every window has a whole
+piece in it. One scan of a text finds all pieces, without a shuffle, and the windows around them are compared exactly.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 
 import ahocorasick
@@ -40,13 +42,21 @@ _ITEM_OVERHEAD_BYTES = 8
 Items = tuple[tuple[str | None, bytes], ...]
 
 
+@dataclass(eq=False, slots=True)
+class _Piece:
+    """A pattern of the automaton. A use of it is an item's id, its width of windows, and the words that those reach."""
+
+    n_words: int
+    uses: list[tuple[str | None, int, bytes]]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = 13,
     min_hit_percent: int = 5,
-    automaton_text_bytes: int = 1 << 20,
+    automaton_text_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of `window_words` words of a benchmark item.
 
@@ -57,7 +67,7 @@ def find_contamination(
     the original text, and `contaminated`: some word is hit, and at least `min_hit_percent` of all. Every row is judged
     by its text alone; see `corpus` for null texts, clashing names and empty tables.
 
-    An automaton takes about 400 times its items' text in each worker's memory. A benchmark of more than
+    An automaton takes about 50 times its items' text in each worker's memory. A benchmark of more than
     `automaton_text_bytes` is split over several, which gives the same result for one more pass over the corpus each.
     """
     ship_package(docs.sparkSession)
@@ -98,37 +108,65 @@ def _scanner(docs: DataFrame, items: Items, window_words: int) -> Callable[...,
 
 @lru_cache(maxsize=1)
 def _automaton(items: Items, window_words: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
+    automaton = ahocorasick.Automaton()
     for item_id, text in items:
-        words = text.translate(_NORMALISED_BYTES).split()
+        if not (words := _normalised_words(text)):
+            continue
         width = min(window_words, len(words))
-        for start in range(len(words) - width + 1 if words else 0):
-            owners[_spaced(words[start : start + width]), width].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (window, width), item_ids in owners.items():
-        automaton.add_word(window, (width, frozenset(item_ids - {None})))
+        n_words = width if width == len(words) else (width + 1) // 2
+        for start in range(0, len(words) - n_words + 1, n_words):
+            pattern = _spaced(words[start : start + n_words])
+            if pattern not in automaton:
+                automaton.add_word(pattern, _Piece(n_words, []))
+            in_reach = b" ".join(words[max(0, start + n_words - width) : start + width])
+            automaton.get(pattern).uses.append((item_id, width, in_reach))
     automaton.make_automaton()
     return automaton
 
 
+@lru_cache(maxsize=10_000)
+def _windows_around(piece: _Piece) -> dict[int, dict[bytes, set[str | None]]]:
+    """By their width, the windows that contain a piece, each with the ids of its items."""
+    windows = defaultdict(dict)
+    for item_id, width, in_reach in piece.uses:
+        words = in_reach.split()
+        for start in range(len(words) - width + 1):
+            windows[width].setdefault(b" ".join(words[start : start + width]), set()).add(item_id)
+    return windows
+
+
+def _occurrences(automaton: ahocorasick.Automaton, words: list[bytes]) -> Iterator[tuple[slice, set[str | None]]]:
+    """The place of each window among the words of a document, with the ids of its items."""
+    if not (len(automaton) and (hits := list(automaton.iter(_spaced(words))))):
+        return
+    offsets, pieces = zip(*hits)
+    spaces_after = np.cumsum(np.fromiter(map(len, words), np.int64) + 1)
+    for last, piece in zip(np.searchsorted(spaces_after, offsets).tolist(), pieces):
+        for width, owners in _windows_around(piece).items():
+            for start in range(max(0, last + 1 - width), last + 2 - piece.n_words):
+                place = slice(start, start + width)
+                if item_ids := owners.get(b" ".join(words[place])):
+                    yield place, item_ids
+
+
+def _normalised_words(text: bytes) -> list[bytes]:
+    return text.translate(_NORMALISED_BYTES).split()
+
+
 def _spaced(words: Sequence[bytes]) -> str:
     """Words with a space on both sides of each, so that only whole words match. A character stands for a byte."""
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
 def _matches(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
-    words = text.translate(_NORMALISED_BYTES).split()
+    words = _normalised_words(text)
     found = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "word_spans": [], "char_spans": []}
-    hits = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not hits:
+    is_hit, item_ids = np.zeros(len(words), bool), set()
+    for place, owners in _occurrences(automaton, words):
+        is_hit[place] = True
+        item_ids |= owners
+    if not item_ids:
         return found
-
-    offsets, windows = zip(*hits)
-    widths, owners = zip(*windows)
-    spaces_after = np.cumsum(np.fromiter(map(len, words), np.int64) + 1)
-    is_hit = np.zeros(len(words), bool)
-    for end, width in zip(np.searchsorted(spaces_after, offsets) + 1, widths):
-        is_hit[end - width : end] = True
     for span in found["word_spans"]:
         is_hit[span["start"] : span["end"]] = True
 
@@ -137,7 +175,7 @@ def _matches(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None
     return {
         "n_words": len(words),
         "n_hit": int(is_hit.sum()),
-        "item_ids": sorted(set(found["item_ids"]).union(*set(owners))),
+        "item_ids": sorted(item_ids.union(found["item_ids"]) - {None}),
         "word_spans": [{"start": start, "end": end} for start, end in spans],
         "char_spans": [{"start": originals[start][0], "end": originals[end - 1][1]} for start, end in spans],
     }

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
+import pytest
+
 from loadbay.llm import queries
 from loadbay.llm.decontamination import find_contamination
 from tests.comparing import assert_rows, rows_of
@@ -60,3 +63,26 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(frame):
     whole = rows_of(find_contamination(docs, items).orderBy("doc_id"))
     assert rows_of(find_contamination(docs, items, automaton_text_bytes=100).orderBy("doc_id")) == whole
     assert whole[0][4:6] == (40, ["0", "10", "40"])
+
+
+@pytest.mark.parametrize("window_words", [1, 2, 6, 13])
+def test_windows_are_found_wherever_they_lie_among_the_pieces(frame, window_words):
+    # With two words, items share their pieces, and most pieces that occur are part of no whole window.
+    draw = random.Random(window_words)
+    items = [draw.choices("ab", k=draw.randint(max(1, window_words - 6), 30)) for _ in range(25)]
+    texts = [draw.choices("ab", k=draw.randint(0, 80)) for _ in range(60)]
+    texts += [item[start : start + window_words] for item in items for start in range(len(item))]
+
+    expected = []
+    for doc_id, text in enumerate(texts):
+        hit, item_ids = set(), set()
+        for item_id, item in enumerate(items):
+            width = min(window_words, len(item))
+            for start in range(len(text) - width + 1):
+                if "".join(text[start : start + width]) in "".join(item):
+                    hit.update(range(start, start + width))
+                    item_ids.add(str(item_id))
+        expected.append((doc_id, len(hit), sorted(item_ids)))
+    docs = frame("doc_id long, text string", enumerate(map(" ".join, texts)))
+    found = find_contamination(docs, frame(ITEMS, enumerate(map(" ".join, items))), window_words=window_words)
+    assert rows_of(found.select("doc_id", "n_hit", "item_ids").orderBy("doc_id")) == expected
