@@ -5,7 +5,8 @@ instead, one per task batch and bucket of hashes, at 10 to 16 bytes each. Every
 windows it holds and passes on only those of the earliest document, so a passage that a third of the corpus shares makes
 no hot key. Where there are too many buckets to fill packets for, they are reached in two or more shuffles.
 
-Windows are taken to be equal if their 64-bit hashes are. Among 10^13 windows, one in a million meets a false match.
+Windows that meet are taken to be equal if their 64-bit hashes are. A second hash, the route, picks their first bucket.
+It need not travel, and yet tells windows apart: among 10^13 of them, one in 10^10 meets a false match.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from loadbay.llm.corpus import KEY, WORD, document_key, text_bytes, with_finding
 from loadbay.llm.spans import covered_length, merge_windows, or_no_spans
 from loadbay.workers import ship_package
 
-_BASE = 0x9E3779B97F4A7C15
-_WINDOW = np.dtype([("hash", "<u8"), ("order_id", "<i8"), ("text_tag", "<i4"), ("start", "<i4")])
+_BASE, _ROUTE_BASE = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
+_WINDOW = np.dtype([("hash", "<u8"), ("route", "<u8"), ("order_id", "<i8"), ("text_tag", "<i4"), ("start", "<i4")])
 _RUN = np.dtype([("order_id", "<i8"), ("text_tag", "<i4"), ("n_windows", "<i4")])
 # Windows that are known to be repeats need no `hashes`. They have negative buckets while they travel among the others.
 _PACKETS = pa.schema({"bucket": pa.int64(), "hashes": pa.binary(), "starts": pa.binary(), "runs": pa.binary()})
@@ -71,10 +72,10 @@ def remove_repeated_passages(
     return with_findings(docs, findings, shortened)
 
 
-def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
+def rolling_hashes(values: np.ndarray, width: int, base: int = _BASE) -> np.ndarray:
     """The polynomial hash modulo 2^64 of every window, each from two prefix sums in constant time."""
-    powers = np.cumprod(np.full(len(values), _BASE, np.uint64))
-    inverse_powers = np.cumprod(np.full(len(values), pow(_BASE, -1, 1 << 64), np.uint64))
+    powers = np.cumprod(np.full(len(values), base, np.uint64))
+    inverse_powers = np.cumprod(np.full(len(values), pow(base, -1, 1 << 64), np.uint64))
     sums = np.append(np.uint64(0), np.cumsum(values * inverse_powers))
     return (sums[width:] - sums[:-width]) * powers[width - 1 :]
 
@@ -123,7 +124,9 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarr
         for order_id, text_tag, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
             if len(words := text.as_py().split()) >= width:
                 found = np.empty(len(words) - width + 1, _WINDOW)
-                found["hash"] = rolling_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64), width)
+                values = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
+                found["hash"] = rolling_hashes(values, width)
+                found["route"] = rolling_hashes(values, width, _ROUTE_BASE) >> 32
                 found["order_id"], found["text_tag"], found["start"] = order_id, text_tag, np.arange(len(found))
                 yield found
 
@@ -155,7 +158,7 @@ def _settle(arrivals: Iterable[np.ndarray], exchange: _Exchange, n_buckets: int
         if len(repeats):
             yield _packets(repeats, -1 - _document_buckets(repeats, exchange.fan_out), with_hashes=False)
         if n_buckets:
-            yield _packets(windows, _buckets(windows["hash"], n_buckets), with_hashes=True)
+            yield _packets(windows, _window_buckets(windows, exchange.fan_out, n_buckets), with_hashes=True)
         else:
             still_open = windows
 
@@ -203,13 +206,18 @@ def _run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(columns[0])]])
 
 
-def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+def _buckets(numbers: np.ndarray, n_buckets: int) -> np.ndarray:
     """In the smallest type that holds them, which sorts in linear time."""
-    return ((hashes >> 16) % n_buckets).astype(np.min_scalar_type(-n_buckets))
+    return (numbers % n_buckets).astype(np.min_scalar_type(-n_buckets))
+
+
+def _window_buckets(windows: np.ndarray, fan_out: int, n_buckets: int) -> np.ndarray:
+    """The route picks one of the first `fan_out` buckets, and the hash divides those further."""
+    return _buckets(windows["route"] % fan_out + (windows["hash"] >> 32) * fan_out, n_buckets)
 
 
 def _document_buckets(windows: np.ndarray, n_buckets: int) -> np.ndarray:
-    return _buckets((windows["order_id"] ^ windows["text_tag"]).view(np.uint64) * _BASE, n_buckets)
+    return _buckets((windows["order_id"] ^ windows["text_tag"]).view(np.uint64) * _BASE >> 16, n_buckets)
 
 
 def _packets(windows: np.ndarray, buckets: np.ndarray, with_hashes: bool) -> pa.RecordBatch:
@@ -235,6 +243,7 @@ def _unpack(packet: dict[str, bytes]) -> np.ndarray:
     runs, starts = _decompress(packet["runs"], _RUN), _decompress(packet["starts"], _WINDOW["start"])
     windows = np.empty(len(starts), _WINDOW)
     windows["hash"], windows["start"] = np.frombuffer(packet["hashes"], "<u8") if packet["hashes"] else 0, starts
+    windows["route"] = packet["bucket"]
     for name in KEY:
         windows[name] = np.repeat(runs[name], runs["n_windows"])
     return windows

@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from loadbay.llm import queries
-from loadbay.llm.substring_dedup import _BASE, remove_repeated_passages, rolling_hashes
+from loadbay.llm.substring_dedup import _BASE, _WINDOW, _window_buckets, remove_repeated_passages, rolling_hashes
 from tests.comparing import assert_rows
 from tests.llm.samples import DOCUMENTS, Document, id_order, words
 
@@ -40,6 +40,14 @@ def test_rolling_hashes_are_the_polynomials_of_their_windows():
     assert rolling_hashes(np.array(values, np.uint64), 5).tolist() == [value % 2**64 for value in expected]
 
 
+def test_windows_whose_hashes_collide_stay_apart_by_their_routes_in_every_shuffle():
+    windows = np.zeros(7, _WINDOW)
+    windows["hash"], windows["route"] = 2**64 - 1, np.arange(100, 107)
+    first, second = (_window_buckets(windows, 7, n_buckets) for n_buckets in (7, 49))
+    assert sorted(first) == list(range(7))
+    assert np.array_equal(second % 7, first)
+
+
 def test_overlapping_and_touching_windows_merge_and_the_rest_keeps_its_white_space(frame):
     rows = [(1, "a b c d | x y z", "s"), (2, " q\ta b\nc  d x y z r\n\ns x y z", "s"), (3, "k l m k l m", "s")]
     result = remove_repeated_passages(frame(DOCUMENTS, rows), 3).orderBy("doc_id").collect()
