@@ -33,12 +33,18 @@ def pin(rows: DataFrame, **measures: Column) -> Staged:
 
     This cuts the lineage, survives the loss of executors and gives later joins the real size of their input.
     """
-    folder = new_work_folder(rows.sparkSession, "pinned")
-    _temporary_folders.get([]).append(folder)
+    folder = temporary_folder(rows.sparkSession, "pinned")
     measured = write_measured(rows, folder, measures)
     return Staged(rows.sparkSession.read.schema(rows.schema).parquet(folder), measured["n_rows"], measured)
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new work folder, which an enclosing `temporary_pins` removes along with its pins."""
+    folder = new_work_folder(spark, purpose)
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
 @contextmanager
 def temporary_pins(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that `pin` makes within a step once the step has ended, so nothing may read them after it."""

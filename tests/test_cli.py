@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import shlex
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from loadbay import cli, schemas
+from loadbay.session import shared_folder
 from loadbay.sources.jdbc import embedded_database
 from loadbay.sources.stored_table import StoredTable
 from tests.builders import document, hour, series
@@ -50,6 +52,15 @@ def test_a_refused_sync_prints_its_report_and_fails(shell, capsys):
     assert (report["outcome"], report["violations"]) == ("refused", {"duplicate_id": 1})
 
 
+@pytest.mark.parametrize("layout", ["", "--buckets 2"])
+def test_a_finished_command_leaves_no_intermediate_results(spark, shell, layout):
+    shell.write("source", schemas.TRANSACTIONS, [(1, *VALUES)])
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    shell.run(f"sync --source @source --warehouse @warehouse {layout} {NOW}")
+    assert set(Path(shared_folder(spark)).glob("*/*")) == before
+    assert_rows(shell.read("warehouse", schemas.TRANSACTIONS), [(1, *VALUES)])
+
+
 def test_a_source_that_lost_a_column_is_not_loaded_as_unknown(shell):
     shell.write("source", "id long, customer_id long, last_status string, pos_origin string", [(1, 7, "", "")])
     with pytest.raises(ValueError, match="lacks the columns.*pos_destination"):
