@@ -160,9 +160,10 @@ def test_real_files_are_rolled_up_as_they_arrive_however_old(spark, stored, tmp_
 
 def test_a_watched_folder_loses_no_file_whatever_its_name_or_size(spark, stored, tmp_path):
     inbox, raw, quarantine = tmp_path / "in", stored(schemas.LANDED_FILES), stored(schemas.QUARANTINED_FILES)
-    (inbox / "_sub").mkdir(parents=True)
-    names = ["ok.json", "_u.json", ".d.json", "_sub/in.json", "a 10:15.json"]
+    (inbox / "no_files.json").mkdir(parents=True)
+    names = ["ok.json", "_u.json", ".d.json", "_sub/in.json", "a 10:15.json", "_sub/a/b/in.JSON", "dir.json/in.json"]
     for name in names:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
         (inbox / name).write_text("{}")
     (inbox / "empty.json").touch()
 
