@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ DATABASE_URL_SETTING = "spark.loadbay.jdbc.url"
 _DATABASE_TABLES = {
     "source_transactions": database_loads.source_table,
     "warehouse_transactions": database_loads.warehouse_table,
-    "raw_documents": database_loads.raw_table,
+    "raw_documents": partial(database_loads.raw_table, compacted=True),
     "daily_metrics": database_loads.daily_table,
 }
 

@@ -28,7 +28,7 @@ COUNTING_COPIES = """
     metric_rollup metric_rollup_incremental metric_rollup_latest_files metric_rollup_free_form_dates metric_run_counts
     metric_default_impact daily_metrics_reconciliation metric_series_audit document_schema_drift metric_message_catalog
     metric_readings_latest metric_rollup_by_zone metric_daily_percentiles metric_percentiles_approx metric_hour_profile
-    metric_lateness_profile metric_profile_clusters""".split()
+    metric_lateness_profile metric_profile_clusters metric_rollup_database""".split()
 
 
 @pytest.fixture(scope="module")
