@@ -54,8 +54,11 @@ def _later_occurrences(windows: DataFrame, width: int) -> DataFrame:
     """Each task combines its copies of a window before they are counted, and no step gathers them in one place."""
     counts = windows.groupBy(*_HASHES).agg(F.min("order_id").alias("first_id"), F.count("*").alias("n_copies"))
     repeated = windows.join(pin_lookup(counts.where("n_copies > 1").drop("n_copies")).for_join, list(_HASHES))
-    in_document = repeated.groupBy(*KEY, *_HASHES, "first_id").agg(F.collect_set("start").alias("starts"))
+    # Only a window's first document has to tell its windows apart. Grouping by the hashes themselves would also rely
+    # on the join's partitioning, and adaptive execution would then leave a hot window in one task.
+    if_first = [F.when(F.col("order_id") == F.col("first_id"), F.col(name)).alias(name) for name in _HASHES]
+    in_document = repeated.groupBy(*KEY, *if_first).agg(F.collect_set("start").alias("starts"))
     all_but_first = F.array_remove("starts", F.array_min("starts"))
-    later = F.when(F.col("order_id") == F.col("first_id"), all_but_first).otherwise(F.col("starts"))
+    later = F.when(F.isnull(_HASHES[0]), F.col("starts")).otherwise(all_but_first)
     starts = in_document.where(F.size(later) > 0).groupBy(*KEY).agg(F.flatten(F.collect_list(later)).alias("starts"))
     return starts.select(*KEY, merge_windows(F.col("starts"), width).alias("finding"))

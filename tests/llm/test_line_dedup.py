@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 from loadbay.llm import queries
-from loadbay.llm.line_dedup import remove_repeated_lines
+from loadbay.llm.line_dedup import _later_occurrences, _windows, remove_repeated_lines
+from loadbay.sources.stages import pin
 from tests.comparing import assert_rows
 from tests.llm.samples import DOCUMENTS, id_order, words
 
@@ -27,3 +28,14 @@ def test_later_windows_merge_into_spans(frame, configure):
     rows = remove_repeated_lines(docs).sort("doc_id").collect()
     result = [(row.text.replace("\n", ""), row.removed_lines) for row in rows]
     assert result == [("abcd", []), ("xyabz", [(1, 5)]), ("pqrs", [(4, 7)]), ("m", [(1, 5)]), ("", [(0, 3)])]
+
+
+def test_a_hot_window_is_split_over_tasks_when_the_repeats_are_too_many_to_broadcast(spark, configure):
+    configure("spark.loadbay.broadcastLimitBytes", "0")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    docs = spark.range(4000, numPartitions=8).selectExpr("id AS doc_id", "'a\\nb\\nc' AS text")
+    later = _later_occurrences(pin(_windows(docs, 3)).rows, 3)
+    assert len(later.collect()) == 3999
+    assert "skew=true" in later._jdf.queryExecution().executedPlan().toString()
