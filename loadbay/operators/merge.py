@@ -127,6 +127,14 @@ def _set_deleted_at(target: DataFrame, snapshot: DataFrame, keys: Sequence[str],
     return target.join(presence, list(keys), "left").withColumn("deleted_at", deleted_at).select(target.columns)
 
 
+def apply_tombstones(target: DataFrame, tombstones: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the active rows their key's `deleted_at` from a table with one row per key. A null key matches itself."""
+    deleted = tombstones.where(F.col("deleted_at").isNotNull()).alias("offered")
+    pairs = target.alias("stored").join(deleted, [stored(name).eqNullSafe(offered(name)) for name in keys], "left")
+    deleted_at = F.coalesce(stored("deleted_at"), offered("deleted_at"))
+    return pairs.select([deleted_at.alias(name) if name == "deleted_at" else stored(name) for name in target.columns])
+
+
 def upsert_composite_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert or replace whole rows by key. The target's other rows stay."""
     return missing_keys(target, batch, keys).unionByName(batch.select(target.columns))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ from loadbay.schemas import TRANSACTION_KEY, WAREHOUSE
 from loadbay.sources.inputs import read_input
 from loadbay.sources.stages import pin
 
-_RUNS_PER_PLAN = 24
-
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "source_transactions")
@@ -106,16 +104,22 @@ ACTIVE_ROWS_SQL = "SELECT * FROM warehouse_transactions WHERE deleted_at IS NULL
 
 
 def skip_empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after the soft deletes of every recorded run. A run with an empty extract deletes nothing."""
+    """The warehouse after the soft deletes of every recorded run. A run with an empty extract deletes nothing.
+
+    Joins on one key share a stage, whose tasks would hold the sorts of all runs at once. So each run's outcome is
+    pinned before the next. To keep that cheap, only the active keys and their `deleted_at` go from run to run.
+    """
     warehouse, snapshots = _warehouse(spark, data_dir), read_input(spark, data_dir, "transaction_snapshots")
     runs = read_input(spark, data_dir, "sync_runs").select("run_ts").orderBy("run_ts").toLocalIterator()
-    for some_runs in batched(runs, _RUNS_PER_PLAN):
-        for (run_ts,) in some_runs:
-            extract = snapshots.where(F.col("snapshot_ts") == instant(run_ts))
-            delete = partial(merge.soft_delete, keys=TRANSACTION_KEY, run_ts=run_ts)
-            warehouse = merge.skip_empty_input(warehouse, extract, delete)
-        warehouse = pin(warehouse).rows
-    return warehouse
+    tombstones = cleaning.active_rows(warehouse).select(*TRANSACTION_KEY, "deleted_at").distinct()
+    for (run_ts,) in runs:
+        extract = snapshots.where(F.col("snapshot_ts") == instant(run_ts))
+        tombstones = merge.skip_empty_input(tombstones, extract, partial(_pinned_soft_delete, run_ts=run_ts))
+    return merge.apply_tombstones(warehouse, tombstones, TRANSACTION_KEY)
+
+
+def _pinned_soft_delete(target: DataFrame, extract: DataFrame, run_ts: datetime) -> DataFrame:
+    return pin(merge.soft_delete(target, extract, TRANSACTION_KEY, run_ts)).rows
 
 
 SKIP_EMPTY_INPUT_SQL = """

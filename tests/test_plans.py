@@ -23,7 +23,7 @@ from loadbay.sources.stored_table import StoredTable
 from tests import brute_force
 from tests.builders import hour
 from tests.comparing import assert_rows
-from tests.odd_tables import transaction, warehouse_rows
+from tests.odd_tables import transaction, warehouse_rows, write_tables
 
 
 @pytest.fixture
@@ -68,6 +68,22 @@ def test_a_bucketed_warehouse_is_checked_and_merged_without_a_shuffle(spark, sto
     assert spark.catalog.listTables() == []
 
 
+def test_soft_deletes_of_many_runs_take_one_join_at_a_time_and_carry_only_keys(spark, tmp_path, plan, monkeypatch):
+    values, numbers = (7, "NEW", "A", "B"), range(1, 5)
+    tables = {
+        "warehouse_transactions": [(key, *values, None, None, None) for key in range(4)],
+        "transaction_snapshots": [(key, *values, hour(number)) for number in numbers for key in range(number, 5)],
+        "sync_runs": [(hour(number), "scheduled") for number in numbers],
+    }
+    pin, pinned = sync_steps.pin, []
+    monkeypatch.setattr(sync_steps, "pin", lambda rows: pinned.append(rows) or pin(rows))
+    result = sync_steps.skip_empty_input(spark, write_tables(tmp_path, tables))
+
+    assert {plan(rows).count("Join type:") for rows in (*pinned, result)} == {1}
+    assert {tuple(rows.columns) for rows in pinned} == {("id", "deleted_at")}
+    assert_rows(result, [(key, *values, None, None, hour(key + 1)) for key in range(4)])
+
+
 def test_ordinary_documents_are_decoded_once_in_the_jvm_and_without_a_shuffle(spark, data_dir, plan):
     documents = decode_documents(read_input(spark, data_dir, "raw_documents").drop("id"))
     text = plan(explode_readings(documents).where("value_ms > 5").select("id", "observed_at"))

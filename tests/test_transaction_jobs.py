@@ -11,6 +11,7 @@ from loadbay.plans.run_report import Outcome
 from loadbay.plans.transaction_batches import load_batches, quarantine_rows
 from loadbay.plans.transaction_sync import catch_up, restore_as_of, sync_transactions
 from loadbay.plans.warehouse_upkeep import archive_tombstones, backfill_recodes, export_active
+from loadbay.queries.sync_steps import skip_empty_input
 from loadbay.schemas import (
     ACTIVE_EXPORT,
     BATCHES,
@@ -24,7 +25,7 @@ from loadbay.schemas import (
 from tests import brute_force
 from tests.builders import Stopped, StoppingTable, hour
 from tests.comparing import assert_rows
-from tests.odd_tables import snapshot_rows, transaction, warehouse_rows
+from tests.odd_tables import snapshot_rows, transaction, warehouse_rows, write_tables
 
 RAW = (7, "delivrd", "jkt", None)
 CLEAN = (7, "DELIVERED", "JAKARTA", "UNKNOWN")
@@ -140,6 +141,26 @@ def test_accepted_and_quarantined_rows_are_exactly_the_input(stored, frame):
     assert_rows(quarantine.reopened().read(), faulty)
 
 
+def test_recorded_runs_delete_repeated_and_null_keys_and_keep_earlier_tombstones(spark, tmp_path):
+    before_and_after = [
+        (1, None, None),
+        (2, None, hour(4)),
+        (2, None, hour(4)),
+        (2, hour(0), hour(0)),
+        (3, None, hour(2)),
+        (None, None, hour(2)),
+        (None, hour(9), hour(9)),
+    ]
+    extracts = {5: [1, 2, 3], 4: [1, 1, 3], 3: [], 2: [1, 2, 2, None], 1: []}
+    tables = {
+        "warehouse_transactions": [(key, *CLEAN, None, None, before) for key, before, _ in before_and_after],
+        "transaction_snapshots": [(key, *RAW, hour(number)) for number, keys in extracts.items() for key in keys],
+        "sync_runs": [(hour(number), "scheduled") for number in extracts],
+    }
+    result = skip_empty_input(spark, write_tables(tmp_path, tables))
+    assert_rows(result, [(key, *CLEAN, None, None, after) for key, _, after in before_and_after])
+
+
 def test_archiving_survives_a_stop_between_its_two_writes(stored):
     expired, due_later = (2, *CLEAN, None, None, hour(0.99)), (3, *CLEAN, None, None, hour(1))
     warehouse, archive = stored(WAREHOUSE, [*STORED, expired, due_later]), stored(WAREHOUSE)
